@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staffline.operators import dedup, landing, merge, ordering, quality, reports
-from staffline.plans import ingestion
-from staffline.schemas import EMPLOYEE_COLUMNS, HIRED_EMPLOYEES
+from staffline.plans import ingestion, upload
+from staffline.schemas import EMPLOYEE_COLUMNS, HIRED_EMPLOYEES, MAX_UPLOAD_ROWS
 from staffline.session import new_work_dir
 from staffline.sources.store import StateStore
 from staffline.sources.tables import read_table, read_tables
@@ -309,3 +309,31 @@ def reset_ingestion_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tables.join(rows.groupBy("table_name").agg(F.count("*").alias("row_count")),
                        "table_name", "left").select(
         "table_name", F.coalesce("row_count", F.lit(0)).cast("bigint").alias("row_count"))
+
+
+# -- uploads ------------------------------------------------------------------------------------
+
+def route_upload_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return upload.route(read_table(spark, tables_dir, "upload_lines"))
+
+
+def quarantine_malformed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Set aside malformed upload lines; they are written to their own table."""
+    quarantined = upload.quarantine(read_table(spark, tables_dir, "upload_lines"))
+    out = new_work_dir(spark, "quarantine") + "/quarantined_lines"
+    quarantined.write.parquet(out)
+    return spark.read.parquet(out)
+
+
+def upload_quality_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return upload.quality_by_file(read_table(spark, tables_dir, "upload_lines"))
+
+
+def bounded_upload_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accept uploads of 1 to 1,000 lines; accepted, valid files are appended."""
+    lines = read_table(spark, tables_dir, "upload_lines")
+    store = StateStore(spark, new_work_dir(spark, "bounded-upload"))
+    tx = store.begin("upload")
+    upload.upload(lines, tx, max_rows=MAX_UPLOAD_ROWS)
+    tx.commit()
+    return upload.bounded(upload.quality_by_file(lines), MAX_UPLOAD_ROWS)

@@ -58,22 +58,39 @@ def _quarter_counts(joined: DataFrame) -> list[Column]:
             for i in range(1, 5)]
 
 
-def hires_by_quarter(fact: DataFrame, departments: DataFrame, jobs: DataFrame,
-                     year: int) -> DataFrame:
-    """Hires of one calendar year per department and job name, split into quarters.
-
-    Only pairs with a hire that year appear, ordered by department then job name.
-    """
+def quarter_counts(fact: DataFrame, departments: DataFrame, jobs: DataFrame,
+                   year: int) -> DataFrame:
+    """Unordered quarterly hire counts of one year per department and job name."""
     hires = fact.select("datetime", "department_id", "job_id").where(
         year_filter("datetime", year)
     )
     joined = _with_names(hires, departments, jobs)
-    report = joined.groupBy(
+    return joined.groupBy(
         F.col("department").alias("department_name"), F.col("job").alias("job_name")
     ).agg(*_quarter_counts(joined))
+
+
+def order_quarter_report(report: DataFrame) -> DataFrame:
     return report.orderBy(F.asc_nulls_last("department_name"), F.asc_nulls_last("job_name"))
 
 
+def add_quarter_counts(report: DataFrame, delta: DataFrame) -> DataFrame:
+    """A quarterly report plus the counts of newly loaded hires (counts are additive)."""
+    both = report.unionByName(delta)
+    return both.groupBy("department_name", "job_name").agg(
+        *[F.sum(q).cast("bigint").alias(q) for q in QUARTER_COLUMNS]
+    )
+
+
+def hires_by_quarter(fact: DataFrame, departments: DataFrame, jobs: DataFrame,
+                     year: int) -> DataFrame:
+    """Hires of one calendar year per department and job name, split into quarters.
+
+    Only pairs with a hire that year appear, ordered by department then job name.
+    """
+    return order_quarter_report(quarter_counts(fact, departments, jobs, year))
+
+
 def hires_by_quarter_every_year(fact: DataFrame, departments: DataFrame,
                                 jobs: DataFrame) -> DataFrame:
     """The quarterly report for every calendar year with hires, with a ``year`` column."""

@@ -92,3 +92,23 @@ SPECS_BY_TABLE: dict[str, TableSpec] = {s.table: s for s in UPLOAD_SPECS.values(
 MAX_UPLOAD_ROWS = 1000
 # Rows staged per incremental tick.
 DEFAULT_BATCH_SIZE = 1000
+
+# Rows a landing stream inserted, with the file their winning copy came from.
+LOADED_ROWS = _struct(*[(f.name, f.dataType) for f in HIRED_EMPLOYEES.fields], ("file_name", _S))
+# Per landed file, what a landing stream did with its rows.
+STREAM_FILE_PROGRESS = _struct(
+    ("file_name", _S), ("received_rows", _L), ("rejected_rows", _L), ("loaded_rows", _L),
+    ("skipped_rows", _L),
+)
+HIRES_REPORT = _struct(
+    ("department_name", _S), ("job_name", _S), ("q1", _L), ("q2", _L), ("q3", _L), ("q4", _L)
+)
+UPLOAD_OUTCOMES = _struct(
+    ("file_name", _S), ("target_table", _S), ("outcome", _S), ("rows_loaded", _L)
+)
+TABLE_SCHEMAS.update({
+    "loaded_rows": LOADED_ROWS,
+    "stream_file_progress": STREAM_FILE_PROGRESS,
+    "hires_report": HIRES_REPORT,
+    "upload_outcomes": UPLOAD_OUTCOMES,
+})

@@ -109,7 +109,6 @@ def read_lines(spark: SparkSession, root: str, stream: bool = False) -> DataFram
     raw = raw.select(
         relative_to(F.col("_metadata.file_path"), root).alias("file_name"),
         F.col("_metadata.file_block_start").alias("_block"),
-        F.monotonically_increasing_id().alias("_row"),
         F.col("value").alias("line"),
     )
     if stream:
@@ -118,7 +117,12 @@ def read_lines(spark: SparkSession, root: str, stream: bool = False) -> DataFram
 
 
 def number_lines(raw: DataFrame) -> DataFrame:
-    """Turn (file_name, _block, _row, line) rows of one batch into numbered lines."""
+    """Turn (file_name, _block, line) rows of one scan into numbered lines.
+
+    ``raw`` must come straight from the file scan (no shuffle in between), so that the
+    monotonically increasing id follows the order of lines within each split.
+    """
+    raw = raw.withColumn("_row", F.monotonically_increasing_id())
     splits = raw.groupBy("file_name", "_block").agg(
         F.min("_row").alias("_first"), F.count("*").alias("_n")
     )

@@ -337,3 +337,12 @@ def bounded_upload_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     upload.upload(lines, tx, max_rows=MAX_UPLOAD_ROWS)
     tx.commit()
     return upload.bounded(upload.quality_by_file(lines), MAX_UPLOAD_ROWS)
+
+
+def upsert_landed_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Apply the latest landed correction of each already loaded employee; the corrected
+    fact table is written to a new folder, never over the table it reads."""
+    fact, landed = read_tables(spark, tables_dir, "hired_employees", "landed_rows")
+    out = new_work_dir(spark, "corrected") + "/hired_employees"
+    ingestion.apply_corrections(fact, landed).write.parquet(out)
+    return spark.read.schema(HIRED_EMPLOYEES).parquet(out)

@@ -255,3 +255,46 @@ class Ingestion:
     def reset(self) -> None:
         """Empty staging, the target and the ledgers; the next tick starts from scratch."""
         self.store.reset()
+
+
+# Which landed copy of a known id is the correction to apply: the latest landing folder
+# (file names start with their landing date), then the greatest remaining text.
+CORRECTION_ORDER = ["file_name", "name", "datetime", "department_id", "job_id"]
+
+
+def landed_corrections(landed: DataFrame, target: DataFrame) -> DataFrame:
+    """The latest cleanly typed landed copy of each id that the target already holds.
+
+    Incremental loads ignore such rows (first load wins); this applies them explicitly.
+    Copies with any field that fails typing are not corrections and are left out.
+    """
+    typed = landed.select(
+        parse_id("id").alias("id"), "name",
+        parse_hire_time("datetime").alias("_time"),
+        parse_id("department_id").alias("_dep"), parse_id("job_id").alias("_job"),
+        *[F.col(c).alias(f"_t_{c}") for c in CORRECTION_ORDER],
+    )
+    clean = typed.where(
+        F.col("id").isNotNull()
+        & (F.col("_t_datetime").isNull() | F.col("_time").isNotNull())
+        & (F.col("_t_department_id").isNull() | F.col("_dep").isNotNull())
+        & (F.col("_t_job_id").isNull() | F.col("_job").isNotNull())
+    )
+    known = target.select(F.col("id").alias("_known")).where(F.col("_known").isNotNull()).distinct()
+    candidates = clean.join(known, F.col("id") == F.col("_known"), "left_semi")
+    latest = candidates.groupBy("id").agg(F.max(F.struct(
+        *[F.col(f"_t_{c}") for c in CORRECTION_ORDER], "name", "_time", "_dep", "_job"
+    )).alias("_w"))
+    return latest.select(
+        "id", F.col("_w.name").alias("name"), F.col("_w._time").alias("datetime"),
+        F.col("_w._dep").alias("department_id"), F.col("_w._job").alias("job_id"),
+    )
+
+
+def apply_corrections(target: DataFrame, landed: DataFrame) -> DataFrame:
+    """The target with each known id's hire time, department and job taken from its latest
+    landed correction; names stay as first loaded, and no row is added or removed."""
+    from staffline.operators.merge import upsert
+
+    return upsert(target, landed_corrections(landed, target), "id",
+                  ["datetime", "department_id", "job_id"])

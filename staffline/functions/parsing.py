@@ -37,18 +37,22 @@ def parse_id(text: ColumnOrName) -> Column:
 
     Surrounding blanks are trimmed. A fraction rounds half away from zero (``7.5`` gives 8,
     ``-7.5`` gives -8), which only depends on its first digit. Values outside the signed
-    64-bit range give NULL.
+    64-bit range give NULL. One regex validates the text; the parts are then cut out by
+    position, which is far cheaper than extracting regex groups.
     """
     t = F.trim(_col(text))
-    sign = F.regexp_extract(t, NUMBER_PATTERN, 1)
-    digits = F.regexp_replace(F.regexp_extract(t, NUMBER_PATTERN, 2), "^0+(?=.)", "")
-    first_fraction_digit = F.substring(F.regexp_extract(t, NUMBER_PATTERN, 3), 1, 1)
-    magnitude = (
-        F.when(F.length(digits) <= 19, digits.try_cast("decimal(20,0)"))
-        + F.when(first_fraction_digit >= F.lit("5"), F.lit(1)).otherwise(F.lit(0))
-    )
-    signed = F.when(sign == "-", -magnitude).otherwise(magnitude)
-    return F.when(t.rlike(NUMBER_PATTERN), signed.try_cast("bigint"))
+    head = F.substring(t, 1, 1)
+    body = F.when(head.isin("+", "-"), F.substring(t, 2, 1 << 30)).otherwise(t)
+    integer = F.substring_index(body, ".", 1)
+    has_fraction = F.instr(body, ".") > 0
+    round_up = has_fraction & (F.substring(F.substring_index(body, ".", -1), 1, 1) >= F.lit("5"))
+    bump = F.when(round_up, 1).otherwise(0)
+    sign = F.when(head == "-", -1).otherwise(1)
+    # Up to 18 digits the value fits a long with room for the rounding step.
+    short = (integer.try_cast("bigint") + bump) * sign
+    wide = (integer.try_cast("decimal(38,0)") + bump) * sign
+    value = F.when(F.length(integer) <= 18, short).otherwise(wide.try_cast("bigint"))
+    return F.when(t.rlike(NUMBER_PATTERN), value)
 
 
 def parse_hire_time(text: ColumnOrName) -> Column:
@@ -57,19 +61,17 @@ def parse_hire_time(text: ColumnOrName) -> Column:
     The written date and clock time are kept: a zone or offset is dropped, not applied, and
     a fraction is truncated. A bare date gives midnight. Impossible dates or times and any
     other layout give NULL. Nothing depends on the session time zone.
+
+    The layout is checked by one regex; the date and clock then sit at fixed positions and
+    a ``try_cast`` to ``timestamp_ntz`` rejects impossible values (Feb 30, hour 24, second 60).
     """
     t = _col(text)
-
-    def part(i: int, default: int = 0) -> Column:
-        g = F.regexp_extract(t, HIRE_TIME_PATTERN, i)
-        return F.when(g == "", F.lit(default)).otherwise(g.try_cast("int"))
-
-    year, month, day = part(1), part(2), part(3)
-    hour, minute, second = part(4), part(5), part(6)
-    in_range = (year >= 1) & (hour <= 23) & (minute <= 59) & (second <= 59)
+    clock = F.substring(t, 12, 8)
+    wall = F.concat(F.substring(t, 1, 10), F.lit(" "),
+                    F.when(clock == "", F.lit("00:00:00")).otherwise(clock))
     return F.when(
-        t.rlike(HIRE_TIME_PATTERN) & in_range,
-        F.try_make_timestamp_ntz(year, month, day, hour, minute, second),
+        t.rlike(HIRE_TIME_PATTERN) & (F.substring(t, 1, 4) != "0000"),
+        wall.try_cast("timestamp_ntz"),
     )
 
 

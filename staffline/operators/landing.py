@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staffline.functions.parsing import normalize_nulls, parse_hire_time, parse_id
+from staffline.sources.tables import spread
 
 KEY_FIELDS = ("department_id", "job_id")
 
@@ -34,7 +35,7 @@ def normalize_landed(landed: DataFrame, tokens: Iterable[str] = ("NA",)) -> Data
 
 def typed_landed(landed: DataFrame) -> DataFrame:
     """Landed rows typed to the fact schema, keeping the text next to each typed field."""
-    return landed.select(
+    return spread(landed).select(
         "file_name",
         F.col("id").alias("id_text"), parse_id("id").alias("id"),
         "name",
@@ -66,7 +67,7 @@ def conform(landed: DataFrame) -> DataFrame:
 
 def rejected_ids(landed: DataFrame) -> DataFrame:
     """Landed rows whose id is missing (NULL or empty) or not a number."""
-    rows = landed.select("file_name", F.col("id").alias("id_text"),
+    rows = spread(landed).select("file_name", F.col("id").alias("id_text"),
                          parse_id("id").alias("_id"))
     return rows.where(F.col("_id").isNull()).select(
         "file_name", "id_text",

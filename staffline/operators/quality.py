@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from staffline.functions.parsing import parse_hire_time, parse_id
 from staffline.operators.merge import distinct_keys
+from staffline.sources.tables import spread
 
 
 def employee_key_audit(fact: DataFrame) -> DataFrame:
@@ -79,7 +80,7 @@ def grown_landed_files(progress: DataFrame, landed: DataFrame,
 
 def files_with_blocked_rows(landed: DataFrame, fact: DataFrame) -> DataFrame:
     """Landed files with rows that ingestion never stages: invalid ids or known ids."""
-    typed = landed.select("file_name", parse_id("id").alias("_id"))
+    typed = spread(landed).select("file_name", parse_id("id").alias("_id"))
     per_id = typed.groupBy("file_name", "_id").agg(F.count("*").alias("_n"))
     known = distinct_keys(fact, "id").withColumn("_known", F.lit(True))
     flagged = per_id.join(known, F.col("_id") == F.col("id"), "left")
@@ -140,7 +141,7 @@ def data_quality_summary(fact: DataFrame, departments: DataFrame, jobs: DataFram
                         .alias("null_id"))
         return per.agg(*aggs)
 
-    landed_checks = landed.select(
+    landed_checks = spread(landed).select(
         parse_id("id").isNull().cast("long").alias("_invalid"),
         (F.col("datetime").isNotNull() & parse_hire_time("datetime").isNull()).cast("long")
         .alias("_bad_time"),

@@ -31,6 +31,7 @@ from staffline.operators.landing import file_totals
 from staffline.operators.merge import anti_join_keys
 from staffline.schemas import DEFAULT_BATCH_SIZE, EMPLOYEE_COLUMNS, LANDED_FIELDS
 from staffline.sources.store import StateStore, Transaction, tick_literal
+from staffline.sources.tables import spread
 
 # Tie-break order among landed copies: typed id, then file name and the other fields as text.
 BATCH_ORDER = ["id", "file_name", "name", "datetime", "department_id", "job_id"]
@@ -58,7 +59,7 @@ def pending_rows(landed: DataFrame, staged: DataFrame, target: DataFrame,
     A row is pending when its id is a valid number that is neither staged nor in the target,
     and its file is not finished according to the progress ledger.
     """
-    typed = landed.select("file_name", parse_id("id").alias("id"), *LANDED_FIELDS[1:])
+    typed = spread(landed).select("file_name", parse_id("id").alias("id"), *LANDED_FIELDS[1:])
     typed = typed.where(F.col("id").isNotNull())
     open_rows = typed.join(closed_files(progress), "file_name", "left_anti")
     return anti_join_keys(open_rows, known_ids(staged, target), "id")

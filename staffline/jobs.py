@@ -334,7 +334,7 @@ def bounded_upload_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines = read_table(spark, tables_dir, "upload_lines")
     store = StateStore(spark, new_work_dir(spark, "bounded-upload"))
     tx = store.begin("upload")
-    upload.upload(lines, tx, max_rows=MAX_UPLOAD_ROWS)
+    upload.upload(lines.select("file_name", "line"), tx, max_rows=MAX_UPLOAD_ROWS)
     tx.commit()
     return upload.bounded(upload.quality_by_file(lines), MAX_UPLOAD_ROWS)
 

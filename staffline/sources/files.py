@@ -95,14 +95,16 @@ def read_landing(spark: SparkSession, root: str, stream: bool = False,
     )
 
 
-def read_lines(spark: SparkSession, root: str, stream: bool = False) -> DataFrame:
+def read_lines(spark: SparkSession, root: str, stream: bool = False,
+               numbered: bool = True) -> DataFrame:
     """Text lines of every file under ``root``: ``file_name``, ``line_no`` (from 1), ``line``.
 
     Line numbers are exact at any file size without putting a file into one task: each
     split's rows are numbered from the scan's monotonically increasing id, and splits are
     offset by the line counts of the earlier splits of the same file (a small table).
     Line terminators (``\\n``, ``\\r\\n``, ``\\r``) are not part of a line.
-    In streaming mode, files are never split, so the row position within the file suffices.
+    With ``numbered=False`` the lines come without ``line_no`` (no numbering work is done).
+    A stream returns ``file_name, _block, line``; ``number_lines`` numbers a micro-batch.
     """
     reader = spark.readStream if stream else spark.read
     raw = reader.option("recursiveFileLookup", "true").format("text").load(root)
@@ -113,6 +115,8 @@ def read_lines(spark: SparkSession, root: str, stream: bool = False) -> DataFram
     )
     if stream:
         return raw
+    if not numbered:
+        return raw.drop("_block")
     return number_lines(raw)
 
 

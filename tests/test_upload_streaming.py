@@ -69,7 +69,7 @@ def test_routing_quality_and_outcomes(spark, scratch):
     assert [r[1:] for r in rows_of(upload.quarantine(lines))] == [(2, "5,Di,2021-01-01,1", 4, 5)]
     store = StateStore(spark, scratch)
     tx = store.begin("upload")
-    outcome = {r[0]: r[2:] for r in rows_of(upload.upload(lines, tx))}
+    outcome = {r[0]: r[2:] for r in rows_of(upload.upload(lines.drop("line_no"), tx))}
     tx.commit()
     assert outcome == {
         "u1/hired_employees.csv": ("loaded", 3), "u2/hired_employees.csv": ("failed", 0),

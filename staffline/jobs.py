@@ -201,7 +201,8 @@ def merge_staging_into_employees(spark: SparkSession, tables_dir: str) -> DataFr
 def update_file_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
     progress, staged, landed = read_tables(
         spark, tables_dir, "file_progress", "staged_rows", "landed_rows")
-    return ingestion.refresh_progress(progress, staged, landing.file_totals(landed), TICK_TIME)
+    return ingestion.refresh_progress(progress, ingestion.staged_counts(staged),
+                                      landing.file_totals(landed), TICK_TIME)
 
 
 def mark_finished_files(spark: SparkSession, tables_dir: str) -> DataFrame:

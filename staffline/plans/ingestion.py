@@ -82,16 +82,28 @@ def next_batch(pending: DataFrame, batch_size: int | None, tick_time: dt.datetim
     )
 
 
-def refresh_progress(progress: DataFrame, staged: DataFrame, totals: DataFrame,
+def staged_counts(staged: DataFrame) -> DataFrame:
+    """Staged rows per file, NULL ids and repeats included."""
+    return staged.groupBy("file_name").agg(F.count("*").alias("records_processed"))
+
+
+def advance_counts(counts: DataFrame, batch: DataFrame) -> DataFrame:
+    """Per-file staged counts after appending ``batch`` to staging (one row per file)."""
+    added = staged_counts(batch).withColumnRenamed("records_processed", "_added")
+    joined = counts.join(added, "file_name", "full")
+    return joined.select("file_name", (F.coalesce("records_processed", F.lit(0))
+                                       + F.coalesce("_added", F.lit(0))).alias("records_processed"))
+
+
+def refresh_progress(progress: DataFrame, counts: DataFrame, totals: DataFrame,
                      tick_time: dt.datetime) -> DataFrame:
     """The progress ledger after a tick.
 
-    Every file with staged rows that is present in ``totals`` gets its staged row count (NULL
-    ids and repeats included), its present total and the tick time; other ledger rows keep
-    their values.
+    Every file with staged rows (``counts``, as from ``staged_counts``) that is present in
+    ``totals`` gets its staged row count, its present total and the tick time; other ledger
+    rows keep their values.
     """
-    staged_counts = staged.groupBy("file_name").agg(F.count("*").alias("records_processed"))
-    updates = staged_counts.join(totals, "file_name").select(
+    updates = counts.join(totals, "file_name").select(
         "file_name", "records_processed", "total_records",
         tick_literal(tick_time).alias("last_processed_at"),
     )
@@ -119,14 +131,14 @@ def ingestion_status(landed: DataFrame, staged: DataFrame, target: DataFrame,
     """Per file found in the landing folder or the progress ledger: landed, staged and
     pending rows, the ledger values and whether the file is recorded as finished."""
     landed_counts = landed.groupBy("file_name").agg(F.count("*").alias("landed_count"))
-    staged_counts = staged.groupBy("file_name").agg(F.count("*").alias("staged_count"))
+    staged_per_file = staged.groupBy("file_name").agg(F.count("*").alias("staged_count"))
     pending_counts = pending_rows(landed, staged, target, progress).groupBy("file_name").agg(
         F.count("*").alias("pending_count")
     )
     finished = processed.select("file_name").distinct().withColumn("finished", F.lit(True))
     files = landed_counts.join(progress.select("file_name", "records_processed", "total_records"),
                                "file_name", "full")
-    out = (files.join(staged_counts, "file_name", "left")
+    out = (files.join(staged_per_file, "file_name", "left")
            .join(pending_counts, "file_name", "left")
            .join(finished, "file_name", "left"))
     zero = F.lit(0).cast("bigint")
@@ -196,6 +208,19 @@ class Ingestion:
         inserts = anti_join_keys(earliest, self.target(), "id")
         return inserts.select(*EMPLOYEE_COLUMNS)
 
+    def _counts(self, tx: Transaction, batch: DataFrame) -> DataFrame:
+        """Staged rows per file after this tick's batch.
+
+        Staging only grows, so the counts are kept as a small ledger advanced by each batch;
+        only the first tick over given (or reset) state counts all of staging.
+        """
+        kept = any("staged_counts" in c.tables for c in self.store.live_commits()[0])
+        if kept:
+            counts = advance_counts(self.store.read("staged_counts"), batch)
+        else:
+            counts = staged_counts(tx.read("staged_rows"))
+        return tx.write("staged_counts", counts)
+
     def tick(self, tick_time: dt.datetime, stage: bool = True,
              after_write: Callable[[str], None] | None = None) -> Transaction:
         """Run one tick and commit it. ``stage=False`` only merges and refreshes ledgers.
@@ -225,7 +250,7 @@ class Ingestion:
         hook("target")
 
         progress = tx.write("file_progress", refresh_progress(
-            store.read("file_progress"), tx.read("staged_rows"), present, tick_time))
+            store.read("file_progress"), self._counts(tx, batch), present, tick_time))
         hook("progress")
 
         tx.write("processed_files", newly_finished(progress, present, store.read("processed_files"),

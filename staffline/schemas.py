@@ -106,7 +106,10 @@ HIRES_REPORT = _struct(
 UPLOAD_OUTCOMES = _struct(
     ("file_name", _S), ("target_table", _S), ("outcome", _S), ("rows_loaded", _L)
 )
+# Staged rows per file (NULL ids and repeats included), advanced by each tick's batch.
+STAGED_COUNTS = _struct(("file_name", _S), ("records_processed", _L))
 TABLE_SCHEMAS.update({
+    "staged_counts": STAGED_COUNTS,
     "loaded_rows": LOADED_ROWS,
     "stream_file_progress": STREAM_FILE_PROGRESS,
     "hires_report": HIRES_REPORT,

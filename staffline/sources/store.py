@@ -43,7 +43,7 @@ COMMIT_SCHEMA = T.StructType([
     T.StructField("stats", T.MapType(T.StringType(), T.LongType()), True),
 ])
 
-SNAPSHOT_TABLES = frozenset({"file_totals", "file_progress"})
+SNAPSHOT_TABLES = frozenset({"file_totals", "file_progress", "staged_counts"})
 
 
 class Commit:

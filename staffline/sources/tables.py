@@ -22,7 +22,10 @@ def spread(df: DataFrame) -> DataFrame:
     A large table already scans as many splits and is left alone; a table stored as one
     unsplittable Parquet row group would otherwise be typed by a single task.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) keep the scan's own splits.
+        return df
+    return df.repartition(cores) if splits < cores else df

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staffline.llm import bpe, decontamination, exact_dedup, line_dedup, simhash
+from staffline.llm import (bpe, chat, decontamination, exact_dedup, html_text, language,
+                           license_scan, line_dedup, quality, simhash)
 from staffline.llm.batches import read
 
 
@@ -46,3 +47,41 @@ def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every benchmark item that a document holds."""
     items = decontamination.questions_and_answers(read(spark, tables_dir, "benchmark"))
     return decontamination.contaminated(read(spark, tables_dir, "documents"), items)
+
+
+def held_out(id_col: str = "doc_id") -> Column:
+    """A fixed quarter of the ids, on which no model learns."""
+    return F.crc32(F.col(id_col).cast("string").cast("binary")) % 4 == 2
+
+
+def formatted_conversations(turns: DataFrame) -> DataFrame:
+    """Format conversations for training, and return digests read back from the result."""
+    return chat.read_back(chat.format_conversations(turns))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The most likely language of every document, learned from those not held out."""
+    docs = read(spark, tables_dir, "documents")
+    model = language.fit(docs.filter(~held_out()))
+    return language.predict(docs, model).select(
+        "doc_id", held_out().alias("held_out"), F.col("nearest").alias("lang_pred"), "score", "rejected")
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The quality score of every document, learned from labels of those not held out."""
+    docs = read(spark, tables_dir, "documents")
+    model = quality.fit(docs, read(spark, tables_dir, "labels").filter(~held_out()))
+    return quality.score(docs, model).select(
+        "doc_id", held_out().alias("held_out"), "score",
+        (F.col("score") >= 0.7).cast("int").alias("predicted"), "n_passages")
+
+
+def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every licence text or notice in the documents."""
+    return license_scan.scan_licenses(read(spark, tables_dir, "documents"))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return (html_text.extract(read(spark, tables_dir, "pages"))
+            .withColumn("n_chars", F.length("text").cast("bigint")))

@@ -30,7 +30,8 @@ ADVERTS = ['<div class="ad">{}</div>', '<div class="advert"><p>{}</p></div>',
            '<section class="promo"><p>{}</p></section>']
 FORMS = ['<form><label>{}</label><input type="text"><button>Go</button></form>',
          '<div class="login-form"><form><p>{}</p><input></form></div>']
-COMMENTS = ['<section id="comments"><h3>{}</h3><div class="comment"><p>{}</p></div></section>',
+COMMENTS = ['<section id="comments"><h2>{}</h2><p>{}</p><p>{}</p></section>',
+            '<section id="comments"><h3>{}</h3><div class="comment"><p>{}</p></div></section>',
             '<div class="comments"><p>{}</p><p>{}</p></div>',
             '<div class="comment-area"><article class="comment"><p>{}</p></article></div>',
             '<ol class="comment-list"><li><p>{}</p><p>{}</p></li></ol>',
@@ -72,7 +73,7 @@ def page(rng: random.Random) -> str:
         body.append(other(FOOTERS))
     bare = rng.random() < 0.15              # the text stands in the page without an element around it
     article = "".join(body) if bare else mark(rng.choice(ARTICLES).format("".join(body)), True)
-    inner = [article, maybe(0.4, ASIDES), maybe(0.3, COMMENTS)]
+    inner = [article, maybe(0.4, ASIDES), maybe(0.5, COMMENTS)]
     if rng.random() < 0.2:
         inner = inner[1:2] + inner[:1] + inner[2:]
     middle = "".join(inner)

@@ -89,7 +89,7 @@ def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
     def rows(batches):
         for whole in batches:
-            for batch in slices(whole, "text", 16 << 20):
+            for batch in slices(whole, "text", 4 << 20):
                 texts = [normalise(t) for t in batch.column(1).to_pylist()]
                 yield [batch.column(0), [fingerprint(t) for t in texts], [len(t) for t in texts],
                        [hashlib.sha256(t).hexdigest() for t in texts]]
@@ -114,7 +114,7 @@ def resolve(candidates: DataFrame, keys: list[str]) -> DataFrame:
     def rows(batches):
         current, leaders = None, []
         for whole in batches:
-            for batch in slices(whole, "data", 16 << 20):
+            for batch in slices(whole, "data", 4 << 20):
                 ids, prints, sizes, texts, salts = (c.to_pylist() for c in batch.columns)
                 first, leads = [], []
                 for i, key, data in zip(ids, zip(prints, sizes, salts), texts):

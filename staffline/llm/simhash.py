@@ -127,7 +127,7 @@ def roots(n: int, pairs: np.ndarray) -> np.ndarray:
 
 def prefix_bits(n: int, half: int) -> int:
     """Leading bits to deal variants by, so that a bucket gets about BUCKET_ROWS fingerprints."""
-    for bits in range(4, 32):
+    for bits in range(8, 32):
         if n * len(flips(bits, half)[0]) <= BUCKET_ROWS << bits:
             break
     return bits

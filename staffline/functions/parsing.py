@@ -23,9 +23,8 @@ HIRE_TIME_PATTERN = (
     r"(?:[T ]([0-9]{2}):([0-9]{2}):([0-9]{2})(?:\.[0-9]{1,9})?(?:Z|[+-][0-9]{2}:[0-9]{2})?)?$"
 )
 
-# A comma outside double quotes, found on the reversed line: it is followed there by an even
-# number of quotes, i.e. preceded by an even number in the original line.
-_REVERSED_SEPARATOR = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# Stands for a comma that separates fields while a CSV line is cut up; no text file holds it.
+_SEPARATOR = "\x01"
 
 
 def _col(c: ColumnOrName) -> Column:
@@ -107,16 +106,18 @@ def csv_fields(line: ColumnOrName) -> Column:
     return is dropped. An empty field, quoted or not, is NULL.
     """
     text = F.regexp_replace(_col(line), "\r$", "")
-    reversed_fields = F.split(F.reverse(text), _REVERSED_SEPARATOR, -1)
+    # Cut at the quotes, every other piece lies outside them: only its commas separate fields.
+    pieces = F.transform(F.split(text, '"', -1), lambda piece, n: F.when(
+        n % 2 == 0, F.translate(piece, ",", _SEPARATOR)).otherwise(piece))
+    fields = F.split(F.array_join(pieces, '"'), _SEPARATOR, -1)
 
-    def clean(reversed_field: Column) -> Column:
-        field = F.reverse(reversed_field)
+    def clean(field: Column) -> Column:
         quoted = field.rlike(r'^"[\s\S]*"$') & (F.length(field) >= 2)
         inner = F.regexp_replace(F.regexp_extract(field, r'^"([\s\S]*)"$', 1), '""', '"')
         value = F.when(quoted, inner).otherwise(field)
         return F.when(value != "", value)
 
-    return F.reverse(F.transform(reversed_fields, clean))
+    return F.transform(fields, clean)
 
 
 def validate_year(year: str | int) -> int:

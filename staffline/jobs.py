@@ -32,6 +32,11 @@ def headcount_by_department(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.headcount_by_department(fact, deps)
 
 
+def headcount_over_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    fact, deps = read_tables(spark, tables_dir, "hired_employees", "departments")
+    return reports.headcount_over_time(fact, deps)
+
+
 def hires_by_quarter(spark: SparkSession, tables_dir: str) -> DataFrame:
     fact, deps, jobs = read_tables(spark, tables_dir, "hired_employees", "departments", "jobs")
     return reports.hires_by_quarter(fact, deps, jobs, REPORT_YEAR)
@@ -232,6 +237,22 @@ def resume_after_stop(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run.target()
 
 
+def ingestion_ticks_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The log of a drain by ticks of 1,000 rows, one row per committed tick."""
+    run = ingestion_over(spark, tables_dir, label="ticks-log")
+    run.drain(TICK_TIME)
+    return run.ticks_log()
+
+
+def update_file_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The totals ledger after a recount of the landing folder, written to a new folder."""
+    progress, landed = read_tables(spark, tables_dir, "file_progress", "landed_rows")
+    ledger = progress.select("file_name", "total_records")
+    out = new_work_dir(spark, "totals") + "/file_totals"
+    ingestion.upsert_totals(ledger, landing.file_totals(landed)).write.parquet(out)
+    return spark.read.parquet(out)
+
+
 def ingest_drain(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = ingestion_over(spark, tables_dir, label="drain")
     run.drain(TICK_TIME)

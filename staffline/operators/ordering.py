@@ -10,13 +10,15 @@ def dense_rank_keys(keys: DataFrame, key: str, rank: str = "rank",
                     partitions: int | None = None) -> DataFrame:
     """Rank distinct non-NULL ``key`` values from 1 in ascending order.
 
-    The keys are range-partitioned; each partition ranks its own keys and adds the number of
-    keys in all lower partitions (a table with one row per partition). No step puts all keys
-    into one task.
+    The keys are cut into ranges at fixed bounds; each range ranks its own keys and adds the
+    number of keys in all lower ranges (a table with one row per range). A key's range follows
+    from its value alone, and no step puts all keys into one task.
     """
     distinct = keys.select(key).where(F.col(key).isNotNull()).distinct()
     n = partitions or int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = distinct.repartitionByRange(n, key).withColumn("_part", F.spark_partition_id())
+    bounds = sorted(set(distinct.approxQuantile(key, [k / n for k in range(1, n)], 0.01)))
+    part = sum((F.when(F.col(key) >= b, 1).otherwise(0) for b in bounds), F.lit(0))
+    ranged = distinct.withColumn("_part", part)
     local = ranged.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_part").orderBy(key))
     )

@@ -11,10 +11,11 @@ combined map-side before its shuffle, which absorbs hot departments.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staffline.functions.parsing import validate_year, year_filter
+from staffline.session import new_work_dir
 
 QUARTER_COLUMNS = ["q1", "q2", "q3", "q4"]
 
@@ -52,6 +53,21 @@ def headcount_by_department(fact: DataFrame, departments: DataFrame) -> DataFram
     return counts.orderBy(F.desc("total_employees"), F.asc_nulls_last("department"))
 
 
+def headcount_over_time(fact: DataFrame, departments: DataFrame) -> DataFrame:
+    """Hires and headcount so far per department name and calendar quarter with a hire.
+
+    Hires are counted before the running sum, so its window sees one row per quarter.
+    """
+    hires = fact.select("id", "datetime", "department_id").where(F.col("datetime").isNotNull())
+    counts = _with_department(hires, departments).groupBy(
+        "department", F.trunc("datetime", "quarter").alias("quarter_start")
+    ).agg(F.count("id").alias("hires"))
+    so_far = Window.partitionBy("department").orderBy("quarter_start").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    return counts.withColumn("total_employees", F.sum("hires").over(so_far)).orderBy(
+        F.asc_nulls_last("department"), "quarter_start")
+
+
 def _quarter_counts(joined: DataFrame) -> list[Column]:
     q = F.quarter("datetime")
     return [F.sum(F.when(q == i, 1).otherwise(0)).cast("bigint").alias(f"q{i}")
@@ -165,12 +181,15 @@ def yearly_reports(fact: DataFrame, departments: DataFrame, jobs: DataFrame,
     """Validate a requested year and stack both yearly reports for it.
 
     A year that is not non-empty ASCII digits raises ``ValueError``. The fact table is
-    filtered to the year once and that one DataFrame feeds both reports. Rows with
+    read and filtered to the year once; the year's rows are written and feed both reports. Rows with
     ``report = 'by_quarter'`` carry the quarterly report; rows with ``report = 'above_mean'``
     carry the departments above the mean.
     """
     year = validate_year(year_text)
-    year_hires = fact.where(year_filter("datetime", year))
+    folder = new_work_dir(fact.sparkSession, "year-hires")
+    (fact.select("id", "datetime", "department_id", "job_id").where(year_filter("datetime", year))
+     .write.parquet(folder))
+    year_hires = fact.sparkSession.read.parquet(folder)
     by_quarter = hires_by_quarter(year_hires, departments, jobs, year)
     above = departments_above_mean(year_hires, departments, year)
     null_long = F.lit(None).cast("bigint")

@@ -31,13 +31,17 @@ from staffline.operators.landing import file_totals
 from staffline.operators.merge import anti_join_keys
 from staffline.schemas import DEFAULT_BATCH_SIZE, EMPLOYEE_COLUMNS, LANDED_FIELDS
 from staffline.sources.store import StateStore, Transaction, tick_literal
-from staffline.sources.tables import spread
 
 # Tie-break order among landed copies: typed id, then file name and the other fields as text.
 BATCH_ORDER = ["id", "file_name", "name", "datetime", "department_id", "job_id"]
 # Earliest staged copy of an id: load time, then file name, then the other columns.
 STAGED_ORDER = ["loaded_at", "file_name", "name", "datetime", "department_id", "job_id"]
 
+# What a reset of the ingestion empties; dimensions and uploads are no part of it.
+INGESTION_TABLES = ("hired_employees", "staged_rows", "file_totals", "file_progress",
+                    "processed_files", "staged_counts", "landed_counts", "rejected_rows",
+                    "loaded_rows", "stream_file_progress", "hires_report")
+
 STEPS = ("totals", "staging", "target", "progress", "finished")
 
 
@@ -59,10 +63,10 @@ def pending_rows(landed: DataFrame, staged: DataFrame, target: DataFrame,
     A row is pending when its id is a valid number that is neither staged nor in the target,
     and its file is not finished according to the progress ledger.
     """
-    typed = spread(landed).select("file_name", parse_id("id").alias("id"), *LANDED_FIELDS[1:])
+    typed = landed.select("file_name", parse_id("id").alias("id"), *LANDED_FIELDS[1:])
     typed = typed.where(F.col("id").isNotNull())
     open_rows = typed.join(closed_files(progress), "file_name", "left_anti")
-    return anti_join_keys(open_rows, known_ids(staged, target), "id")
+    return open_rows.join(known_ids(staged, target), "id", "left_anti").select(*typed.columns)
 
 
 def next_batch(pending: DataFrame, batch_size: int | None, tick_time: dt.datetime) -> DataFrame:
@@ -214,7 +218,7 @@ class Ingestion:
         Staging only grows, so the counts are kept as a small ledger advanced by each batch;
         only the first tick over given (or reset) state counts all of staging.
         """
-        kept = any("staged_counts" in c.tables for c in self.store.live_commits()[0])
+        kept = any("staged_counts" in c.tables for c in self.store.live_commits("staged_rows")[0])
         if kept:
             counts = advance_counts(self.store.read("staged_counts"), batch)
         else:
@@ -230,14 +234,14 @@ class Ingestion:
         """
         hook = after_write or (lambda step: None)
         store = self.store
-        first_tick = not any(c.kind == "tick" for c in store.live_commits()[0])
+        first_tick = not any(c.kind == "tick" for c in store.live_commits("hired_employees")[0])
         tx = store.begin("tick", tick_time)
         landed = self.landed()
 
-        totals_now = file_totals(landed)
-        totals = tx.write("file_totals", upsert_totals(store.read("file_totals"), totals_now))
+        # Counted once and written: all three ledgers read these few rows, not the landing folder.
+        present = tx.write("landed_counts", file_totals(landed))
+        tx.write("file_totals", upsert_totals(store.read("file_totals"), present))
         hook("totals")
-        present = totals.join(landed.select("file_name").distinct(), "file_name", "left_semi")
 
         if stage:
             batch = next_batch(self.pending(landed), self.batch_size, tick_time)
@@ -269,18 +273,39 @@ class Ingestion:
         """
         ticks = 0
         while True:
-            self.tick(start + ticks * step)
+            closed = closed_files(self.progress())
+            tx = self.tick(start + ticks * step)
             ticks += 1
-            if not self.has_pending() or (max_ticks is not None and ticks >= max_ticks):
+            if max_ticks is not None and ticks >= max_ticks:
+                return ticks
+            # A batch below the cap took all that was pending, so only a reopened file can hold more.
+            took_all = self.batch_size is None or tx.stats["staged"] < self.batch_size
+            if took_all and not closed.join(closed_files(self.progress()), "file_name",
+                                            "left_anti").limit(1).collect():
+                return ticks
+            if not self.has_pending():
                 return ticks
 
-    def resume(self, tick_time: dt.datetime) -> Transaction:
-        """Finish a tick that stopped between staging and merge, staging nothing new."""
+    def resume(self, tick_time: dt.datetime) -> Transaction | None:
+        """Finish a tick that stopped between staging and merge, staging nothing new.
+
+        A committed tick has merged all it staged, so only the state the store began with can
+        hold such a tick; after any committed one there is nothing to resume.
+        """
+        self.store.log(refresh=True)
+        if any(c.kind == "tick" for c in self.store.live_commits("hired_employees")[0]):
+            return None
         return self.tick(tick_time, stage=False)
 
+    def ticks_log(self) -> DataFrame:
+        """One row per committed tick: its time, and the rows it staged and inserted."""
+        return self.store.commits().where("kind = 'tick'").select(
+            "tick_time", F.col("stats")["staged"].alias("staged_rows"),
+            F.col("stats")["inserted"].alias("inserted_rows"))
+
     def reset(self) -> None:
-        """Empty staging, the target and the ledgers; the next tick starts from scratch."""
-        self.store.reset()
+        """Empty staging, the target and the ledgers; the next tick or stream starts afresh."""
+        self.store.reset(INGESTION_TABLES)
 
 
 # Which landed copy of a known id is the correction to apply: the latest landing folder

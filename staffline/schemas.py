@@ -110,6 +110,7 @@ UPLOAD_OUTCOMES = _struct(
 STAGED_COUNTS = _struct(("file_name", _S), ("records_processed", _L))
 TABLE_SCHEMAS.update({
     "staged_counts": STAGED_COUNTS,
+    "landed_counts": FILE_TOTALS,
     "loaded_rows": LOADED_ROWS,
     "stream_file_progress": STREAM_FILE_PROGRESS,
     "hires_report": HIRES_REPORT,

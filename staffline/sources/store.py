@@ -14,8 +14,11 @@ Tables are of two kinds:
 * snapshot tables (file totals, file progress, reports) are the latest committed write, or
   the given base rows before the first write.
 
-A ``reset`` commit empties every table: the base and all earlier writes stop counting, while
-the schemas stay.
+A ``reset`` commit empties the tables it names: their base and all earlier writes stop
+counting, while the schemas and all other tables stay.
+
+Two writers may begin at the same tick. The first to commit wins; the other gets a
+``CommitConflict`` and can run again on the new state.
 
 The commit log holds one small row per commit and is the only thing read on the driver.
 """
@@ -38,12 +41,18 @@ COMMIT_SCHEMA = T.StructType([
     T.StructField("run", T.StringType(), False),
     T.StructField("kind", T.StringType(), False),
     T.StructField("tick_time", T.TimestampNTZType(), True),
+    T.StructField("stream", T.StringType(), True),
     T.StructField("epoch", T.LongType(), True),
+    T.StructField("cleared", T.ArrayType(T.StringType()), True),
     T.StructField("tables", T.ArrayType(T.StringType()), False),
     T.StructField("stats", T.MapType(T.StringType(), T.LongType()), True),
 ])
 
-SNAPSHOT_TABLES = frozenset({"file_totals", "file_progress", "staged_counts"})
+SNAPSHOT_TABLES = frozenset({"file_totals", "file_progress", "staged_counts", "landed_counts"})
+
+
+class CommitConflict(Exception):
+    """Another writer committed the same tick first; nothing of this attempt counts."""
 
 
 class Commit:
@@ -52,7 +61,9 @@ class Commit:
         self.run = row["run"]
         self.kind = row["kind"]
         self.tick_time = row["tick_time"]
+        self.stream = row["stream"]
         self.epoch = row["epoch"]
+        self.cleared = list(row["cleared"] or [])
         self.tables = list(row["tables"] or [])
         self.stats = dict(row["stats"] or {})
 
@@ -78,8 +89,10 @@ class StateStore:
                 rows = (self.spark.read.schema(COMMIT_SCHEMA)
                         .option("recursiveFileLookup", "true")
                         .parquet(f"{self.root}/commit_log").collect())
-            except AnalysisException:
-                rows = []
+            except AnalysisException as error:
+                if error.getCondition() != "PATH_NOT_FOUND":
+                    raise
+                rows = []            # nothing has been committed yet
             first: dict[int, Commit] = {}
             for c in sorted((Commit(r) for r in rows), key=lambda c: (c.tick, c.run)):
                 first.setdefault(c.tick, c)
@@ -90,21 +103,24 @@ class StateStore:
         log = self.log()
         return log[-1].tick if log else 0
 
-    def live_commits(self) -> tuple[list[Commit], bool]:
-        """Commits after the last reset, and whether the base still counts."""
+    def live_commits(self, table: str | None = None) -> tuple[list[Commit], bool]:
+        """Commits after the last reset (of ``table``), and whether the base still counts."""
         log = self.log()
-        resets = [i for i, c in enumerate(log) if c.kind == "reset"]
+        resets = [i for i, c in enumerate(log)
+                  if c.kind == "reset" and (table is None or table in c.cleared)]
         if resets:
             return log[resets[-1] + 1:], False
         return log, True
 
-    def has_epoch(self, epoch: int) -> bool:
-        return any(c.epoch == epoch for c in self.log())
+    def has_batch(self, stream: str | None, epoch: int) -> bool:
+        """Whether this micro-batch of this stream has been committed since the last reset."""
+        return any(c.stream == stream and c.epoch == epoch for c in self.live_commits()[0])
 
     def commits(self) -> DataFrame:
         """The commit log as a DataFrame (one row per committed tick)."""
         log = self.log()
-        rows = [(c.tick, c.run, c.kind, c.tick_time, c.epoch, c.tables, c.stats) for c in log]
+        rows = [(c.tick, c.run, c.kind, c.tick_time, c.stream, c.epoch, c.cleared, c.tables,
+                 c.stats) for c in log]
         return self.spark.createDataFrame(rows, COMMIT_SCHEMA)
 
     # -- reading -----------------------------------------------------------------------
@@ -119,7 +135,7 @@ class StateStore:
 
     def read(self, table: str, extra: dict[str, list[str]] | None = None) -> DataFrame:
         """Current rows of ``table``; ``extra`` adds folders written by an open transaction."""
-        commits, base_live = self.live_commits()
+        commits, base_live = self.live_commits(table)
         pending = (extra or {}).get(table, [])
         schema = self.schemas[table]
         if table in self.snapshot_tables:
@@ -154,13 +170,14 @@ class StateStore:
 
     # -- writing -----------------------------------------------------------------------
     def begin(self, kind: str = "tick", tick_time: dt.datetime | None = None,
-              epoch: int | None = None) -> Transaction:
+              stream: str | None = None, epoch: int | None = None) -> Transaction:
         self.log(refresh=True)
-        return Transaction(self, self.last_tick() + 1, kind, tick_time, epoch)
+        return Transaction(self, self.last_tick() + 1, kind, tick_time, stream, epoch)
 
-    def reset(self) -> None:
-        """Empty every table of the store, keeping schemas; the base stops counting."""
+    def reset(self, tables: Iterable[str]) -> None:
+        """Empty the named tables, keeping their schemas; their base stops counting."""
         tx = self.begin("reset")
+        tx.cleared = sorted(tables)
         tx.commit()
 
 
@@ -168,13 +185,15 @@ class Transaction:
     """One attempt at one tick: writes go to fresh folders, ``commit`` publishes them."""
 
     def __init__(self, store: StateStore, tick: int, kind: str,
-                 tick_time: dt.datetime | None, epoch: int | None):
+                 tick_time: dt.datetime | None, stream: str | None, epoch: int | None):
         self.store = store
         self.tick = tick
         self.run = uuid.uuid4().hex[:16]
         self.kind = kind
         self.tick_time = tick_time
+        self.stream = stream
         self.epoch = epoch
+        self.cleared: list[str] = []
         self.paths: dict[str, list[str]] = {}
         self.stats: dict[str, int] = {}
 
@@ -195,12 +214,24 @@ class Transaction:
         return self.store.read(table, extra=self.paths)
 
     def commit(self) -> None:
+        """Publish this attempt, or raise ``CommitConflict`` if the tick is taken."""
         spark = self.store.spark
-        row = (self.tick, self.run, self.kind, self.tick_time, self.epoch,
-               sorted(self.paths), dict(self.stats))
-        (spark.createDataFrame([row], COMMIT_SCHEMA).coalesce(1).write.mode("errorifexists")
-         .parquet(f"{self.store.root}/commit_log/commit-{self.tick:012d}-{self.run}"))
-        self.store.log(refresh=True)
+        row = (self.tick, self.run, self.kind, self.tick_time, self.stream, self.epoch,
+               self.cleared, sorted(self.paths), dict(self.stats))
+        try:
+            (spark.createDataFrame([row], COMMIT_SCHEMA).coalesce(1).write.mode("errorifexists")
+             .parquet(f"{self.store.root}/commit_log/commit-{self.tick:012d}"))
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_ALREADY_EXISTS":
+                raise
+        winner = next(c for c in self.store.log(refresh=True) if c.tick == self.tick)
+        if winner.run != self.run:
+            raise CommitConflict(f"tick {self.tick} was committed by another writer")
+
+
+def stream_id(batch: DataFrame) -> str | None:
+    """The id of the streaming query that runs this micro-batch; it lives in the checkpoint."""
+    return batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
 
 
 def tick_literal(ts: dt.datetime) -> F.Column:

@@ -15,17 +15,3 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def read_tables(spark: SparkSession, tables_dir: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, tables_dir, n) for n in names]
 
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over all cores before CPU-heavy typing when the scan yields fewer splits.
-
-    A large table already scans as many splits and is left alone; a table stored as one
-    unsplittable Parquet row group would otherwise be typed by a single task.
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without RDD access (Spark Connect) keep the scan's own splits.
-        return df
-    return df.repartition(cores) if splits < cores else df

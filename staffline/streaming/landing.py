@@ -32,7 +32,7 @@ from staffline.operators.dedup import keep_first
 from staffline.operators.merge import anti_join_keys
 from staffline.schemas import EMPLOYEE_COLUMNS, LANDED_FIELDS
 from staffline.sources.files import read_landing
-from staffline.sources.store import StateStore
+from staffline.sources.store import StateStore, stream_id
 
 # Which landed copy of an id wins within a batch.
 COPY_ORDER = ["file_name", "name", "datetime_text", "department_id_text", "job_id_text"]
@@ -78,9 +78,11 @@ class LandingStream:
         query.awaitTermination()
 
     def process(self, batch: DataFrame, epoch: int) -> None:
-        if self.store.has_epoch(epoch):
+        stream = stream_id(batch)
+        self.store.log(refresh=True)
+        if self.store.has_batch(stream, epoch):
             return
-        tx = self.store.begin("stream", epoch=epoch)
+        tx = self.store.begin("stream", stream=stream, epoch=epoch)
         typed = batch.select(
             "file_name", parse_id("id").alias("id"), "name",
             parse_hire_time("datetime").alias("datetime"),
@@ -121,7 +123,7 @@ class LandingStream:
         tx.commit()
 
     def _update_report(self, tx, loaded: DataFrame) -> None:
-        has_report = any("hires_report" in c.tables for c in self.store.live_commits()[0])
+        has_report = any("hires_report" in c.tables for c in self.store.live_commits("hires_report")[0])
         if has_report:
             current = self.store.read("hires_report")
         else:

@@ -1,7 +1,6 @@
 """Reference SQL for the landing stream's final state, written for DuckDB."""
 
 from staffline.functions.parsing_sql import parse_hire_time_sql, parse_id_sql
-from staffline.operators.reports_sql import hires_by_quarter_sql
 
 _FIRST_COPIES = f"""
 typed AS (
@@ -38,9 +37,3 @@ SELECT r.file_name, r.received_rows, r.rejected_rows, coalesce(l.n, 0) AS loaded
        r.received_rows - r.rejected_rows - coalesce(l.n, 0) AS skipped_rows
 FROM received r LEFT JOIN loaded l ON r.file_name = l.file_name
 """
-
-STREAM_HIRES_BY_QUARTER_SQL = (
-    f"WITH {_FIRST_COPIES}, stream_target AS ("
-    f"SELECT id, name, datetime, department_id, job_id FROM hired_employees UNION ALL {_NEW_ROWS})"
-    + hires_by_quarter_sql("stream_target")
-)

@@ -106,3 +106,10 @@ def test_parsing_stays_in_the_jvm(spark):
     plan = df.select(parse_id("i"), parse_hire_time("t"), csv_fields("l"))._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "ArrowEval" not in plan
     assert F is not None
+
+
+def test_csv_fields_of_a_line_with_many_quotes(spark):
+    # Made up for the test: one field with 100,000 doubled quotes.
+    line = '1,"' + '""' * 100_000 + ',x",b'
+    fields = spark.createDataFrame([(line,)], "line string").select(csv_fields("line")).first()[0]
+    assert fields == ["1", '"' * 100_000 + ",x", "b"]

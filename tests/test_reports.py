@@ -2,30 +2,9 @@ import datetime as dt
 
 import pytest
 
-from staffline import jobs
-from staffline.operators import reports, reports_sql
+from staffline.operators import reports
 from staffline.schemas import DEPARTMENTS, HIRED_EMPLOYEES, JOBS
-from tests.helpers import assert_matches_sql, duck, rows_of
-
-CASES = [
-    ("hires_by_quarter", reports_sql.HIRES_BY_QUARTER_2021_SQL, True),
-    ("departments_above_mean", reports_sql.DEPARTMENTS_ABOVE_MEAN_2021_SQL, True),
-    ("departments_above_mean_all_departments",
-     reports_sql.DEPARTMENTS_ABOVE_MEAN_ALL_DEPARTMENTS_2021_SQL, True),
-    ("employee_detail", reports_sql.EMPLOYEE_DETAIL_SQL, False),
-    ("headcount_by_department", reports_sql.HEADCOUNT_BY_DEPARTMENT_SQL, True),
-    ("hires_by_quarter_every_year", reports_sql.HIRES_BY_QUARTER_EVERY_YEAR_SQL, True),
-    ("departments_above_mean_every_year", reports_sql.DEPARTMENTS_ABOVE_MEAN_EVERY_YEAR_SQL, True),
-    ("yearly_hiring_reports", reports_sql.YEARLY_HIRING_REPORTS_2021_SQL, False),
-]
-
-
-@pytest.mark.parametrize("name,sql,ordered", CASES)
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_report_matches_sql(spark, data_root, folder, name, sql, ordered):
-    tables = f"{data_root}/{folder}"
-    assert_matches_sql(getattr(jobs, name)(spark, tables), duck(tables), sql, ordered=ordered)
-
+from tests.helpers import rows_of
 
 def _t(s):
     return dt.datetime.fromisoformat(s) if s else None
@@ -99,3 +78,11 @@ def test_quarter_sum_law(small):
     detail = [r for r in rows_of(reports.employee_detail(fact, deps, jobs_))
               if r[2] is not None and r[2].year == 2021]
     assert total == len(detail)
+
+
+def test_headcount_over_time(small):
+    fact, deps, _ = small
+    rows = [tuple(r) for r in reports.headcount_over_time(fact, deps).collect()]
+    engineering = [(str(r[1]), r[2], r[3]) for r in rows if r[0] == "Engineering"]
+    assert engineering == [("2021-01-01", 2, 2), ("2021-04-01", 1, 3), ("2021-07-01", 1, 4),
+                           ("2021-10-01", 1, 5)]

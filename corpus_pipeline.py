@@ -27,8 +27,7 @@ def without(docs: DataFrame, ids: DataFrame) -> DataFrame:
 
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that the quality classifier rejects."""
-    model = quality.fit(docs, read(spark, tables_dir, "labels"))
-    return without(docs, quality.score(docs, model).filter(F.col("score") < GOOD_SCORE))
+    return quality.keep_good(docs, quality.fit(docs, read(spark, tables_dir, "labels")), GOOD_SCORE)
 
 
 def drop_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -34,11 +34,13 @@ def map_batches(df: DataFrame, schema: StructType,
                 [c if isinstance(c, pa.Array) and c.type == f.type
                  else pa.array(c, type=f.type) if not isinstance(c, pa.Array) else c.cast(f.type)
                  for c, f in zip(columns, arrow)], schema=arrow)
+        # The worker process lives on for other tasks; it should not keep this one's memory.
+        pa.default_memory_pool().release_unused()
 
     return df.mapInArrow(run, schema)
 
 
-def slices(batch: pa.RecordBatch, column: str, max_bytes: int) -> Iterator[pa.RecordBatch]:
+def slices(batch: pa.RecordBatch, column: str | int, max_bytes: int) -> Iterator[pa.RecordBatch]:
     """Cut a batch into runs of rows with about ``max_bytes`` of text each, to bound memory."""
     start = size = 0
     lengths = pc.binary_length(batch.column(column)).to_pylist()

@@ -30,7 +30,7 @@ CHUNKS = regex.compile(rf"[^{SPACE}]+")
 # Control characters that Python's str.split takes for white space, but Unicode does not.
 SEPARATORS = regex.compile(r"[\x1c-\x1f]")
 REMEMBERED_WORDS = 150_000
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 
 
 def byte_letters() -> list[str]:
@@ -181,6 +181,7 @@ def encode(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id",
         for whole in batches:
             for batch in slices(whole, "text", SLICE_BYTES):
                 yield [batch.column(0), load(raw).encode(batch.column(1).to_pylist())]
+        load(raw).known.clear()              # the next task may run other code in this process
 
     schema = StructType([StructField(id_col, docs.schema[id_col].dataType),
                          StructField("tokens", BinaryType())])

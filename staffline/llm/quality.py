@@ -14,6 +14,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
@@ -21,6 +22,7 @@ from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 from staffline.llm.batches import keyed_text, map_batches, slices
 
 PASSAGE_BYTES = 2048
+SLICE_BYTES = 1 << 20
 CELLS = 1024
 N_CLASSES = 16
 FEATURES = N_CLASSES ** 2 + 2
@@ -173,10 +175,28 @@ def score(docs: DataFrame, model: QualityModel, id_col: str = "doc_id",
 
     def rows(batches):
         for whole in batches:
-            for batch in slices(whole, "text", 4 << 20):
+            for batch in slices(whole, "text", SLICE_BYTES):
                 passages, bags = encode_passages(batch.column(1).to_pylist())
                 yield [batch.column(0), model.scores(passages, bags), bags]
 
     schema = StructType([StructField(id_col, docs.schema[id_col].dataType),
                          StructField("score", DoubleType()), StructField("n_passages", LongType())])
     return map_batches(keyed_text(docs, id_col, text_col), schema, rows)
+
+
+def keep_good(docs: DataFrame, model: QualityModel, min_score: float = 0.7,
+              text_col: str = "text") -> DataFrame:
+    """The rows of ``docs``, with all their columns, whose text scores at least ``min_score``.
+
+    Texts are scored where they are read, so nothing is shuffled or joined.
+    """
+    text = docs.columns.index(text_col)
+
+    def run(batches):
+        for whole in batches:
+            for batch in slices(whole, text, SLICE_BYTES):
+                passages, bags = encode_passages([t or "" for t in batch.column(text).to_pylist()])
+                yield batch.filter(pa.array(model.scores(passages, bags) >= min_score))
+        pa.default_memory_pool().release_unused()
+
+    return docs.mapInArrow(run, docs.schema)

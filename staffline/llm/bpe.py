@@ -29,8 +29,8 @@ WORDS = regex.compile(rf"'s|'t|'re|'ve|'m|'ll|'d|\p{{L}}+|\p{{N}}|[^{SPACE}\p{{L
 CHUNKS = regex.compile(rf"[^{SPACE}]+")
 # Control characters that Python's str.split takes for white space, but Unicode does not.
 SEPARATORS = regex.compile(r"[\x1c-\x1f]")
-REMEMBERED_WORDS = 150_000
-SLICE_BYTES = 2 << 20
+REMEMBERED_WORDS = 100_000
+SLICE_BYTES = 1 << 20
 
 
 def byte_letters() -> list[str]:

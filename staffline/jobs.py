@@ -128,6 +128,19 @@ def landed_file_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return landing.file_totals(read_table(spark, tables_dir, "landed_rows"))
 
 
+def landed_time_skew_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return landing.time_skew_by_file(read_table(spark, tables_dir, "landed_rows"))
+
+
+def enforce_employee_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write rows that keep the declared keys and rows that break them to separate folders."""
+    fact, deps, jobs_ = read_tables(spark, tables_dir, "hired_employees", "departments", "jobs")
+    out = new_work_dir(spark, "employee-keys")
+    checked = quality.enforce_employee_keys(fact, deps, jobs_)
+    checked.withColumn("kept", F.col("violation").isNull()).write.partitionBy("kept").parquet(out)
+    return spark.read.schema(checked.schema).parquet(f"{out}/*")
+
+
 def coerce_landed_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     return landing.coerce_ids(read_table(spark, tables_dir, "landed_rows"))
 

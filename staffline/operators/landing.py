@@ -118,3 +118,20 @@ def quality_by_file(landed: DataFrame) -> DataFrame:
                        ["row_count", "missing_ids", "invalid_ids", "repeated_id_rows",
                         "bad_times", "bad_keys"]]
     )
+
+
+def time_skew_by_file(landed: DataFrame) -> DataFrame:
+    """Per landed file, how many days its hire times reach back from the landing date.
+
+    The landing date is the name of the folder that holds the file. ``p95_days_back`` is the
+    smallest distance that 95% of the readable hire times do not exceed.
+    """
+    folder = F.try_element_at(F.split("file_name", "/"), F.lit(-2))
+    date = F.when(folder.rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), parse_hire_time(folder)).cast("date")
+    days = landed.select("file_name", date.alias("landing_date"),
+                         parse_hire_time("datetime").cast("date").alias("_hired")).withColumn(
+        "_days", F.datediff("landing_date", "_hired"))
+    return days.groupBy("file_name", "landing_date").agg(
+        F.count("_hired").alias("timed_rows"),
+        F.expr("CAST(percentile_disc(0.95) WITHIN GROUP (ORDER BY _days) AS INT)").alias("p95_days_back"),
+        F.max("_days").alias("max_days_back"))

@@ -164,3 +164,24 @@ def data_quality_summary(fact: DataFrame, departments: DataFrame, jobs: DataFram
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def enforce_employee_keys(fact: DataFrame, departments: DataFrame, jobs: DataFrame) -> DataFrame:
+    """Every distinct row of the fact table with its ``copies`` and the key it violates, if any.
+
+    Exact repeats are no violation. Rows that share an id but differ are all set aside.
+    """
+    rows = fact.groupBy(*fact.columns).agg(F.count("*").alias("copies"))
+    versions = (rows.where(F.col("id").isNotNull()).groupBy(F.col("id").alias("_id"))
+                .agg(F.count("*").alias("_versions")).where("_versions > 1"))
+    known_departments = departments.select(F.col("id").alias("_department")).distinct()
+    known_jobs = jobs.select(F.col("id").alias("_job")).distinct()
+    violation = (F.when(F.col("id").isNull(), "missing_id")
+                 .when(F.col("_versions").isNotNull(), "conflicting_id")
+                 .when(F.col("department_id").isNotNull() & F.col("_department").isNull(),
+                       "orphan_department")
+                 .when(F.col("job_id").isNotNull() & F.col("_job").isNull(), "orphan_job"))
+    return (rows.join(versions, F.col("id") == F.col("_id"), "left")
+            .join(known_departments, F.col("department_id") == F.col("_department"), "left")
+            .join(known_jobs, F.col("job_id") == F.col("_job"), "left")
+            .select(*fact.columns, "copies", violation.alias("violation")))

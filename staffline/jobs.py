@@ -132,6 +132,10 @@ def landed_time_skew_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     return landing.time_skew_by_file(read_table(spark, tables_dir, "landed_rows"))
 
 
+def reconcile_landing_with_employees(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return landing.reconcile(*read_tables(spark, tables_dir, "landed_rows", "hired_employees"))
+
+
 def enforce_employee_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write rows that keep the declared keys and rows that break them to separate folders."""
     fact, deps, jobs_ = read_tables(spark, tables_dir, "hired_employees", "departments", "jobs")
@@ -374,6 +378,19 @@ def bounded_upload_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     return upload.bounded(upload.quality_by_file(lines), MAX_UPLOAD_ROWS)
 
 
+def reload_dimensions_from_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replace departments and jobs by their newest good uploads; return both tables' rows."""
+    deps, jobs_ = read_tables(spark, tables_dir, "departments", "jobs")
+    store = StateStore(spark, new_work_dir(spark, "reload-dimensions"),
+                       base={**given_state(spark, tables_dir), "departments": deps, "jobs": jobs_})
+    tx = store.begin("reload")
+    upload.reload_from_newest(read_table(spark, tables_dir, "upload_lines"), tx, ["departments", "jobs"])
+    tx.commit()
+    return store.read("departments").select(
+        F.lit("departments").alias("table_name"), "id", F.col("department").alias("name")).unionByName(
+        store.read("jobs").select(F.lit("jobs").alias("table_name"), "id", F.col("job").alias("name")))
+
+
 def upsert_landed_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Apply the latest landed correction of each already loaded employee; the corrected
     fact table is written to a new folder, never over the table it reads."""

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staffline.functions.parsing import normalize_nulls, parse_hire_time, parse_id
+from staffline.schemas import EMPLOYEE_COLUMNS
 
 KEY_FIELDS = ("department_id", "job_id")
 
@@ -135,3 +136,33 @@ def time_skew_by_file(landed: DataFrame) -> DataFrame:
         F.count("_hired").alias("timed_rows"),
         F.expr("CAST(percentile_disc(0.95) WITHIN GROUP (ORDER BY _days) AS INT)").alias("p95_days_back"),
         F.max("_days").alias("max_days_back"))
+
+
+def reconcile(landed: DataFrame, fact: DataFrame) -> DataFrame:
+    """Per landed file, whether its rows reached the fact table, and with the same values.
+
+    Every landed row counts once: ``equal_rows`` if some fact row has the same five values (NULL
+    equals NULL), ``different_rows`` if only its id is there, ``absent_rows`` if not even that,
+    and ``invalid_rows`` if its id is missing or not a number. Repeated fact rows count once.
+    """
+    typed = landed.select("file_name", parse_id("id").alias("id"), "name",
+                          parse_hire_time("datetime").alias("datetime"),
+                          parse_id("department_id").alias("department_id"),
+                          parse_id("job_id").alias("job_id"))
+    valid = typed.where(F.col("id").isNotNull()).alias("l")
+    known = fact.where(F.col("id").isNotNull())
+    same = known.select(*EMPLOYEE_COLUMNS).distinct().withColumn("_same", F.lit(True)).alias("f")
+    on = F.col("l.id") == F.col("f.id")
+    for c in EMPLOYEE_COLUMNS[1:]:
+        on = on & F.col(f"l.{c}").eqNullSafe(F.col(f"f.{c}"))
+    compared = valid.join(same, on, "left").select("file_name", "l.id", "_same")
+    held = known.select("id").distinct().withColumn("_held", F.lit(True))
+    # Rows without an id stay out of the joins, where they would all meet in one task.
+    states = compared.join(held, "id", "left").select(
+        "file_name", F.when(F.col("_same"), "equal").when(F.col("_held"), "different")
+        .otherwise("absent").alias("state"))
+    states = states.unionByName(typed.where(F.col("id").isNull())
+                                .select("file_name", F.lit("invalid").alias("state")))
+    return states.groupBy("file_name").agg(
+        *[F.count_if(F.col("state") == s).alias(f"{s}_rows")
+          for s in ("equal", "different", "absent", "invalid")])

@@ -31,28 +31,42 @@ def anti_join_keys(rows: DataFrame, known: DataFrame, key: str, known_key: str |
     return kept.unionByName(nulls)
 
 
-def upsert(target: DataFrame, source: DataFrame, key: str,
-           update_columns: Sequence[str]) -> DataFrame:
+def unique_keys(source: DataFrame, key: str) -> DataFrame:
+    """``source`` without NULL keys; the query fails if a key occurs more than once."""
+    rows = F.struct(*source.columns)
+    repeated = F.concat(F.lit(f"repeated source key {key} = "), F.col(key).cast("string"))
+    return (source.where(F.col(key).isNotNull()).groupBy(key)
+            .agg(F.count("*").alias("_copies"), F.first(rows).alias("_row"))
+            .select(F.when(F.col("_copies") == 1, F.col("_row"))
+                    .otherwise(F.raise_error(repeated)).alias("_row"))
+            .select("_row.*"))
+
+
+def upsert(target: DataFrame, source: DataFrame, key: str, update_columns: Sequence[str],
+           keep_when_missing: bool = False) -> DataFrame:
     """Merge ``source`` into ``target`` on ``key``.
 
     Target rows whose key matches a source row take ``update_columns`` from it, NULLs
-    included; their other columns are kept. Repeated target rows of one key are each updated.
+    included unless ``keep_when_missing``; their other columns are kept. Repeated target rows of one key are each updated.
     Target rows with a NULL or unmatched key are unchanged. Source rows whose key is not in
-    the target are inserted. Nothing is deleted. ``source`` must hold each key at most once.
+    the target are inserted. Nothing is deleted. A key that ``source`` holds more than once fails the query.
     """
     cols = target.columns
+    source = unique_keys(source, key)
     src = source.select(
         F.col(key).alias("_src_key"), F.lit(True).alias("_matched"),
         *[F.col(c).alias(f"_src_{c}") for c in update_columns],
     )
     with_key = target.where(F.col(key).isNotNull())
     joined = with_key.join(src, F.col(key) == F.col("_src_key"), "left")
+    taken = {c: F.coalesce(f"_src_{c}", c) if keep_when_missing else F.col(f"_src_{c}")
+             for c in update_columns}
     updated = joined.select(*[
-        F.when(F.col("_matched"), F.col(f"_src_{c}")).otherwise(F.col(c)).alias(c)
+        F.when(F.col("_matched"), taken[c]).otherwise(F.col(c)).alias(c)
         if c in update_columns else F.col(c)
         for c in cols
     ])
-    inserts = anti_join_keys(source.where(F.col(key).isNotNull()), target, key).select(*cols)
+    inserts = anti_join_keys(source, target, key).select(*cols)
     return updated.unionByName(target.where(F.col(key).isNull())).unionByName(inserts)
 
 

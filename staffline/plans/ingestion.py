@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from staffline.functions.parsing import parse_hire_time, parse_id
 from staffline.operators.dedup import keep_first
 from staffline.operators.landing import file_totals
-from staffline.operators.merge import anti_join_keys
+from staffline.operators.merge import anti_join_keys, upsert
 from staffline.schemas import DEFAULT_BATCH_SIZE, EMPLOYEE_COLUMNS, LANDED_FIELDS
 from staffline.sources.store import StateStore, Transaction, tick_literal
 
@@ -344,8 +344,7 @@ def landed_corrections(landed: DataFrame, target: DataFrame) -> DataFrame:
 
 def apply_corrections(target: DataFrame, landed: DataFrame) -> DataFrame:
     """The target with each known id's hire time, department and job taken from its latest
-    landed correction; names stay as first loaded, and no row is added or removed."""
-    from staffline.operators.merge import upsert
-
+    landed correction; names stay as first loaded, and no row is added or removed. A field that
+    the correction leaves empty keeps its loaded value."""
     return upsert(target, landed_corrections(landed, target), "id",
-                  ["datetime", "department_id", "job_id"])
+                  ["datetime", "department_id", "job_id"], keep_when_missing=True)

@@ -7,6 +7,8 @@ relative to the folder root, because base names repeat across subfolders.
 
 from __future__ import annotations
 
+import posixpath
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -15,13 +17,20 @@ from staffline.schemas import LANDED_FIELDS
 
 
 def _root_path(root: str) -> str:
-    """The path part of a folder URI, as Spark reports it in ``_metadata.file_path``."""
+    """The path part of a folder URI, as Spark reports it in ``_metadata.file_path``.
+
+    A relative root is refused: which folder it means depends on the cluster's file system.
+    """
     path = root.rstrip("/")
     for scheme in ("file://", "file:"):
         if path.startswith(scheme):
             path = path[len(scheme):]
             break
-    return path
+    if "://" in path:
+        return path
+    if not path.startswith("/"):
+        raise ValueError(f"the folder must be an absolute path or a URI: {root!r}")
+    return "/" + posixpath.normpath(path).lstrip("/")
 
 
 def relative_to(file_path: Column, root: str) -> Column:

@@ -14,8 +14,9 @@ Tables are of two kinds:
 * snapshot tables (file totals, file progress, reports) are the latest committed write, or
   the given base rows before the first write.
 
-A ``reset`` commit empties the tables it names: their base and all earlier writes stop
-counting, while the schemas and all other tables stay.
+A commit may also empty tables by name: their base and all earlier writes stop counting, while
+the schemas and all other tables stay. What the same commit writes to such a table is its new
+content, so a table can be replaced in one step.
 
 Two writers may begin at the same tick. The first to commit wins; the other gets a
 ``CommitConflict`` and can run again on the new state.
@@ -103,18 +104,18 @@ class StateStore:
         log = self.log()
         return log[-1].tick if log else 0
 
-    def live_commits(self, table: str | None = None) -> tuple[list[Commit], bool]:
-        """Commits after the last reset (of ``table``), and whether the base still counts."""
+    def live_commits(self, table: str) -> tuple[list[Commit], bool]:
+        """Commits since ``table`` was last emptied, and whether its base still counts."""
         log = self.log()
-        resets = [i for i, c in enumerate(log)
-                  if c.kind == "reset" and (table is None or table in c.cleared)]
-        if resets:
-            return log[resets[-1] + 1:], False
-        return log, True
+        emptied = [i for i, c in enumerate(log) if table in c.cleared]
+        return (log[emptied[-1]:], False) if emptied else (log, True)
 
     def has_batch(self, stream: str | None, epoch: int) -> bool:
-        """Whether this micro-batch of this stream has been committed since the last reset."""
-        return any(c.stream == stream and c.epoch == epoch for c in self.live_commits()[0])
+        """Whether this micro-batch of this stream has been committed.
+
+        A stream on a fresh checkpoint has another id, so it loads everything again.
+        """
+        return any(c.stream == stream and c.epoch == epoch for c in self.log())
 
     def commits(self) -> DataFrame:
         """The commit log as a DataFrame (one row per committed tick)."""
@@ -177,7 +178,7 @@ class StateStore:
     def reset(self, tables: Iterable[str]) -> None:
         """Empty the named tables, keeping their schemas; their base stops counting."""
         tx = self.begin("reset")
-        tx.cleared = sorted(tables)
+        tx.clear(*tables)
         tx.commit()
 
 
@@ -209,8 +210,24 @@ class Transaction:
         self.paths.setdefault(table, []).append(path)
         return self.store._read_paths(table, [path])
 
+    def pin(self, name: str, df: DataFrame) -> DataFrame:
+        """Write rows that several steps of this attempt need, and return them read back.
+
+        They are no table of the store; they save reading and parsing the source again.
+        """
+        path = self.store._path(f"pinned/{name}", self.tick, self.run)
+        df.write.mode("errorifexists").parquet(path)
+        return self.store.spark.read.schema(df.schema).parquet(path)
+
+    def clear(self, *tables: str) -> None:
+        """Empty these tables with this commit; call it before writing their new rows."""
+        self.cleared = sorted({*self.cleared, *tables})
+
     def read(self, table: str) -> DataFrame:
         """Current rows of ``table`` including this attempt's uncommitted writes."""
+        if table in self.cleared:
+            own = self.paths.get(table)
+            return self.store._read_paths(table, own) if own else self.store.empty(table)
         return self.store.read(table, extra=self.paths)
 
     def commit(self) -> None:

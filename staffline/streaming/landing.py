@@ -93,6 +93,7 @@ class LandingStream:
             F.col("job_id").alias("job_id_text"),
             *[F.col(c).alias(f"_raw_{c}") for c in LANDED_FIELDS],
         )
+        typed = tx.pin("arrived_rows", typed)
         rejected = typed.where(F.col("id").isNull()).select(
             "file_name", *[F.col(f"_raw_{c}").alias(c) for c in LANDED_FIELDS],
             F.when(F.col("_raw_id").isNull() | (F.col("_raw_id") == ""), "missing")

@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from staffline.operators.landing import time_skew_by_file
+from staffline.operators.landing import reconcile, time_skew_by_file
 from staffline.operators.quality import enforce_employee_keys
 from staffline.schemas import DEPARTMENTS, HIRED_EMPLOYEES, JOBS, LANDED_ROWS
 
@@ -26,3 +26,14 @@ def test_days_between_hire_and_landing(spark):
     got = {r[0]: tuple(r)[1:] for r in time_skew_by_file(spark.createDataFrame(rows, LANDED_ROWS)).collect()}
     assert got == {"h/2024-01-11/a.csv": (dt.date(2024, 1, 11), 11, 10, 10),
                    "h/2024-02-30/b.csv": (None, 1, None, None), "c.csv": (None, 0, None, None)}
+
+
+def test_landed_rows_are_reconciled_with_the_fact_table(spark):
+    t = dt.datetime(2021, 1, 1)
+    fact = [(1, "a", t, 1, 1), (1, "a", t, 1, 1), (1, "b", t, 1, 1), (2, None, None, None, None), (None, "x", t, 1, 1)]
+    landed = [("f", "1", "a", "2021-01-01", "1", "1"), ("f", "1.0", "a", "2021-01-01", "1", "1"),
+              ("f", "1", "A", "2021-01-01", "1", "1"), ("f", "2", None, "junk", "NA", None),
+              ("f", "3", "c", None, None, None), ("g", None, "x", "2021-01-01", "1", "1"), ("g", "x1", "x", None, None, None)]
+    got = reconcile(spark.createDataFrame(landed, LANDED_ROWS), spark.createDataFrame(fact, HIRED_EMPLOYEES))
+    assert got.columns == ["file_name", "equal_rows", "different_rows", "absent_rows", "invalid_rows"]
+    assert {tuple(r) for r in got.collect()} == {("f", 3, 1, 1, 0), ("g", 0, 0, 0, 2)}

@@ -1,10 +1,13 @@
 import datetime as dt
 import random
 
+import pytest
+
 from staffline.operators.dedup import keep_first
 from staffline.operators.merge import anti_join_keys, upsert
 from staffline.operators.ordering import dense_rank_keys, sort_with_rank
-from staffline.schemas import HIRED_EMPLOYEES
+from staffline.plans.ingestion import apply_corrections
+from staffline.schemas import HIRED_EMPLOYEES, LANDED_ROWS
 from tests.helpers import rows_of
 
 
@@ -71,3 +74,21 @@ def test_dense_rank_and_sort_with_hot_key(spark):
     assert keys == sorted(keys, key=lambda x: (x is None, x or 0))
     assert all((r[2] is None) == (r[0] is None) and (r[0] is None or r[2] == ranks[r[0]]) for r in out)
     assert len(out) == len(ids)
+
+
+def test_upsert_refuses_repeated_source_keys(spark):
+    target = spark.createDataFrame([(1, "a")], "id long, v string")
+    source = spark.createDataFrame([(1, "b"), (1, "c")], "id long, v string")
+    with pytest.raises(Exception, match="repeated source key id = 1"):
+        upsert(target, source, "id", ["v"]).collect()
+
+
+def test_corrections_take_the_latest_readable_copy_and_keep_what_it_leaves_empty(spark):
+    target = spark.createDataFrame([(1, "Ann", d("2020-01-01 00:00:00"), 1, 1), (2, "Bo", None, 2, 2)], HIRED_EMPLOYEES)
+    landed = spark.createDataFrame([
+        ("h/2024-01-01/a.csv", "1", "Ann", "2021-01-01", "5", "5"),
+        ("h/2024-01-02/a.csv", "1", "Anna", "2022-02-02", "3", None),
+        ("h/2024-01-03/a.csv", "1", "Ann", "junk", "4", "4"),
+        ("h/2024-01-03/a.csv", "9", "New", "2021-01-01", "1", "1")], LANDED_ROWS)
+    assert sorted(rows_of(apply_corrections(target, landed))) == [
+        (1, "Ann", d("2022-02-02 00:00:00"), 3, 1), (2, "Bo", None, 2, 2)]

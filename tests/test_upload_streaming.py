@@ -1,11 +1,12 @@
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from staffline.plans import upload
 from staffline.plans.bulk_load import load_landing_folder, read_typed_csv
-from staffline.schemas import UPLOAD_LINES
-from staffline.sources.files import list_files, read_lines
+from staffline.schemas import DEPARTMENTS, JOBS, UPLOAD_LINES
+from staffline.sources.files import list_files, read_lines, relative_to
 from staffline.sources.store import StateStore
 from staffline.streaming import LandingStream, UploadStream
 from tests.helpers import rows_of
@@ -137,4 +138,50 @@ def test_landing_stream_first_load_wins_across_restart(spark, scratch):
     ledger = {r[0]: r[1:] for r in rows_of(store.read("stream_file_progress"))}
     assert ledger == {"hired_employees/2024-01-01/a.csv": (3, 1, 2, 0),
                       "hired_employees/2024-01-02/a.csv": (3, 0, 1, 2)}
-    assert F is not None
+
+
+def test_landing_stream_in_several_batches_equals_one_batch(spark, scratch):
+    land = scratch + "/land"
+    for n, (f, text) in enumerate(LANDING.items()):
+        write(land, f, text)
+        os.utime(f"{land}/{f}", (1_700_000_000 + n, 1_700_000_000 + n))    # arrival in name order
+    one, many = StateStore(spark, scratch + "/one"), StateStore(spark, scratch + "/many")
+    LandingStream(spark, land, one, scratch + "/c1").run_until_idle()
+    LandingStream(spark, land, many, scratch + "/c2", max_files_per_trigger=1).run_until_idle()
+    assert (len(one.log()), len(many.log(refresh=True))) == (1, 2)
+    for table in ("hired_employees", "stream_file_progress", "rejected_rows"):
+        assert sorted(rows_of(one.read(table)), key=str) == sorted(rows_of(many.read(table)), key=str)
+
+
+def test_a_refused_upload_appends_nothing(spark, scratch):
+    store = StateStore(spark, scratch)
+    tx = store.begin("upload")
+    upload.upload(lines_df(spark), tx, max_rows=2)
+    tx.commit()
+    outcomes = {r[0]: r[2] for r in rows_of(store.read("upload_outcomes"))}
+    assert outcomes["u1/hired_employees.csv"] == "failed" and outcomes["u4/jobs.csv"] == "loaded"
+    assert store.read("hired_employees").count() == 0 and store.read("jobs").count() == 2
+
+
+def test_dimensions_reload_from_their_newest_good_upload(spark, scratch):
+    # Made-up uploads: an old good one, the newest good one with a repeated row, and a newer bad one.
+    lines = [("u1/jobs.csv", 1, "1,Old"), ("u2/jobs.csv", 1, "2,New"), ("u2/jobs.csv", 2, "2,New"),
+             ("u2/jobs.csv", 3, "3,"), ("u3/jobs.csv", 1, "x,Bad"), ("u9/Jobs.csv", 1, "4,Unmatched"),
+             ("u4/departments.csv", 1, "1,Sales,extra"), ("u5/hired_employees.csv", 1, "1,A,2021-01-01,1,1")]
+    lines = spark.createDataFrame(lines, UPLOAD_LINES)
+    base = {"jobs": spark.createDataFrame([(8, "Given")], JOBS),
+            "departments": spark.createDataFrame([(7, "Given")], DEPARTMENTS)}
+    store = StateStore(spark, scratch, base=base)
+    for _ in range(2):
+        tx = store.begin("reload")
+        upload.reload_from_newest(lines, tx, ["departments", "jobs"])
+        assert tx.read("jobs").count() == 3
+        tx.commit()
+        assert sorted(rows_of(store.read("jobs")), key=str) == [(2, "New"), (2, "New"), (3, None)]
+        assert rows_of(store.read("departments")) == [(7, "Given")]
+        assert store.read("hired_employees").count() == 0
+
+
+def test_a_relative_folder_is_refused(spark):
+    with pytest.raises(ValueError, match="absolute path"):
+        relative_to(F.col("path"), "./landing")

@@ -5,8 +5,9 @@ of its bytes, and hashes combine by shifting the left one by the length of the r
 with equal fingerprints are then compared chunk by chunk, so a collision never merges them.
 
 Texts are equal when they match after every run of ASCII white space becomes one blank. Null and
-empty texts are equal. Of equal texts the row with the smallest id stays; rows without an id stay
-and are copies of nothing. An empty table gives an empty table.
+empty texts are equal. Of equal texts the row with the smallest id stays, and so do rows that repeat
+it; a group's size counts rows. Rows without an id stay and are copies of nothing. An empty table
+gives an empty table.
 """
 
 from __future__ import annotations
@@ -100,11 +101,18 @@ def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     return map_batches(keyed_text(docs, id_col, text_col), schema, rows)
 
 
+def own_bytes(text: str, sha256: str) -> bytes | None:
+    """The normalised text, or None if the digest is that of another text."""
+    data = normalise(text)
+    return data if hashlib.sha256(data).hexdigest() == sha256 else None
+
+
 def resolve(candidates: DataFrame, keys: list[str]) -> DataFrame:
     """Compare the texts of each key in order of id.
 
     Adds ``first``, the smallest id with the same text under that key, and clears the text of all
-    rows but those first ones. A task holds one text per distinct text of a key, not the group.
+    rows but those first ones. Rows without a text are left out. A task holds one text per distinct
+    text of a key, not the group.
     """
     id_type = candidates.schema["id"].dataType
     schema = StructType([StructField("id", id_type), StructField("print", LongType()),
@@ -114,7 +122,7 @@ def resolve(candidates: DataFrame, keys: list[str]) -> DataFrame:
     def rows(batches):
         current, leaders = None, []
         for whole in batches:
-            for batch in slices(whole, "data", 4 << 20):
+            for batch in slices(whole.filter(whole.column(3).is_valid()), "data", 4 << 20):
                 ids, prints, sizes, texts, salts = (c.to_pylist() for c in batch.columns)
                 first, leads = [], []
                 for i, key, data in zip(ids, zip(prints, sizes, salts), texts):
@@ -145,10 +153,11 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
     again = (prints.filter("id IS NOT NULL").groupBy("print", "size").agg(F.count("*").alias("n"))
              .filter("n > 1"))
-    members = prints.join(again, ["print", "size"]).select("id", "print", "size", "n")
-    as_bytes = F.udf(normalise, BinaryType(), useArrow=True)
+    members = prints.join(again, ["print", "size"]).select("id", "print", "size", "sha256", "n").distinct()
+    # Where an id repeats with other texts, a text belongs to its own fingerprint only.
+    as_bytes = F.udf(own_bytes, BinaryType(), useArrow=True)
     texts = (keyed_text(docs, id_col, text_col).join(members, "id")
-             .select("id", "print", "size", as_bytes("text").alias("data"),
+             .select("id", "print", "size", as_bytes("text", "sha256").alias("data"),
                      F.expr("pmod(xxhash64(id), CAST(ceil(sqrt(n)) AS BIGINT))").alias("salt")))
     resolve(texts, ["print", "size", "salt"]).write.parquet(f"{folder}/near")
     near = spark.read.parquet(f"{folder}/near")
@@ -156,10 +165,10 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
                                                    F.lit(0).cast("bigint").alias("salt")),
                        ["print", "size"])
                .select(F.col("id").alias("first"), F.col("first").alias("keep"), "print", "size"))
-    kept = (near.select("id", "print", "size", "first").distinct()
-            .join(leaders.distinct(), ["first", "print", "size"]).select("id", "print", "size", "keep"))
-    sizes = kept.groupBy("keep").agg(F.count("*").alias("n"))
-    found = kept.join(sizes, "keep")
+    kept = (near.groupBy("id", "print", "size", "first").agg(F.count("*").alias("rows"))
+            .join(leaders.distinct(), ["first", "print", "size"]))
+    sizes = kept.groupBy("keep", "print", "size").agg(F.sum("rows").alias("n"))
+    found = kept.join(sizes, ["keep", "print", "size"]).select("id", "print", "size", "keep", "n")
     return (prints.join(found, ["id", "print", "size"], "left")
             .select(F.col("id").alias(id_col), F.coalesce("keep", "id").alias("keep_id"),
                     F.coalesce("n", F.lit(1)).cast("bigint").alias("group_size"),

@@ -115,6 +115,15 @@ def repeated_lines(docs: DataFrame, min_chars: int, min_docs: int, batches: int,
             .groupBy("id").agg(F.collect_set("key").alias("drop")))
 
 
+def other_lines(text: str, drop: list[bytes] | None, min_chars: int) -> list[str]:
+    """The lines of a text whose keys are not in ``drop``."""
+    lines = text.split("\n")
+    if not drop:
+        return lines
+    gone = set(drop)
+    return [x for x, k in zip(lines, line_keys(text, min_chars)) if k not in gone]
+
+
 def drop_repeated_lines(docs: DataFrame, min_chars: int = 20, min_docs: int = 3, batches: int = 4,
                         id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id_col``, the remaining ``text_col``, ``n_lines`` before and ``n_dropped``.
@@ -129,12 +138,9 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 20, min_docs: int = 3,
             for batch in slices(whole, "text", 4 << 20):
                 kept, n_lines, n_dropped = [], [], []
                 for text, drop in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
-                    lines = text.split("\n")
-                    n_lines.append(len(lines))
-                    if drop:
-                        gone = set(drop)
-                        lines = [x for x, k in zip(lines, line_keys(text, min_chars)) if k not in gone]
+                    lines = other_lines(text, drop, min_chars)
                     kept.append("\n".join(lines))
+                    n_lines.append(text.count("\n") + 1)
                     n_dropped.append(n_lines[-1] - len(lines))
                 yield [batch.column(0), pa.array(kept, pa.string()), n_lines, n_dropped]
 
@@ -143,3 +149,27 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 20, min_docs: int = 3,
                          StructField("n_dropped", LongType())])
     texts = keyed_text(docs, id_col, text_col).join(drops, "id", "left").select("id", "text", "drop")
     return map_batches(texts, schema, rows)
+
+
+def clean_documents(docs: DataFrame, min_chars: int = 20, min_docs: int = 3, batches: int = 4,
+                    id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The rows of ``docs``, with all their columns, without the lines that repeat.
+
+    Every row stays, if need be with an empty text; a null text stays null.
+    """
+    drops = repeated_lines(docs, min_chars, min_docs, batches, id_col, text_col)
+    at = docs.columns.index(text_col)
+
+    def rows(arrow_batches):
+        for whole in arrow_batches:
+            columns = [*whole.column(0).flatten(), whole.column(1)]
+            both = pa.RecordBatch.from_arrays(columns, [str(n) for n in range(len(columns))])
+            for batch in slices(both, at, 4 << 20):
+                *columns, drop = batch.columns
+                columns[at] = pa.array(
+                    ["\n".join(other_lines(t, d, min_chars)) if d else t
+                     for t, d in zip(columns[at].to_pylist(), drop.to_pylist())], pa.string())
+                yield columns
+
+    held = docs.select(F.col(id_col).alias("id"), F.struct("*").alias("row"))
+    return map_batches(held.join(drops, "id", "left").select("row", "drop"), docs.schema, rows)

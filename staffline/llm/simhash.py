@@ -96,11 +96,14 @@ def linked(prints: np.ndarray, left: np.ndarray, bits: int, max_bits: int) -> np
             found.append(at[linked(moved, room[at], bits - 1, max_bits)])
         return np.concatenate(found)
     variants, owners = [], []
-    for n in range(max_bits // 2 + 1):
-        at = np.flatnonzero(left == n)
-        masks, _ = flips(bits, n)
-        variants.append((prints[at, None] ^ masks).ravel())
-        owners.append(np.repeat(at, len(masks)))
+    # The fingerprint closest to a variant comes first and so is the one that others link to.
+    for rest in range(max_bits // 2, -1, -1):
+        for n in range(rest, max_bits // 2 + 1):
+            at = np.flatnonzero(left == n)
+            masks, used = flips(bits, n)
+            masks = masks[used == n - rest]
+            variants.append((prints[at, None] ^ masks).ravel())
+            owners.append(np.repeat(at, len(masks)))
     variants, owners = np.concatenate(variants), np.concatenate(owners)
     order = np.argsort(variants, kind="stable")
     variants, owners = variants[order], owners[order]

@@ -34,6 +34,16 @@ def test_exact_duplicates(spark):
     assert exact_dedup.exact_duplicates(table(spark, [])).count() == 0
 
 
+def test_exact_duplicates_with_repeated_ids(spark):
+    rows = [(1, "x y"), (2, "x  y"), (2, "x y"), (2, "z"), (3, "z"), (4, "z"), (4, "z"), (None, "z"),
+            (5, "w"), (5, "v")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = sorted((r.doc_id or 0, r.keep_id or 0, r.group_size, r.kept)
+                 for r in exact_dedup.exact_duplicates(docs).collect())
+    assert got == [(0, 0, 1, True), (1, 1, 3, True), (2, 1, 3, False), (2, 1, 3, False), (2, 2, 4, True),
+                   (3, 2, 4, False), (4, 2, 4, False), (4, 2, 4, False), (5, 5, 1, True), (5, 5, 1, True)]
+
+
 def test_fingerprints_combine_and_collisions_are_told_apart(spark):
     data = bytes(random.Random(2).randbytes(10_000))
     for cut in (0, 1, 4096, 9_999):
@@ -67,6 +77,17 @@ def test_lines_repeated_in_three_documents(spark):
     assert line_dedup.drop_repeated_lines(table(spark, [])).count() == 0
 
 
+def test_cleaned_documents_keep_rows_and_columns(spark):
+    line = "a line that three documents share"
+    rows = [(1, f"{line}\none", 10), (1, f"{line}\none", 10), (2, f"two\n{line}", 20), (3, line, 30),
+            (None, line, 40), (4, None, 50)]
+    docs = spark.createDataFrame(rows, "id long, text string, drop long")
+    got = line_dedup.clean_documents(docs, id_col="id")
+    assert got.schema == docs.schema
+    assert sorted(map(tuple, got.collect()), key=lambda r: r[2]) == [
+        (1, "one", 10), (1, "one", 10), (2, "two", 20), (3, line, 30), (None, line, 40), (4, None, 50)]
+
+
 def test_simhash_bits():
     text = "The cat  sat on\tThe mat " * 300
     words = text.lower().split()
@@ -76,6 +97,18 @@ def test_simhash_bits():
     assert simhash.fingerprint(" \n", 4) == 0
 
 
+def test_odd_distances_lose_no_link(spark):
+    rng = random.Random(8)
+    values = list({sum(1 << b for b in rng.sample(range(0, 64, 5), rng.randint(0, 6))) for _ in range(250)})
+    signed = [v - (1 << 64) if v >> 63 else v for v in values]
+    for most in (1, 3):
+        close = [(i, j) for i in range(len(values)) for j in range(i) if (values[i] ^ values[j]).bit_count() <= most]
+        prints = spark.createDataFrame([(v,) for v in signed], "print long")
+        number = {v: i for i, v in enumerate(signed)}
+        links = [(number[r.a], number[r.b]) for r in simhash.near_links(prints, len(values), most).collect()]
+        assert (simhash.roots(len(values), np.array(links)) == simhash.roots(len(values), np.array(close))).all()
+
+
 @pytest.mark.parametrize("at_once", [4_000_000, 3_000])
 def test_balls_meet_for_every_close_pair(monkeypatch, at_once):
     monkeypatch.setattr(simhash, "VARIANTS_AT_ONCE", at_once)

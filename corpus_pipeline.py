@@ -3,8 +3,8 @@
 ``run(spark, tables_dir)`` applies the stages of ``STAGES`` to the ``documents`` table. Every stage
 gets what the one before kept, written as Parquet in the shared folder, so a lost executor costs
 one stage at most. All stages but the last return the columns of ``documents``. Null and empty
-texts pass through unless a stage's rule catches them; rows that repeat an id stay or go together;
-an empty table gives an empty result.
+texts pass through unless a stage's rule catches them; equal rows stay or go together; an empty
+table gives an empty result.
 """
 
 from __future__ import annotations
@@ -34,7 +34,9 @@ def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFram
 def drop_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop lines that other documents hold too; every document stays, if need be without text."""
     clean = line_dedup.clean_documents(docs)
-    return clean.withColumn("n_chars", F.length("text").cast("bigint")) if "n_chars" in docs.columns else clean
+    if "n_chars" not in docs.columns:
+        return clean
+    return clean.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -99,16 +99,16 @@ def fit(learning: DataFrame, text_col: str = "text", lang_col: str = "lang", cen
 
     def measure(batches):
         for batch in batches:
-            yield [batch.column(0), [trigrams(t).astype(np.float16).tobytes()
+            yield [batch.column(0), [trigrams(t).astype(np.int32).tobytes()
                                      for t in batch.column(1).to_pylist()]]
 
     schema = StructType([StructField("lang", StringType()), StructField("counts", BinaryType())])
     by_language: dict[str, list] = {}
     for lang, counts in sorted(map_batches(sample, schema, measure).collect()):
-        by_language.setdefault(lang, []).append(np.frombuffer(counts, np.float16))
+        by_language.setdefault(lang, []).append(np.frombuffer(counts, np.int32))
     centres, floors, names = [np.zeros((0, DIMENSIONS), np.float32)], [np.zeros(0)], []
     for lang, counts in by_language.items():
-        centre, floor = cluster(vectors(np.stack(counts).astype(np.float32), idf), centroids)
+        centre, floor = cluster(vectors(np.stack(counts), idf), centroids)
         centres.append(centre)
         floors.append(floor)
         names += [lang] * len(centre)

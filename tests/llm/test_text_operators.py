@@ -79,6 +79,15 @@ def test_language_of_unseen_texts(spark, invented):
     assert got[90].nearest == got[91].nearest == "und" and got[90].score == 0
 
 
+def test_language_learned_with_one_letter_repeated(spark, invented):
+    rows = [(i, t, lang) for i, (t, lang) in enumerate(invented)] + [(90, "a" * 100_000, "aa")]
+    df = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = language.fit(df.filter("doc_id < 40 OR doc_id = 90"))
+    assert np.isfinite(model.centroids).all()
+    got = {r.doc_id: r.nearest for r in language.predict(df, model).collect()}
+    assert got == {i: lang for i, _, lang in rows}
+
+
 def test_quality_of_unseen_texts(spark, invented):
     rows = [(i, t if i % 3 else t.upper().replace(" ", "!! "), int(i % 3 > 0))
             for i, (t, _) in enumerate(invented)]

@@ -27,9 +27,12 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from staffline.llm.batches import map_batches, slices
 from staffline.llm.labelled_pages import labelled_pages
 
+# A self-closed svg is empty; other elements without page text are skipped up to their end tag.
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|title|textarea|noscript|template|iframe|svg|select)\b[^>]*>.*?(?:</\1\s*>|\Z)"
+    r"|<svg(?=[\s/>])(?>(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+>|[^>]*+>)(?<=/>)"
+    r"|<(script|style|title|textarea|noscript|template|iframe|svg|select)(?=[\s/>])[^>]*>"
+    r".*?(?:</\1(?=[\s/>])[^>]*>|\Z)"
     r"|<(/?)([a-z][^\s/>]*+)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+|[^>]*+)>"
     r"|<[!?][^>]*+>|<[/a-z!?][^>]*+\Z", re.DOTALL | re.IGNORECASE)
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)

@@ -131,6 +131,15 @@ def test_page_text(spark):
     assert got == {1: f"A title\n{clean}\n{clean}", 2: "", 3: ""}
 
 
+@pytest.mark.parametrize("tag", [
+    '<svg class="i"/>', "<svg/>", '<svg d="a>b" />', "<svg-icon name='x'></svg-icon>", "<select-box>",
+    "<template-part/>", '<svg d="/>"><p>drawn</p></svg>', "<script>var a = '<p>';</script type=x>",
+    "<SELECT><option>drawn</SELECT\n>"])
+def test_text_after_skipped_and_similar_elements(tag):
+    blocks = html_text.parse([f"<p>before</p>{tag}<p>after</p><p>end</p>"]).blocks
+    assert [text for _, _, text in blocks] == ["before", "after", "end"]
+
+
 def test_empty_tables(spark):
     docs, path = table(spark, []), tokenizer_file()
     assert bpe.decode(bpe.encode(docs, path), path).count() == 0

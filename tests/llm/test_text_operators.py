@@ -59,6 +59,25 @@ def test_licences_by_line_and_as_wrapped_text(spark):
     assert got == [(0, "MIT", 2, 2), (3, "MIT", 2, 3), (4, "CC-BY-NC-4.0", 1, 1)]
 
 
+MIT, GPL = "Released under the MIT License.", "This work is licensed under the GNU General Public License, version 3."
+
+
+@pytest.mark.parametrize("text, expected", [
+    (f"Copyright (c) 2020 Jane Doe. {MIT}", [("MIT", 1, 1, MIT)]),
+    (f"{'some words of prose ' * 50}{MIT} More é prose. {GPL} End", [("MIT", 1, 1, MIT), ("GPL-3.0", 1, 1, GPL)]),
+    (f"{GPL}\n{MIT}", [("GPL-3.0", 1, 1, GPL), ("MIT", 2, 2, MIT)]),
+    (f"{MIT}\n" * 3, [("MIT", n, n, MIT) for n in (1, 2, 3)]),
+    ("This work is licensed under the GNU\nGeneral Public License, version 3.\nThis work is licensed under the GNU\n"
+     "Affero General Public License, version 3.",
+     [("GPL-3.0", 1, 2, GPL.replace("GNU ", "GNU\n")),
+      ("AGPL-3.0", 3, 4, "This work is licensed under the GNU\nAffero General Public License, version 3.")]),
+    ("This project is licensed under the terms of the house rules that hang in the hall.", []),
+])
+def test_licences_anywhere_in_a_text(text, expected):
+    found = license_scan.Templates(license_scan.templates(), 0.8).scan(text)
+    assert [(name, first, last, passage) for name, _, first, last, passage in found] == expected
+
+
 @pytest.fixture(scope="module")
 def invented():
     rng = np.random.default_rng(3)

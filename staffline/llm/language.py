@@ -72,7 +72,10 @@ class LanguageModel:
 
 def fit(learning: DataFrame, text_col: str = "text", lang_col: str = "lang", centroids: int = 4,
         sample_per_language: int = 300) -> LanguageModel:
-    """Learn from all rows with a language; cluster about ``sample_per_language`` texts of each."""
+    """Learn from all rows with a language; cluster about ``sample_per_language`` texts of each.
+
+    Copies of a text count once among the texts to cluster.
+    """
     texts = learning.select(F.col(lang_col).alias("lang"),
                             F.coalesce(text_col, F.lit("")).alias("text")).filter("lang IS NOT NULL")
 
@@ -91,11 +94,11 @@ def fit(learning: DataFrame, text_col: str = "text", lang_col: str = "lang", cen
     idf = np.log((1 + n) / (1 + np.array([seen.get(i, 0) for i in range(DIMENSIONS)]))) + 0.1
     idf = idf.astype(np.float32)
 
-    sizes = {r[0]: r[1] for r in texts.groupBy("lang").count().collect()}
+    sizes = {r[0]: r[1] for r in texts.groupBy("lang").agg(F.approx_count_distinct("text")).collect()}
     shares = {lang: min(1.0, sample_per_language / size) for lang, size in sizes.items()}
     share = F.element_at(F.create_map(*[F.lit(x) for kv in shares.items() for x in kv]), F.col("lang")) \
         if shares else F.lit(0.0)
-    sample = texts.filter(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) < share * 1_000_003)
+    sample = texts.filter(F.xxhash64("text") / F.lit(2.0 ** 64) + 0.5 <= share).distinct()
 
     def measure(batches):
         for batch in batches:

@@ -107,6 +107,14 @@ def test_language_learned_with_one_letter_repeated(spark, invented):
     assert got == {i: lang for i, _, lang in rows}
 
 
+def test_language_sample_holds_copies_once(spark, invented, monkeypatch):
+    sizes, cluster = [], language.cluster
+    monkeypatch.setattr(language, "cluster", lambda rows, k: sizes.append(len(rows)) or cluster(rows, k))
+    rows = [(t, lang) for t, lang in invented] + [invented[0]] * 200
+    language.fit(spark.createDataFrame(rows, "text string, lang string"))
+    assert sizes == [30, 30]
+
+
 def test_quality_of_unseen_texts(spark, invented):
     rows = [(i, t if i % 3 else t.upper().replace(" ", "!! "), int(i % 3 > 0))
             for i, (t, _) in enumerate(invented)]

@@ -1,9 +1,12 @@
 """Find training passages that hold items of a test set.
 
 The test items form an inverted index with BM25 impacts, each divided by the score the item gives
-itself, so 1 means that every word of the item is there. Every passage of every document queries
-it by block-max WAND: items whose summed upper bounds stay below the threshold are skipped, all
-others are scored. A hit counts when both the item's question and its answer overlap the passage.
+itself, so 1 means that every word of the item is there. A first filter sums, for every passage of
+every document, all postings of its rarer words, plus the most that common words can add; passages
+in which no item can reach the threshold by this upper bound are left out, which loses no hit. The
+others query the index by block-max WAND: items whose summed upper bounds stay below the threshold
+are skipped, all others are scored. A hit counts when both the item's question and its answer
+overlap the passage.
 
 Null and empty texts hold nothing, and items without words match nothing. Repeated items are
 reported under each of their ids. Empty tables give an empty result.
@@ -22,6 +25,7 @@ from pyspark.sql.types import (ArrayType, DoubleType, LongType, StringType, Stru
                                StructType)
 
 from staffline.llm.batches import keyed_text, map_batches, slices
+from staffline.session import new_work_dir
 
 K1, B = 1.2, 0.75
 POSTINGS_IN_BLOCK = 64
@@ -184,7 +188,8 @@ def contaminated(docs: DataFrame, items: DataFrame, threshold: float = 0.6, over
     ``items`` has ``item_id``, ``question`` and ``answer``. Returns ``id_col``, ``item_id``,
     ``score`` (share of the item's own BM25 score), ``question_overlap`` (share of its five-word
     shingles), ``answer_overlap`` (share of its words) and ``first_word``, where the passage
-    begins. The index is searched in blocks of ``ITEMS_AT_ONCE`` items, so it fits any executor.
+    begins. The index is built and searched in blocks of ``ITEMS_AT_ONCE`` items, one after another,
+    so it fits the driver and any executor.
     """
     key = F.sha2(F.concat_ws("\n", F.coalesce(F.col("item_id").cast("string"), F.lit("")),
                              F.coalesce("question", F.lit("")), F.coalesce("answer", F.lit(""))), 256)
@@ -198,8 +203,10 @@ def contaminated(docs: DataFrame, items: DataFrame, threshold: float = 0.6, over
                          StructField("answer_overlap", DoubleType()),
                          StructField("first_word", LongType())])
     texts = keyed_text(docs, id_col, text_col)
-    parts = []
-    for block in range(blocks):
+    spark = docs.sparkSession
+    folder = new_work_dir(spark, "decontamination") if blocks > 1 else None
+
+    def search(block: int) -> DataFrame:
         own = F.pmod(F.xxhash64("item"), F.lit(blocks)) == block
         index = Index([tuple(r) for r in items.filter(own).select(
             "item_id", "item", "question", "answer").orderBy("item").collect()],
@@ -214,11 +221,16 @@ def contaminated(docs: DataFrame, items: DataFrame, threshold: float = 0.6, over
                            index.hits(batch.column(1).to_pylist(), threshold, overlap)]
                     yield [list(c) for c in zip(*out)] if out else [[]] * 6
 
-        parts.append(map_batches(texts, schema, rows))
-    result = parts[0]
-    for part in parts[1:]:
-        result = result.unionByName(part)
-    return result
+        found = map_batches(texts, schema, rows)
+        if folder:                           # written now, so that only one index is held at a time
+            found.write.parquet(f"{folder}/{block}")
+        return found
+
+    if not folder:
+        return search(0)
+    for block in range(blocks):
+        search(block)
+    return spark.read.schema(schema).parquet(*[f"{folder}/{block}" for block in range(blocks)])
 
 
 def questions_and_answers(items: DataFrame, answer_share: float = 0.25) -> DataFrame:

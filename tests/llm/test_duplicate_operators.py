@@ -1,6 +1,8 @@
 """Deduplication and decontamination against brute force, on small made-up rows."""
 
+import gc
 import random
+import weakref
 from collections import defaultdict
 
 import numpy as np
@@ -168,6 +170,26 @@ def test_contaminated_documents(spark):
     assert decontamination.contaminated(table(spark, texts), split.limit(0)).count() == 0
 
 
+def test_one_block_of_items_is_held_at_a_time(spark, monkeypatch):
+    rng = random.Random(8)
+    items = [prose(rng, 30) for _ in range(6)]
+    benchmark = spark.createDataFrame([*enumerate(items)], "item_id long, text string")
+    split = decontamination.questions_and_answers(benchmark)
+    alive, before, build = weakref.WeakSet(), [], decontamination.Index.__init__
+
+    def watched(self, *args):
+        gc.collect()
+        before.append(len(alive))
+        alive.add(self)
+        build(self, *args)
+
+    monkeypatch.setattr(decontamination.Index, "__init__", watched)
+    monkeypatch.setattr(decontamination, "ITEMS_AT_ONCE", 2)
+    found = decontamination.contaminated(table(spark, items), split)
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(i, i) for i in range(6)}
+    assert before == [0, 0, 0]
+
+
 def test_pipeline_on_odd_documents(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/sf0.001/documents.parquet").limit(0)
     for _, stage in corpus_pipeline.STAGES[:-1]:

@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staffline.llm import (bpe, chat, decontamination, exact_dedup, html_text, language,
-                           license_scan, line_dedup, quality, simhash)
+from staffline.llm import (bpe, chat, decontamination, exact_dedup, fill_in_middle, html_text,
+                           language, license_scan, line_dedup, quality, simhash, turn_repair)
 from staffline.llm.batches import read
 
 
@@ -59,6 +59,27 @@ def formatted_conversations(turns: DataFrame) -> DataFrame:
     return chat.read_back(chat.format_conversations(turns))
 
 
+def repaired_conversations(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Repair the turns of every conversation, and return what the edits come to.
+
+    ``conversations`` lists the ids to report; one without any turn is whole and empty.
+    """
+    found = turn_repair.summaries(turn_repair.repair(turns))
+    every = conversations.select(F.col("conv_id").alias("_id")).distinct()
+    unset = {"audit": F.lit(""), "repaired_sha256": F.sha2(F.lit("").cast("binary"), 256)}
+    return every.join(found, F.col("_id").eqNullSafe(F.col("conv_id")), "left").select(
+        F.col("_id").alias("conv_id"),
+        *[F.coalesce(c, unset.get(c, F.lit(0).cast("bigint"))).alias(c) for c in found.columns[1:]])
+
+
+def fill_in_middle_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rearrange every whole text to fill in its middle, put it back, and return digests of both."""
+    out = fill_in_middle.fill_in_middle(read(spark, tables_dir, "documents"))
+    return out.select("doc_id", "n", "form", "prefix_chars", "middle_chars",
+                      F.sha2(F.col("output").cast("binary"), 256).alias("output_sha256"),
+                      F.sha2(fill_in_middle.restored().cast("binary"), 256).alias("restored_sha256"))
+
+
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The most likely language of every document, learned from those not held out."""
     docs = read(spark, tables_dir, "documents")

@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staffline.llm import (bpe, chat, decontamination, exact_dedup, fill_in_middle, html_text,
-                           language, license_scan, line_dedup, quality, simhash, turn_repair)
+                           language, license_scan, line_dedup, quality, repeated_bytes, simhash,
+                           turn_repair)
 from staffline.llm.batches import read
 
 
@@ -43,6 +44,12 @@ def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> Da
                     F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256")))
 
 
+def documents_without_repeated_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Drop long byte strings that occurred before, and return a digest of what each text keeps."""
+    return (repeated_bytes.remove_repeats(read(spark, tables_dir, "documents"))
+            .select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")))
+
+
 def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every benchmark item that a document holds."""
     items = decontamination.questions_and_answers(read(spark, tables_dir, "benchmark"))

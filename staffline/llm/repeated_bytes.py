@@ -2,14 +2,15 @@
 
 Every string of ``min_bytes`` bytes is led by an anchor: the ``ANCHOR`` bytes in it with the smallest
 hash. Equal strings have equal anchors, so texts are cut into pieces, runs of places led by one
-anchor, and only pieces with the same anchor are compared. Copies of a piece are found by hash before
-anything moves; what is left of a group gets an enhanced suffix array. A stack scan over its common
-prefixes walks the tree of prefix intervals and reports every maximal repeat with all its places:
-those that cannot grow to the right, being an interval, nor to the left, as different bytes precede
-them. All places but the first are removed.
+anchor, and only pieces with the same anchor are compared. Copies of a piece are found by hash; the
+different pieces of an anchor get an enhanced suffix array. A stack scan over its common prefixes
+walks the tree of prefix intervals and reports every maximal repeat with all its places: those that
+cannot grow to the right, being an interval, nor to the left, as different bytes precede them. All
+places but the first are removed.
 
-Groups too large for one task are compared by hashes of all their strings instead. Strings count as
-equal if 128 bits of hashes are.
+Very common anchors, and those with more different pieces than one suffix array takes, are compared by
+hashes of all their strings instead, combined before they move. Strings count as equal if 128 bits of
+hashes are.
 
 Null text is empty. Texts below ``min_bytes`` keep all. Rows without an id keep all and take no
 part. Rows that repeat id and text are one document; other texts under one id are documents of
@@ -23,7 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (BinaryType, LongType, StructField, StructType)
 from xxhash import xxh3_64_intdigest, xxh3_128_digest, xxh32_intdigest
@@ -35,7 +36,7 @@ ANCHOR = 32
 RUN = 128                # most places in a piece
 BLOCK = 1 << 18          # bytes hashed at a time
 PLACE_BITS = 20
-GROUP = 4000             # most different pieces compared by one suffix array
+GROUP = 2000             # most different pieces compared by one suffix array
 START_BITS = 31          # a text is shorter than 2 GB
 ODD = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB, 0xD6E8FEB86659FD93,
                 0xC2B2AE3D27D4EB4F], np.uint64)
@@ -136,6 +137,17 @@ def pieces(held: DataFrame, min_bytes: int) -> DataFrame:
     return map_batches(held, schema, rows)
 
 
+def common_anchors(every: DataFrame) -> DataFrame:
+    """Anchors that lead about a thousandth of all pieces or more, a few thousand at most.
+
+    A sample of rows finds them. Which ones it names decides only how they are compared.
+    """
+    sample = every.sample(0.02, seed=1).select("anchor")
+    least = max(sample.count() / 1000, 20)
+    return F.broadcast(sample.groupBy("anchor").agg(F.count("*").alias("n")).filter(F.col("n") > least)
+                       .select("anchor"))
+
+
 def join_groups(rows: DataFrame, groups: DataFrame, keys: list[str], total: int) -> DataFrame:
     """Join rows with the one row of their group, which counts them in ``n``.
 
@@ -170,15 +182,12 @@ def maximal_repeats(common: list[int], before: list[int], least: int) -> Iterato
             open_ones.append([length, begin, byte])
 
 
-def compare(ids: list, at: list[int], places: list[int], data: list[bytes], min_bytes: int) -> tuple:
-    """Every place of every maximal repeat in these pieces.
-
-    Returns the piece and the offset of each sorted suffix, and the places as number of the suffix,
-    length of the repeat and whether it is the first one.
-    """
+def repeated_strings(places: list[int], data: list[bytes], min_bytes: int) -> tuple:
+    """Piece and offset of every sorted suffix of these pieces, and all maximal repeats among them as
+    length, begin and end; a repeat that lies within another's interval comes first."""
     joined = b"".join(data) + bytes(RUN + min_bytes)
-    sizes = np.array([len(d) for d in data])
-    ends, counts = np.cumsum(sizes), np.array(places)
+    sizes, counts = np.array([len(d) for d in data]), np.array(places)
+    ends = np.cumsum(sizes)
     piece = np.repeat(np.arange(len(data)), counts)
     offset = np.arange(len(piece)) - np.repeat(np.cumsum(counts) - counts, counts)
     start, end = (ends - sizes)[piece] + offset, ends[piece]
@@ -188,47 +197,55 @@ def compare(ids: list, at: list[int], places: list[int], data: list[bytes], min_
     text = np.frombuffer(joined, np.uint8)
     prefixes = np.lib.stride_tricks.sliding_window_view(text, RUN + min_bytes)
     common = np.zeros(len(order) - 1, np.int64)
-    for k in range(0, len(common), 20_000):
-        rows = prefixes[start[k:k + 20_001]]
+    for k in range(0, len(common), 10_000):
+        rows = prefixes[start[k:k + 10_001]]
         differ = rows[1:] != rows[:-1]
-        common[k:k + 20_000] = np.where(differ.any(1), differ.argmax(1), RUN + min_bytes)
+        common[k:k + 10_000] = np.where(differ.any(1), differ.argmax(1), RUN + min_bytes)
     common = np.minimum(common, np.minimum(size[1:], size[:-1]))
     before = np.where(offset > 0, text[start - 1].astype(np.int64), -1)
-    rank = {i: n for n, i in enumerate(sorted(set(ids)))}
-    where = list(zip([rank[ids[p]] for p in piece.tolist()], (np.array(at)[piece] + offset).tolist()))
-    found = []
-    for length, a, b in maximal_repeats(common.tolist(), before.tolist(), min_bytes):
-        first = min(where[a:b])
-        found += [(k, length, where[k] == first) for k in range(a, b)]
-    return piece, offset, found
+    return piece, offset, list(maximal_repeats(common.tolist(), before.tolist(), min_bytes))
+
+
+def later_strings(ids: list, at: list[int], places: list[int], data: list[bytes], min_bytes: int) -> list:
+    """``id``, ``at`` and ``length`` of all but the first place of every repeat in these pieces."""
+    piece, offset, found = repeated_strings(places, data, min_bytes)
+    number = {i: n for n, i in enumerate(sorted(set(ids)))}
+    doc, place_ = np.array([number[i] for i in ids])[piece], np.array(at)[piece] + offset
+    order = np.lexsort((place_, doc))
+    rank = np.empty(len(order), np.int64)
+    rank[order] = np.cumsum(np.r_[0, (np.diff(doc[order]) != 0) | (np.diff(place_[order]) != 0)])
+    length = np.zeros(len(order), np.int64)
+    for size, a, b in found:
+        own, ranks = length[a:b], rank[a:b]
+        own[(own == 0) & (ranks != ranks.min())] = size
+    # Within a piece, only strings that reach further than those before them add anything.
+    order = order[length[order] > 0]
+    reach = place_[order] + length[order]
+    same = np.r_[False, piece[order][1:] == piece[order][:-1]] if len(order) else np.zeros(0, bool)
+    order = order[~same | np.r_[True, reach[1:] > reach[:-1]][:len(order)]]
+    return [[ids[k] for k in piece[order].tolist()], place_[order].tolist(), length[order].tolist()]
 
 
 def repeats(parts: DataFrame, min_bytes: int) -> DataFrame:
-    """``id``, ``at``, ``length`` and ``first`` for every place of every maximal repeat.
+    """``id``, ``at`` and ``length`` of the strings in ``parts`` that occurred before.
 
     ``parts`` has the bytes of the different pieces of each anchor. A task takes whole anchors, a
     few thousand pieces at a time.
     """
 
-    def result(rows: list[tuple]) -> list:
-        ids, at, places, data = (list(c) for c in zip(*rows))
-        piece, offset, found = compare(ids, at, places, data, min_bytes)
-        return [[ids[piece[k]] for k, _, _ in found], [at[piece[k]] + int(offset[k]) for k, _, _ in found],
-                [n for _, n, _ in found], [int(first) for _, _, first in found]]
-
     def rows(batches):
         waiting, current = [], None
         for batch in batches:
             for anchor, *piece in zip(*(c.to_pylist() for c in batch.columns)):
                 if anchor != current and len(waiting) >= GROUP:
-                    yield result(waiting)
+                    yield later_strings(*map(list, zip(*waiting)), min_bytes)
                     waiting = []
                 current = anchor
                 waiting.append(piece)
         if waiting:
-            yield result(waiting)
+            yield later_strings(*map(list, zip(*waiting)), min_bytes)
 
-    schema = StructType(fields(parts.schema["id"].dataType, "at", "length", "first"))
+    schema = StructType(fields(parts.schema["id"].dataType, "at", "length"))
     ordered = parts.repartition("anchor").sortWithinPartitions("anchor")
     return map_batches(ordered.select("anchor", "id", "at", "places", "data"), schema, rows)
 
@@ -286,37 +303,35 @@ def later_places(held: DataFrame, min_bytes: int) -> DataFrame:
         df.write.parquet(f"{folder}/{name}")
         return spark.read.parquet(f"{folder}/{name}")
 
-    # A piece is of interest if others have its anchor, or if it may repeat itself.
-    size, repeated = [F.count("*").alias("n"), F.max("again").alias("again")], "n > 1 OR again > 0"
     every = kept("pieces", pieces(held, min_bytes))
-    found = every.groupBy("anchor").agg(*size).filter(repeated).drop("again")
-    same = kept("same", join_groups(every, found, ["anchor"], every.count()).drop("n"))
-    kinds = kept("kinds", same.groupBy("anchor", "print").agg(
-        F.min(F.struct("id", "at", "places")).alias("first"), *size))
-    copies = (join_groups(same, kinds.filter("n > 1").drop("again"), ["anchor", "print"], same.count())
-              .filter(F.struct("id", "at", "places") != F.col("first"))
-              .select("id", "at", (F.col("places") + min_bytes - 1).alias("length")))
-    unlike = kinds.groupBy("anchor").agg(*size).filter(repeated).drop("again")
-    wanted = join_groups(kinds.select("anchor", "first.*"), unlike, ["anchor"], kinds.count())
+    common = common_anchors(every)
+    by_anchor = Window.partitionBy("anchor")
+    copies = Window.partitionBy("anchor", "print").orderBy("id", "at")
+    sifted = (every.join(common, "anchor", "left_anti").withColumn("copy", F.dense_rank().over(copies))
+              .withColumn("n", F.sum(F.when(F.col("copy") == 1, 1)).over(by_anchor))
+              .withColumn("again", F.max("again").over(by_anchor))
+              .filter("copy > 1 OR n > 1 OR again > 0"))
+    sifted = kept("sifted", sifted.drop("print"))
+    wanted = (sifted.filter("copy = 1 AND (n > 1 OR again > 0)").select("anchor", "id", "at", "places", "n")
+              .unionByName(every.join(common, "anchor", "left_semi").select(
+                  "anchor", "id", "at", "places", F.lit(GROUP + 1).cast("bigint").alias("n"))))
     parts = kept("parts", with_bytes(held, wanted, min_bytes))
-    small = repeats(parts.filter(F.col("n") <= GROUP), min_bytes).filter("first = 0").drop("first")
-    large = repeats_by_hash(parts.filter(F.col("n") > GROUP), min_bytes, folder)
-    return copies.unionByName(small).unionByName(large)
+    later = sifted.filter("copy > 1").select("id", "at", (F.col("places") + min_bytes - 1).alias("length"))
+    return (later.unionByName(repeats(parts.filter(F.col("n") <= GROUP), min_bytes))
+            .unionByName(repeats_by_hash(parts.filter(F.col("n") > GROUP), min_bytes, folder)))
 
 
-def remaining(text: bytes, spans: list[dict]) -> tuple[bytes, int]:
+def remaining(text: bytes, at: np.ndarray, length: np.ndarray) -> tuple[bytes, int]:
     """The bytes outside all spans, and the number of gaps that they leave."""
-    above = place(text)
-    own = sorted((s["at"] - above, s["at"] - above + s["length"]) for s in spans
-                 if 0 <= s["at"] - above < 1 << START_BITS)
-    out, end, gaps = [], 0, 0
-    open_gap = False
-    for a, b in own:
-        if a > end or not open_gap:
-            out.append(text[end:a])
-            gaps, open_gap = gaps + 1, True
-        end = max(end, b)
-    return b"".join([*out, text[end:]]), gaps
+    start = at - place(text)
+    own = (start >= 0) & (start < 1 << START_BITS)
+    order = np.argsort(start[own])
+    start, reach = start[own][order], np.maximum.accumulate((start + length)[own][order])
+    if not len(start):
+        return text, 0
+    new = np.flatnonzero(np.r_[True, start[1:] > reach[:-1]])
+    begins, ends = start[new].tolist(), reach[np.r_[new[1:] - 1, len(reach) - 1]].tolist()
+    return b"".join(text[a:b] for a, b in zip([0, *ends], [*begins, len(text)])), len(new)
 
 
 def remove_repeats(docs: DataFrame, min_bytes: int = 100, id_col: str = "doc_id",
@@ -337,7 +352,12 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 100, id_col: str = "doc_id"
         for whole in batches:
             for batch in slices(whole, 1, 4 << 20):
                 data = batch.column(1).cast(pa.binary()).to_pylist()
-                left = [remaining(t, s) if s else (t, 0) for t, s in zip(data, batch.column(2).to_pylist())]
+                spans = batch.column(2)
+                at, length = (c.to_numpy() for c in spans.values.flatten())
+                ends = np.cumsum(np.nan_to_num(spans.value_lengths().to_numpy(zero_copy_only=False))
+                                 ).astype(int) + spans.offsets[0].as_py()
+                left = [remaining(t, at[a:b], length[a:b]) if b > a else (t, 0) for t, a, b in
+                        zip(data, [spans.offsets[0].as_py(), *ends.tolist()], ends.tolist())]
                 yield [batch.column(0), [len(t) for t in data], [len(t) - len(k) for t, (k, _) in zip(data, left)],
                        [n for _, n in left], [k for k, _ in left]]
 

@@ -79,14 +79,10 @@ def test_every_place_of_a_maximal_repeat_is_found():
     texts = [bytes(rng.choices(b"ab", k=300)) for _ in range(3)]
     texts = [texts[0], texts[1][:100] + texts[0][50:200] + texts[2][:60], texts[0][80:220], texts[1][:90]]
     data = [t[:repeated_bytes.RUN + least - 1] for t in texts]
-    piece, offset, found = repeated_bytes.compare(
-        list(range(4)), [0] * 4, [len(d) - least + 1 for d in data], data, least)
-    groups, got = {}, set()
-    for k, length, first in found:
-        string = data[piece[k]][offset[k]:offset[k] + length]
-        groups.setdefault(string, []).append((int(piece[k]), int(offset[k]), first))
-    for string, places in groups.items():
-        want = [(p, o) for p, d in enumerate(data) for o in range(len(d) - least + 1)
-                if d[o:o + len(string)] == string]
-        assert sorted(p[:2] for p in places) == want
-        assert [p[:2] for p in places if p[2]] == [min(want)]
+    piece, offset, found = repeated_bytes.repeated_strings([len(d) - least + 1 for d in data], data, least)
+    assert found
+    for length, begin, end in found:
+        places = sorted(zip(piece[begin:end].tolist(), offset[begin:end].tolist()))
+        string = data[places[0][0]][places[0][1]:][:length]
+        assert places == [(p, o) for p, d in enumerate(data) for o in range(len(d) - least + 1)
+                          if d[o:o + length] == string]

@@ -12,7 +12,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staffline.operators import dedup, landing, merge, ordering, quality, reports
+from staffline.operators import (dedup, history, landing, merge, ordering, quality, reports,
+                                 sketches)
 from staffline.plans import ingestion, upload
 from staffline.schemas import EMPLOYEE_COLUMNS, HIRED_EMPLOYEES, MAX_UPLOAD_ROWS
 from staffline.session import new_work_dir
@@ -98,6 +99,23 @@ def approx_distinct_hires_by_department(spark: SparkSession, tables_dir: str) ->
     return quality.approx_distinct_employees(read_table(spark, tables_dir, "hired_employees"))
 
 
+def approx_distinct_hires_rolling_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store one sketch per department and quarter, and read the report from those alone."""
+    stored = new_work_dir(spark, "employee-sketches")
+    sketches.quarterly_employees(read_table(spark, tables_dir, "hired_employees")).write.parquet(stored)
+    return sketches.rolling_employees(spark.read.parquet(stored))
+
+
+def employee_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.employee_versions(read_table(spark, tables_dir, "landed_rows")).select(
+        *EMPLOYEE_COLUMNS, "valid_from", "valid_to")
+
+
+def headcount_as_known(spark: SparkSession, tables_dir: str) -> DataFrame:
+    landed, deps = read_tables(spark, tables_dir, "landed_rows", "departments")
+    return history.headcount_as_known(history.employee_versions(landed), deps)
+
+
 def employees_by_id(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ordering.sort_with_rank(read_table(spark, tables_dir, "hired_employees"), "id")
 
@@ -125,7 +143,15 @@ def files_with_blocked_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 # -- landed rows ------------------------------------------------------------------------------
 
 def landed_file_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return landing.file_totals(read_table(spark, tables_dir, "landed_rows"))
+    """Count the rows of every landed file and upsert the counts into the stored totals ledger."""
+    progress, landed = read_tables(spark, tables_dir, "file_progress", "landed_rows")
+    store = StateStore(spark, new_work_dir(spark, "file-totals"),
+                       base={"file_totals": progress.select("file_name", "total_records")})
+    tx = store.begin("totals")
+    counted = tx.write("landed_counts", landing.file_totals(landed))
+    tx.write("file_totals", ingestion.upsert_totals(store.read("file_totals"), counted))
+    tx.commit()
+    return counted
 
 
 def landed_time_skew_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -198,6 +224,10 @@ def next_ingest_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingestion.next_batch(pending_landed_rows(spark, tables_dir), 1000, TICK_TIME)
 
 
+def forecast_file_loading(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ingestion.forecast(pending_landed_rows(spark, tables_dir), 1000, TICK_TIME)
+
+
 def dedup_staging_by_id(spark: SparkSession, tables_dir: str) -> DataFrame:
     staged = read_table(spark, tables_dir, "staged_rows")
     return dedup.keep_first(staged.where(F.col("id").isNotNull()), ["id"], ingestion.STAGED_ORDER)
@@ -356,6 +386,10 @@ def route_upload_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return upload.route(read_table(spark, tables_dir, "upload_lines"))
 
 
+def explain_failed_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return upload.explain_failures(read_table(spark, tables_dir, "upload_lines"))
+
+
 def quarantine_malformed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Set aside malformed upload lines; they are written to their own table."""
     quarantined = upload.quarantine(read_table(spark, tables_dir, "upload_lines"))

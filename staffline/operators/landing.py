@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staffline.functions.parsing import normalize_nulls, parse_hire_time, parse_id
@@ -121,15 +121,45 @@ def quality_by_file(landed: DataFrame) -> DataFrame:
     )
 
 
+def landing_date(file_name: str) -> Column:
+    """The landing date of a file, which is the name of the folder that holds it, or NULL."""
+    folder = F.try_element_at(F.split(file_name, "/"), F.lit(-2))
+    return F.when(folder.rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), parse_hire_time(folder)).cast("date")
+
+
+# Which landed copy of an id is its record: the one in the latest file (file names start with their
+# landing date), then the greatest remaining text.
+COPY_ORDER = ["file_name", "name", "datetime", "department_id", "job_id"]
+
+
+def latest_copies(landed: DataFrame, *keys: str) -> DataFrame:
+    """The latest cleanly typed landed copy of each id, or of each id and ``keys``.
+
+    Copies with a field that fails typing are left out. Copies are combined before they are shuffled.
+    """
+    typed = landed.select(
+        *keys, parse_id("id").alias("id"), parse_hire_time("datetime").alias("_time"),
+        parse_id("department_id").alias("_dep"), parse_id("job_id").alias("_job"),
+        *[F.col(c).alias(f"_t_{c}") for c in COPY_ORDER])
+    clean = typed.where(
+        F.col("id").isNotNull()
+        & (F.col("_t_datetime").isNull() | F.col("_time").isNotNull())
+        & (F.col("_t_department_id").isNull() | F.col("_dep").isNotNull())
+        & (F.col("_t_job_id").isNull() | F.col("_job").isNotNull()))
+    latest = clean.groupBy(*keys, "id").agg(F.max(F.struct(
+        *[F.col(f"_t_{c}") for c in COPY_ORDER], "_time", "_dep", "_job")).alias("_w"))
+    return latest.select(
+        *keys, "id", F.col("_w._t_name").alias("name"), F.col("_w._time").alias("datetime"),
+        F.col("_w._dep").alias("department_id"), F.col("_w._job").alias("job_id"))
+
+
 def time_skew_by_file(landed: DataFrame) -> DataFrame:
     """Per landed file, how many days its hire times reach back from the landing date.
 
     The landing date is the name of the folder that holds the file. ``p95_days_back`` is the
     smallest distance that 95% of the readable hire times do not exceed.
     """
-    folder = F.try_element_at(F.split("file_name", "/"), F.lit(-2))
-    date = F.when(folder.rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), parse_hire_time(folder)).cast("date")
-    days = landed.select("file_name", date.alias("landing_date"),
+    days = landed.select("file_name", landing_date("file_name").alias("landing_date"),
                          parse_hire_time("datetime").cast("date").alias("_hired")).withColumn(
         "_days", F.datediff("landing_date", "_hired"))
     return days.groupBy("file_name", "landing_date").agg(

@@ -1,33 +1,62 @@
-"""Global ordering and ranking without a single-partition window."""
+"""Global ordering and ranking without a window over all rows."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from staffline.session import new_work_dir
+
+# Up to here Spark's own top-k is best: every task keeps its best rows, one task merges them.
+TOP_K_ROWS = 10_000
+
 
-def dense_rank_keys(keys: DataFrame, key: str, rank: str = "rank",
-                    partitions: int | None = None) -> DataFrame:
-    """Rank distinct non-NULL ``key`` values from 1 in ascending order.
+def with_position(df: DataFrame, order: Sequence[str], name: str = "position") -> DataFrame:
+    """Every row with its place in the ascending order of the columns ``order``, from 1.
 
-    The keys are cut into ranges at fixed bounds; each range ranks its own keys and adds the
-    number of keys in all lower ranges (a table with one row per range). A key's range follows
-    from its value alone, and no step puts all keys into one task.
+    NULLs come last; any sortable type will do. The rows are cut into ranges, sorted there and
+    written once, each with its number within its range. The number of rows in all lower ranges, a
+    table with one row per range, makes it a global position.
     """
-    distinct = keys.select(key).where(F.col(key).isNotNull()).distinct()
-    n = partitions or int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    bounds = sorted(set(distinct.approxQuantile(key, [k / n for k in range(1, n)], 0.01)))
-    part = sum((F.when(F.col(key) >= b, 1).otherwise(0) for b in bounds), F.lit(0))
-    ranged = distinct.withColumn("_part", part)
-    local = ranged.withColumn(
-        "_local", F.row_number().over(Window.partitionBy("_part").orderBy(key))
-    )
-    sizes = local.groupBy("_part").agg(F.count("*").alias("_n"))
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    return local.join(F.broadcast(offsets), "_part").select(
-        key, (F.col("_offset") + F.col("_local")).cast("bigint").alias(rank)
-    )
+    spark = df.sparkSession
+    folder = new_work_dir(spark, "ordered")
+    keys = [F.asc_nulls_last(c) for c in order]
+    # The id of a sorted row holds its range in the upper bits and its number there in the lower 33.
+    (df.repartitionByRange(*keys).sortWithinPartitions(*keys)
+     .withColumn("_row", F.monotonically_increasing_id()).write.parquet(folder))
+    rows = spark.read.parquet(folder).withColumn("_range", F.shiftright("_row", 33))
+    ranges = rows.groupBy("_range").agg(F.count("*").alias("_n"))
+    lower = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = ranges.select("_range", F.coalesce(F.sum("_n").over(lower), F.lit(0)).alias("_offset"))
+    within = F.col("_row") - F.shiftleft("_range", 33)
+    return rows.join(F.broadcast(offsets), "_range").select(
+        *df.columns, (F.col("_offset") + within + 1).cast("bigint").alias(name))
+
+
+def lowest(df: DataFrame, order: Sequence[str], n: int) -> DataFrame:
+    """The first ``n`` rows in the ascending order of the columns ``order``, NULLs last.
+
+    ``order`` starts with a number. Many rows are not brought into one task: a quantile of that
+    number, taken a little too high, leaves few more rows than needed, and those are numbered.
+    """
+    if n <= TOP_K_ROWS:
+        return df.orderBy(*[F.asc_nulls_last(c) for c in order]).limit(n)
+    total, error = df.count(), 0.005
+    if n >= total:
+        return df
+    cut = df.approxQuantile(order[0], [min(1.0, n / total + 2 * error)], error)
+    near = df.where(F.col(order[0]) <= cut[0]) if cut else df
+    # Quantiles leave NULLs out, so they may be too low where many rows have none.
+    if cut and near.count() < n:
+        near = df
+    return with_position(near, order, "_position").where(F.col("_position") <= n).drop("_position")
+
+
+def dense_rank_keys(keys: DataFrame, key: str, rank: str = "rank") -> DataFrame:
+    """Rank distinct non-NULL ``key`` values from 1 in ascending order."""
+    return with_position(keys.select(key).where(F.col(key).isNotNull()).distinct(), [key], rank)
 
 
 def sort_with_rank(df: DataFrame, key: str, rank: str = "rank") -> DataFrame:

@@ -3,38 +3,75 @@
 A bulk load appends every row of the files as typed by the schema; it neither deduplicates
 nor checks keys (the audits in ``staffline.operators.quality`` report those). Loading the
 same file twice appends its rows twice; use incremental ingestion for repeat-safe loads.
+
+A record is malformed if its number of fields is not that of the table, or if one of its numbers cannot
+be read. One malformed record fails the load, which then changes nothing, unless such records are to
+be set aside.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staffline.functions.parsing import parse_hire_time, parse_id
-from staffline.schemas import EMPLOYEE_COLUMNS, SPECS_BY_TABLE
-from staffline.sources.files import read_csv_table, read_landing
+from staffline.functions.parsing import csv_fields, parse_hire_time, parse_id
+from staffline.schemas import EMPLOYEE_COLUMNS, SPECS_BY_TABLE, TableSpec
+from staffline.sources.files import read_landing
+from staffline.sources.records import read_records
 from staffline.sources.store import Transaction
 
 
-def read_typed_csv(spark: SparkSession, path: str, table: str, quoted: bool = True) -> DataFrame:
-    """Read headerless CSV for ``table`` and type its fields; empty fields become NULL."""
-    spec = SPECS_BY_TABLE[table]
-    raw = read_csv_table(spark, path, spec.columns, quoted=quoted)
-    cols = []
-    for name, field in zip(spec.columns, spec.schema.fields):
-        value = F.when(F.col(name) != "", F.col(name))
-        if name in spec.id_columns:
+def typed_fields(fields: Column, spec: TableSpec) -> list[Column]:
+    """The columns of a table from the text fields of a record."""
+    columns = []
+    for i, field in enumerate(spec.schema.fields):
+        value = F.get(fields, F.lit(i))
+        if field.name in spec.id_columns:
             value = parse_id(value)
-        elif name in spec.time_columns:
+        elif field.name in spec.time_columns:
             value = parse_hire_time(value)
-        cols.append(value.cast(field.dataType).alias(name))
-    return raw.select(*cols)
+        columns.append(value.cast(field.dataType).alias(field.name))
+    return columns
+
+
+def fault_of(fields: Column, spec: TableSpec) -> Column:
+    """What is wrong with a record, or NULL: ``field_count`` or ``bad_number``."""
+    numbers = [F.get(fields, F.lit(spec.columns.index(c))) for c in spec.id_columns]
+    unreadable = F.lit(False)
+    for number in numbers:
+        unreadable = unreadable | (number.isNotNull() & parse_id(number).isNull())
+    return (F.when(F.size(fields) != spec.field_count, F.lit("field_count"))
+            .when(unreadable, F.lit("bad_number")))
+
+
+def read_typed_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """The records of a headerless CSV file (or folder) for ``table``, typed; empty fields are NULL.
+
+    The query fails at a malformed record.
+    """
+    spec = SPECS_BY_TABLE[table]
+    records = read_records(spark, path).select("file_name", "line_no", csv_fields("line").alias("fields"))
+    where = F.format_string(f"%s, line %d: malformed record for {table} (%s)", F.col("file_name"),
+                            F.col("line_no"), fault_of(F.col("fields"), spec))
+    checked = F.when(fault_of(F.col("fields"), spec).isNull(), F.col("fields")).otherwise(
+        F.raise_error(where))
+    return records.select(checked.alias("fields")).select(*typed_fields(F.col("fields"), spec))
 
 
 def bulk_load(spark: SparkSession, path: str, table: str, tx: Transaction,
-              quoted: bool = True) -> DataFrame:
-    """Append the rows of the CSV file (or folder) at ``path`` to ``table``; return them."""
-    return tx.write(table, read_typed_csv(spark, path, table, quoted=quoted))
+              set_aside: bool = False) -> DataFrame:
+    """Append the records of the CSV file (or folder) at ``path`` to ``table``; return them.
+
+    A malformed record fails the load before anything is committed. With ``set_aside`` such records go
+    to ``rejected_records`` as text, and the others are loaded.
+    """
+    if not set_aside:
+        return tx.write(table, read_typed_csv(spark, path, table))
+    spec = SPECS_BY_TABLE[table]
+    parsed = read_records(spark, path).withColumn("fields", csv_fields("line"))
+    parsed = tx.pin("bulk_records", parsed.withColumn("reason", fault_of(F.col("fields"), spec)))
+    tx.write("rejected_records", parsed.where(F.col("reason").isNotNull()))
+    return tx.write(table, parsed.where(F.col("reason").isNull()).select(*typed_fields(F.col("fields"), spec)))
 
 
 def load_landing_folder(spark: SparkSession, root: str, tx: Transaction) -> DataFrame:

@@ -27,8 +27,9 @@ from pyspark.sql import functions as F
 
 from staffline.functions.parsing import parse_hire_time, parse_id
 from staffline.operators.dedup import keep_first
-from staffline.operators.landing import file_totals
+from staffline.operators.landing import file_totals, latest_copies
 from staffline.operators.merge import anti_join_keys, upsert
+from staffline.operators.ordering import lowest, with_position
 from staffline.schemas import DEFAULT_BATCH_SIZE, EMPLOYEE_COLUMNS, LANDED_FIELDS
 from staffline.sources.store import StateStore, Transaction, tick_literal
 
@@ -73,12 +74,9 @@ def next_batch(pending: DataFrame, batch_size: int | None, tick_time: dt.datetim
     """The pending rows with the lowest ids (``batch_size`` of them, or all), typed.
 
     Ties are broken on the file name and the other fields as text, ascending, NULLs last.
-    With a cap Spark plans a top-k (each partition keeps its best ``batch_size`` rows); without
-    one no sort is needed.
+    Only a small cap brings its rows into one task; without a cap no sort is needed.
     """
-    rows = pending
-    if batch_size is not None:
-        rows = pending.orderBy(*[F.asc_nulls_last(c) for c in BATCH_ORDER]).limit(batch_size)
+    rows = pending if batch_size is None else lowest(pending, BATCH_ORDER, batch_size)
     return rows.select(
         "id", "name", parse_hire_time("datetime").alias("datetime"),
         parse_id("department_id").alias("department_id"), parse_id("job_id").alias("job_id"),
@@ -86,6 +84,21 @@ def next_batch(pending: DataFrame, batch_size: int | None, tick_time: dt.datetim
     )
 
 
+def forecast(pending: DataFrame, batch_size: int, start: dt.datetime,
+             step: dt.timedelta = dt.timedelta(minutes=2)) -> DataFrame:
+    """When the pending rows of each file will be staged, by ticks of ``batch_size`` from ``start`` on.
+
+    Rows are taken in batch order; rows that land or turn out to be known later are not foreseen.
+    """
+    placed = with_position(pending.select(*BATCH_ORDER), BATCH_ORDER)
+    batch = F.ceil(F.col("position") / batch_size).cast("bigint")
+    per_file = placed.groupBy("file_name").agg(
+        F.count("*").alias("pending_rows"), F.min(batch).alias("first_batch"),
+        F.max(batch).alias("last_batch"))
+    wait = F.make_dt_interval(secs=(F.col("last_batch") - 1) * int(step.total_seconds()))
+    return per_file.withColumn("done_at", tick_literal(start) + wait)
+
+
 def staged_counts(staged: DataFrame) -> DataFrame:
     """Staged rows per file, NULL ids and repeats included."""
     return staged.groupBy("file_name").agg(F.count("*").alias("records_processed"))
@@ -308,38 +321,14 @@ class Ingestion:
         self.store.reset(INGESTION_TABLES)
 
 
-# Which landed copy of a known id is the correction to apply: the latest landing folder
-# (file names start with their landing date), then the greatest remaining text.
-CORRECTION_ORDER = ["file_name", "name", "datetime", "department_id", "job_id"]
-
-
 def landed_corrections(landed: DataFrame, target: DataFrame) -> DataFrame:
     """The latest cleanly typed landed copy of each id that the target already holds.
 
     Incremental loads ignore such rows (first load wins); this applies them explicitly.
-    Copies with any field that fails typing are not corrections and are left out.
     """
-    typed = landed.select(
-        parse_id("id").alias("id"), "name",
-        parse_hire_time("datetime").alias("_time"),
-        parse_id("department_id").alias("_dep"), parse_id("job_id").alias("_job"),
-        *[F.col(c).alias(f"_t_{c}") for c in CORRECTION_ORDER],
-    )
-    clean = typed.where(
-        F.col("id").isNotNull()
-        & (F.col("_t_datetime").isNull() | F.col("_time").isNotNull())
-        & (F.col("_t_department_id").isNull() | F.col("_dep").isNotNull())
-        & (F.col("_t_job_id").isNull() | F.col("_job").isNotNull())
-    )
     known = target.select(F.col("id").alias("_known")).where(F.col("_known").isNotNull()).distinct()
-    candidates = clean.join(known, F.col("id") == F.col("_known"), "left_semi")
-    latest = candidates.groupBy("id").agg(F.max(F.struct(
-        *[F.col(f"_t_{c}") for c in CORRECTION_ORDER], "name", "_time", "_dep", "_job"
-    )).alias("_w"))
-    return latest.select(
-        "id", F.col("_w.name").alias("name"), F.col("_w._time").alias("datetime"),
-        F.col("_w._dep").alias("department_id"), F.col("_w._job").alias("job_id"),
-    )
+    latest = latest_copies(landed)
+    return latest.join(known, F.col("id") == F.col("_known"), "left_semi")
 
 
 def apply_corrections(target: DataFrame, landed: DataFrame) -> DataFrame:

@@ -108,7 +108,10 @@ UPLOAD_OUTCOMES = _struct(
 )
 # Staged rows per file (NULL ids and repeats included), advanced by each tick's batch.
 STAGED_COUNTS = _struct(("file_name", _S), ("records_processed", _L))
+# Records set aside by a bulk load, as text, with what is wrong with them.
+REJECTED_RECORDS = _struct(("file_name", _S), ("line_no", _L), ("line", _S), ("reason", _S))
 TABLE_SCHEMAS.update({
+    "rejected_records": REJECTED_RECORDS,
     "staged_counts": STAGED_COUNTS,
     "landed_counts": FILE_TOTALS,
     "loaded_rows": LOADED_ROWS,

@@ -2,15 +2,15 @@
 
 from staffline.sources.files import (
     list_files,
-    read_csv_table,
     read_landing,
     read_lines,
     relative_to,
 )
+from staffline.sources.records import read_records
 from staffline.sources.store import StateStore
 from staffline.sources.tables import read_table, read_tables
 
 __all__ = [
-    "StateStore", "list_files", "read_csv_table", "read_landing", "read_lines",
-    "read_table", "read_tables", "relative_to",
+    "StateStore", "list_files", "read_landing", "read_lines", "read_records", "read_table",
+    "read_tables", "relative_to",
 ]

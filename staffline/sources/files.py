@@ -65,27 +65,6 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def read_csv_table(spark: SparkSession, path: str, columns: list[str], quoted: bool = True,
-                   recursive: bool = False, stream: bool = False) -> DataFrame:
-    """Read headerless CSV into text columns named by position, plus ``_file_path``.
-
-    ``quoted`` enables fields optionally enclosed in double quotes, with doubled quotes
-    inside; otherwise quotes are ordinary characters. Missing trailing fields are NULL and
-    empty fields are NULL.
-    """
-    schema = T.StructType([T.StructField(c, T.StringType(), True) for c in columns])
-    reader = spark.readStream if stream else spark.read
-    reader = reader.schema(schema).option("header", "false").option("mode", "PERMISSIVE")
-    if quoted:
-        reader = reader.option("quote", '"').option("escape", '"')
-    else:
-        reader = reader.option("quote", "\u0000")
-    if recursive:
-        reader = reader.option("recursiveFileLookup", "true")
-    df = reader.csv(path)
-    return df.select(*columns, F.col("_metadata.file_path").alias("_file_path"))
-
-
 def read_landing(spark: SparkSession, root: str, stream: bool = False,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """The landing folder as the stage presents it: ``landed_rows`` columns, all text.
@@ -104,6 +83,19 @@ def read_landing(spark: SparkSession, root: str, stream: bool = False,
     )
 
 
+def scan_lines(spark: SparkSession, path: str, stream: bool = False,
+               separator: str | None = None) -> DataFrame:
+    """Text lines of a file, or of every file under a folder, as scanned: ``file_name``, the start of
+    their file split as ``_block``, and ``line``."""
+    reader = spark.readStream if stream else spark.read
+    if separator:
+        reader = reader.option("lineSep", separator)
+    name = F.coalesce(relative_to(F.col("_metadata.file_path"), path), F.col("_metadata.file_name"))
+    return reader.option("recursiveFileLookup", "true").format("text").load(path).select(
+        name.alias("file_name"), F.col("_metadata.file_block_start").alias("_block"),
+        F.col("value").alias("line"))
+
+
 def read_lines(spark: SparkSession, root: str, stream: bool = False,
                numbered: bool = True) -> DataFrame:
     """Text lines of every file under ``root``: ``file_name``, ``line_no`` (from 1), ``line``.
@@ -115,13 +107,7 @@ def read_lines(spark: SparkSession, root: str, stream: bool = False,
     With ``numbered=False`` the lines come without ``line_no`` (no numbering work is done).
     A stream returns ``file_name, _block, line``; ``number_lines`` numbers a micro-batch.
     """
-    reader = spark.readStream if stream else spark.read
-    raw = reader.option("recursiveFileLookup", "true").format("text").load(root)
-    raw = raw.select(
-        relative_to(F.col("_metadata.file_path"), root).alias("file_name"),
-        F.col("_metadata.file_block_start").alias("_block"),
-        F.col("value").alias("line"),
-    )
+    raw = scan_lines(spark, root, stream)
     if stream:
         return raw
     if not numbered:

@@ -8,6 +8,7 @@ fresh folder inside ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -390,6 +391,22 @@ def explain_failed_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
     return upload.explain_failures(read_table(spark, tables_dir, "upload_lines"))
 
 
+def simultaneous_uploads(spark: SparkSession, tables_dir: str, writers: int = 4) -> DataFrame:
+    """Several writers upload their share of the files at the same time; returns the fact table."""
+    lines, fact = read_tables(spark, tables_dir, "upload_lines", "hired_employees")
+    root = new_work_dir(spark, "simultaneous")
+    ranks = ordering.dense_rank_keys(lines, "file_name", "_rank")
+
+    def write(writer: int) -> None:
+        own = ranks.where(F.col("_rank") % writers == writer).select("file_name")
+        upload.upload_each(lines.join(own, "file_name", "left_semi"),
+                           StateStore(spark, root).begin("upload"))
+
+    with ThreadPoolExecutor(writers) as pool:
+        list(pool.map(write, range(writers)))
+    return StateStore(spark, root, base={"hired_employees": fact}).read("hired_employees")
+
+
 def quarantine_malformed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Set aside malformed upload lines; they are written to their own table."""
     quarantined = upload.quarantine(read_table(spark, tables_dir, "upload_lines"))

@@ -3,8 +3,8 @@
 Plain Parquet has no transactions, yet an ingestion tick writes five tables and must be safe
 to retry after a failure at any point. The store gives each tick a number and each attempt a
 fresh run id. Every table write of the attempt goes to its own new folder
-``<root>/<table>/tick=<n>/run=<run>``, and a one-row commit record under ``<root>/commit_log``
-is written last. Readers only see folders of committed attempts, so a failed attempt's
+``<root>/<table>/run=<run>``, and a commit record, one file per tick under ``<root>/commit_log``, is
+created last. Readers only see folders of committed attempts, so a failed attempt's
 files are never read and the retry simply writes again. Nothing is overwritten or deleted.
 
 Tables are of two kinds:
@@ -18,17 +18,20 @@ A commit may also empty tables by name: their base and all earlier writes stop c
 the schemas and all other tables stay. What the same commit writes to such a table is its new
 content, so a table can be replaced in one step.
 
-Two writers may begin at the same tick. The first to commit wins; the other gets a
-``CommitConflict`` and can run again on the new state.
+Two writers may begin at the same tick. A record is created whole and only if its tick has none, so
+the first to commit wins for good; the other gets a ``CommitConflict`` and can run again on the new
+state. A commit that only appends does not depend on the state and takes the next free tick instead.
 
-The commit log holds one small row per commit and is the only thing read on the driver.
+The commit log holds one small file per commit and is the only thing read on the driver. A store
+reads it once; after that it only looks for the next ticks.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import json
 import uuid
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -36,6 +39,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from staffline.schemas import TABLE_SCHEMAS
+from staffline.sources.exclusive import create_once, read_text
 
 COMMIT_SCHEMA = T.StructType([
     T.StructField("tick", T.LongType(), False),
@@ -57,16 +61,14 @@ class CommitConflict(Exception):
 
 
 class Commit:
-    def __init__(self, row):
-        self.tick = row["tick"]
-        self.run = row["run"]
-        self.kind = row["kind"]
-        self.tick_time = row["tick_time"]
-        self.stream = row["stream"]
-        self.epoch = row["epoch"]
-        self.cleared = list(row["cleared"] or [])
-        self.tables = list(row["tables"] or [])
-        self.stats = dict(row["stats"] or {})
+    """A record of the log; ``tables`` maps each table written to its folder under the root."""
+
+    def __init__(self, record: dict):
+        self.tick, self.run, self.kind = record["tick"], record["run"], record["kind"]
+        time = record["tick_time"]
+        self.tick_time = None if time is None else dt.datetime.fromisoformat(time)
+        self.stream, self.epoch = record["stream"], record["epoch"]
+        self.cleared, self.tables, self.stats = record["cleared"], record["tables"], record["stats"]
 
 
 class StateStore:
@@ -84,25 +86,26 @@ class StateStore:
         self._log: list[Commit] | None = None
 
     # -- commit log --------------------------------------------------------------------
+    def _record_path(self, tick: int) -> str:
+        return f"{self.root}/commit_log/{tick:012d}.json"
+
     def log(self, refresh: bool = False) -> list[Commit]:
-        if self._log is None or refresh:
+        if self._log is None:
             try:
-                rows = (self.spark.read.schema(COMMIT_SCHEMA)
-                        .option("recursiveFileLookup", "true")
-                        .parquet(f"{self.root}/commit_log").collect())
+                texts = (self.spark.read.option("wholetext", "true").text(f"{self.root}/commit_log")
+                         .collect())
             except AnalysisException as error:
                 if error.getCondition() != "PATH_NOT_FOUND":
                     raise
-                rows = []            # nothing has been committed yet
-            first: dict[int, Commit] = {}
-            for c in sorted((Commit(r) for r in rows), key=lambda c: (c.tick, c.run)):
-                first.setdefault(c.tick, c)
-            self._log = [first[t] for t in sorted(first)]
+                texts = []            # nothing has been committed yet
+            self._log = sorted((Commit(json.loads(t[0])) for t in texts), key=lambda c: c.tick)
+        elif refresh:
+            while text := read_text(self.spark, self._record_path(self.last_tick() + 1)):
+                self._log.append(Commit(json.loads(text)))
         return self._log
 
     def last_tick(self) -> int:
-        log = self.log()
-        return log[-1].tick if log else 0
+        return self._log[-1].tick if self._log else 0
 
     def live_commits(self, table: str) -> tuple[list[Commit], bool]:
         """Commits since ``table`` was last emptied, and whether its base still counts."""
@@ -120,13 +123,13 @@ class StateStore:
     def commits(self) -> DataFrame:
         """The commit log as a DataFrame (one row per committed tick)."""
         log = self.log()
-        rows = [(c.tick, c.run, c.kind, c.tick_time, c.stream, c.epoch, c.cleared, c.tables,
-                 c.stats) for c in log]
+        rows = [(c.tick, c.run, c.kind, c.tick_time, c.stream, c.epoch, c.cleared,
+                 sorted(c.tables), c.stats) for c in log]
         return self.spark.createDataFrame(rows, COMMIT_SCHEMA)
 
     # -- reading -----------------------------------------------------------------------
-    def _path(self, table: str, tick: int, run: str) -> str:
-        return f"{self.root}/{table}/tick={tick}/run={run}"
+    def _paths(self, table: str, commits: Iterable[Commit]) -> list[str]:
+        return [f"{self.root}/{c.tables[table]}" for c in commits if table in c.tables]
 
     def empty(self, table: str) -> DataFrame:
         return self.spark.createDataFrame([], self.schemas[table])
@@ -142,14 +145,12 @@ class StateStore:
         if table in self.snapshot_tables:
             if pending:
                 return self._read_paths(table, pending[-1:])
-            for c in reversed(commits):
-                if table in c.tables:
-                    return self._read_paths(table, [self._path(table, c.tick, c.run)])
+            if written := self._paths(table, commits):
+                return self._read_paths(table, written[-1:])
             if base_live and table in self.base:
                 return self.base[table].select(*schema.fieldNames())
             return self.empty(table)
-        paths = [self._path(table, c.tick, c.run) for c in commits if table in c.tables]
-        paths += pending
+        paths = self._paths(table, commits) + pending
         parts = []
         if base_live and table in self.base:
             parts.append(self.base[table].select(*schema.fieldNames()))
@@ -164,10 +165,8 @@ class StateStore:
 
     def written(self, table: str, tick: int) -> DataFrame:
         """Rows that the committed tick ``tick`` wrote to ``table`` (empty if none)."""
-        for c in self.log():
-            if c.tick == tick and table in c.tables:
-                return self._read_paths(table, [self._path(table, c.tick, c.run)])
-        return self.empty(table)
+        paths = self._paths(table, [c for c in self.log() if c.tick == tick])
+        return self._read_paths(table, paths) if paths else self.empty(table)
 
     # -- writing -----------------------------------------------------------------------
     def begin(self, kind: str = "tick", tick_time: dt.datetime | None = None,
@@ -205,17 +204,27 @@ class Transaction:
         the tables that ``df`` was computed from change afterwards.
         """
         schema = self.store.schemas[table]
-        path = self.store._path(table, self.tick, self.run)
+        path = f"{self.store.root}/{table}/run={self.run}"
         df.select(*schema.fieldNames()).write.mode("errorifexists").parquet(path)
-        self.paths.setdefault(table, []).append(path)
+        self.paths[table] = [path]
         return self.store._read_paths(table, [path])
 
+    def write_parts(self, table: str, df: DataFrame, part: str) -> Callable[[str], str]:
+        """Write ``df`` with one folder per value of ``part``; they count once ``commit_part`` names them.
+
+        Returns the folder of a value, which must be safe as a folder name.
+        """
+        folder = f"{table}/run={self.run}"
+        (df.select(*self.store.schemas[table].fieldNames(), part).write.partitionBy(part)
+         .mode("errorifexists").parquet(f"{self.store.root}/{folder}"))
+        return lambda value: f"{folder}/{part}={value}"
+
     def pin(self, name: str, df: DataFrame) -> DataFrame:
         """Write rows that several steps of this attempt need, and return them read back.
 
         They are no table of the store; they save reading and parsing the source again.
         """
-        path = self.store._path(f"pinned/{name}", self.tick, self.run)
+        path = f"{self.store.root}/pinned/{name}/run={self.run}"
         df.write.mode("errorifexists").parquet(path)
         return self.store.spark.read.schema(df.schema).parquet(path)
 
@@ -230,21 +239,36 @@ class Transaction:
             return self.store._read_paths(table, own) if own else self.store.empty(table)
         return self.store.read(table, extra=self.paths)
 
+    def _record(self, tables: dict[str, str], stats: dict[str, int]) -> bool:
+        record = {"tick": self.tick, "run": self.run, "kind": self.kind,
+                  "tick_time": self.tick_time and self.tick_time.isoformat(), "stream": self.stream,
+                  "epoch": self.epoch, "cleared": self.cleared, "tables": tables, "stats": stats}
+        return create_once(self.store.spark, self.store._record_path(self.tick), json.dumps(record))
+
     def commit(self) -> None:
         """Publish this attempt, or raise ``CommitConflict`` if the tick is taken."""
-        spark = self.store.spark
-        row = (self.tick, self.run, self.kind, self.tick_time, self.stream, self.epoch,
-               self.cleared, sorted(self.paths), dict(self.stats))
-        try:
-            (spark.createDataFrame([row], COMMIT_SCHEMA).coalesce(1).write.mode("errorifexists")
-             .parquet(f"{self.store.root}/commit_log/commit-{self.tick:012d}"))
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_ALREADY_EXISTS":
-                raise
-        winner = next(c for c in self.store.log(refresh=True) if c.tick == self.tick)
-        if winner.run != self.run:
+        skip = len(self.store.root) + 1
+        created = self._record({t: p[-1][skip:] for t, p in self.paths.items()}, self.stats)
+        self.store.log(refresh=True)
+        if not created:
             raise CommitConflict(f"tick {self.tick} was committed by another writer")
 
+    def commit_part(self, tables: dict[str, str], stats: dict[str, int]) -> None:
+        """Publish folders of ``write_parts`` by a commit of their own, at the next free tick."""
+        while not self._record(tables, stats):
+            self.store.log(refresh=True)
+            self.tick = self.store.last_tick() + 1
+        self.tick += 1
+
+
+def until_committed(attempt: Callable[[], None]) -> None:
+    """Run an attempt again, on the new state, as long as other writers commit first."""
+    while True:
+        try:
+            return attempt()
+        except CommitConflict:
+            continue
+
 
 def stream_id(batch: DataFrame) -> str | None:
     """The id of the streaming query that runs this micro-batch; it lives in the checkpoint."""

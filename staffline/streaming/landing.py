@@ -32,7 +32,7 @@ from staffline.operators.dedup import keep_first
 from staffline.operators.merge import anti_join_keys
 from staffline.schemas import EMPLOYEE_COLUMNS, LANDED_FIELDS
 from staffline.sources.files import read_landing
-from staffline.sources.store import StateStore, stream_id
+from staffline.sources.store import StateStore, stream_id, until_committed
 
 # Which landed copy of an id wins within a batch.
 COPY_ORDER = ["file_name", "name", "datetime_text", "department_id_text", "job_id_text"]
@@ -78,6 +78,10 @@ class LandingStream:
         query.awaitTermination()
 
     def process(self, batch: DataFrame, epoch: int) -> None:
+        """Load one micro-batch, again if another writer commits first."""
+        until_committed(lambda: self._load(batch, epoch))
+
+    def _load(self, batch: DataFrame, epoch: int) -> None:
         stream = stream_id(batch)
         self.store.log(refresh=True)
         if self.store.has_batch(stream, epoch):

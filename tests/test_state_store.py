@@ -2,11 +2,15 @@
 
 import datetime as dt
 import os
+import threading
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from staffline.operators.ordering import sort_with_rank
+from staffline.plans import upload
 from staffline.plans.ingestion import Ingestion
+from staffline.sources import exclusive
 from staffline.sources.store import CommitConflict, StateStore
 from staffline.streaming import LandingStream, UploadStream
 
@@ -69,3 +73,71 @@ def test_ranks_do_not_depend_on_exchange_reuse(spark, reuse):
         assert all(r["rank"] == r["id"] // 3 + 1 for r in ranked)
     finally:
         spark.conf.unset("spark.sql.exchange.reuse")
+
+
+def test_simultaneous_commits_of_one_tick(spark, scratch):
+    """Exactly one of many writers wins, the others are told so, and the winner's rows stay."""
+    row = lambda i: spark.createDataFrame([(i, "Analyst")], "id long, job string")
+
+    def write(i):
+        tx = StateStore(spark, f"{scratch}/one").begin("upload")
+        tx.write("jobs", row(i))
+        barrier.wait(60)
+        try:
+            tx.commit()
+            return i
+        except CommitConflict:
+            return None
+
+    for n in range(3):
+        barrier = threading.Barrier(6)
+        with ThreadPoolExecutor(6) as pool:
+            won = [i for i in pool.map(write, range(n * 6, n * 6 + 6)) if i is not None]
+        assert len(won) == 1 and won[0] in ids(StateStore(spark, f"{scratch}/one"), "jobs")
+        assert len(ids(StateStore(spark, f"{scratch}/one"), "jobs")) == n + 1
+
+
+def test_a_stream_retries_after_a_conflict(spark, folders, monkeypatch):
+    store, other = StateStore(spark, f"{folders}/state"), StateStore(spark, f"{folders}/state")
+    stream = LandingStream(spark, f"{folders}/landing", store, f"{folders}/c1")
+    load, calls = stream._load, []
+
+    def interrupted(batch, epoch):
+        calls.append(epoch)
+        if len(calls) == 1:          # another writer takes the tick while this batch is loaded
+            begin = store.begin
+
+            def late(*args, **kwargs):
+                tx = begin(*args, **kwargs)
+                other.reset(["jobs"])
+                return tx
+            monkeypatch.setattr(store, "begin", late)
+        else:
+            monkeypatch.undo()
+        load(batch, epoch)
+    stream._load = interrupted
+    stream.run_until_idle()
+    assert len(calls) == 2 and ids(store) == [1, 2]
+
+
+def test_files_without_hard_links_are_renamed_once(spark, scratch):
+    assert exclusive._rename_once(spark, f"file://{scratch}/_a", f"file://{scratch}/x", "one")
+    assert not exclusive._rename_once(spark, f"file://{scratch}/_b", f"file://{scratch}/x", "two")
+    assert exclusive.read_text(spark, f"{scratch}/x") == "one"
+    assert exclusive.read_text(spark, f"{scratch}/y") is None
+
+
+def test_uploads_committed_file_by_file(spark, scratch):
+    lines = spark.createDataFrame(
+        [(f"u{k}/jobs.csv", f"{k * 10 + n},Analyst") for k in range(6) for n in range(3)]
+        + [("bad/jobs.csv", "x,1")], "file_name string, line string")
+
+    def write(k):
+        own = lines.where(f"crc32(file_name) % 3 = {k}")
+        upload.upload_each(own, StateStore(spark, f"{scratch}/each").begin("upload"))
+
+    with ThreadPoolExecutor(3) as pool:
+        list(pool.map(write, range(3)))
+    store = StateStore(spark, f"{scratch}/each")
+    assert ids(store, "jobs") == sorted(k * 10 + n for k in range(6) for n in range(3))
+    assert [c.stats["rows"] for c in store.log()] == [3] * 6

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -49,25 +49,25 @@ def upsert(target: DataFrame, source: DataFrame, key: str, update_columns: Seque
     Target rows whose key matches a source row take ``update_columns`` from it, NULLs
     included unless ``keep_when_missing``; their other columns are kept. Repeated target rows of one key are each updated.
     Target rows with a NULL or unmatched key are unchanged. Source rows whose key is not in
-    the target are inserted. Nothing is deleted. A key that ``source`` holds more than once fails the query.
+    the target are inserted. Nothing is deleted. A key that ``source`` holds more than once fails the
+    query. Both sides are read once and meet in one join.
     """
     cols = target.columns
-    source = unique_keys(source, key)
-    src = source.select(
-        F.col(key).alias("_src_key"), F.lit(True).alias("_matched"),
-        *[F.col(c).alias(f"_src_{c}") for c in update_columns],
-    )
-    with_key = target.where(F.col(key).isNotNull())
-    joined = with_key.join(src, F.col(key) == F.col("_src_key"), "left")
-    taken = {c: F.coalesce(f"_src_{c}", c) if keep_when_missing else F.col(f"_src_{c}")
-             for c in update_columns}
-    updated = joined.select(*[
-        F.when(F.col("_matched"), taken[c]).otherwise(F.col(c)).alias(c)
-        if c in update_columns else F.col(c)
-        for c in cols
-    ])
-    inserts = anti_join_keys(source, target, key).select(*cols)
-    return updated.unionByName(target.where(F.col(key).isNull())).unionByName(inserts)
+    # NULL keys match nothing; a hash of the row spreads them over the tasks of the join.
+    spread = F.when(F.col(key).isNull(), F.xxhash64(*cols)).otherwise(0)
+    held = target.select(*cols, F.lit(True).alias("_held"), spread.alias("_spread"))
+    source = unique_keys(source, key).select(
+        F.lit(True).alias("_given"), F.when(F.col(key).isNull(), 1).otherwise(0).alias("_src_spread"),
+        *[F.col(c).alias(f"_src_{c}") for c in cols])
+    joined = held.join(source, (F.col(key) == F.col(f"_src_{key}"))
+                       & (F.col("_spread") == F.col("_src_spread")), "full")
+
+    def merged(c: str) -> Column:
+        taken = F.coalesce(f"_src_{c}", c) if keep_when_missing else F.col(f"_src_{c}")
+        from_source = F.col("_held").isNull() if c not in update_columns else F.col("_given")
+        return F.when(from_source, taken).otherwise(F.col(c)).alias(c)
+
+    return joined.select(*map(merged, cols))
 
 
 def insert_missing(target: DataFrame, rows: DataFrame, key: str) -> DataFrame:

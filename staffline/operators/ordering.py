@@ -13,7 +13,8 @@ from staffline.session import new_work_dir
 TOP_K_ROWS = 10_000
 
 
-def with_position(df: DataFrame, order: Sequence[str], name: str = "position") -> DataFrame:
+def with_position(df: DataFrame, order: Sequence[str], name: str = "position",
+                  partitions: int | None = None) -> DataFrame:
     """Every row with its place in the ascending order of the columns ``order``, from 1.
 
     NULLs come last; any sortable type will do. The rows are cut into ranges, sorted there and
@@ -24,7 +25,8 @@ def with_position(df: DataFrame, order: Sequence[str], name: str = "position") -
     folder = new_work_dir(spark, "ordered")
     keys = [F.asc_nulls_last(c) for c in order]
     # The id of a sorted row holds its range in the upper bits and its number there in the lower 33.
-    (df.repartitionByRange(*keys).sortWithinPartitions(*keys)
+    ranges = [partitions] if partitions else []
+    (df.repartitionByRange(*ranges, *keys).sortWithinPartitions(*keys)
      .withColumn("_row", F.monotonically_increasing_id()).write.parquet(folder))
     rows = spark.read.parquet(folder).withColumn("_range", F.shiftright("_row", 33))
     ranges = rows.groupBy("_range").agg(F.count("*").alias("_n"))
@@ -54,9 +56,11 @@ def lowest(df: DataFrame, order: Sequence[str], n: int) -> DataFrame:
     return with_position(near, order, "_position").where(F.col("_position") <= n).drop("_position")
 
 
-def dense_rank_keys(keys: DataFrame, key: str, rank: str = "rank") -> DataFrame:
+def dense_rank_keys(keys: DataFrame, key: str, rank: str = "rank",
+                    partitions: int | None = None) -> DataFrame:
     """Rank distinct non-NULL ``key`` values from 1 in ascending order."""
-    return with_position(keys.select(key).where(F.col(key).isNotNull()).distinct(), [key], rank)
+    return with_position(keys.select(key).where(F.col(key).isNotNull()).distinct(), [key], rank,
+                         partitions)
 
 
 def sort_with_rank(df: DataFrame, key: str, rank: str = "rank") -> DataFrame:

@@ -31,6 +31,7 @@ from staffline.operators.landing import file_totals, latest_copies
 from staffline.operators.merge import anti_join_keys, upsert
 from staffline.operators.ordering import lowest, with_position
 from staffline.schemas import DEFAULT_BATCH_SIZE, EMPLOYEE_COLUMNS, LANDED_FIELDS
+from staffline.sources.id_index import TABLE, IdIndex
 from staffline.sources.store import StateStore, Transaction, tick_literal
 
 # Tie-break order among landed copies: typed id, then file name and the other fields as text.
@@ -64,10 +65,17 @@ def pending_rows(landed: DataFrame, staged: DataFrame, target: DataFrame,
     A row is pending when its id is a valid number that is neither staged nor in the target,
     and its file is not finished according to the progress ledger.
     """
+    return unknown_rows(landed, progress, known_ids(staged, target))
+
+
+def unknown_rows(landed: DataFrame, progress: DataFrame, *known: DataFrame) -> DataFrame:
+    """Typed landed rows of open files whose id is in none of the ``known`` sets of ids."""
     typed = landed.select("file_name", parse_id("id").alias("id"), *LANDED_FIELDS[1:])
     typed = typed.where(F.col("id").isNotNull())
     open_rows = typed.join(closed_files(progress), "file_name", "left_anti")
-    return open_rows.join(known_ids(staged, target), "id", "left_anti").select(*typed.columns)
+    for ids in known:
+        open_rows = open_rows.join(ids, "id", "left_anti")
+    return open_rows.select(*typed.columns)
 
 
 def next_batch(pending: DataFrame, batch_size: int | None, tick_time: dt.datetime) -> DataFrame:
@@ -172,14 +180,16 @@ def ingestion_status(landed: DataFrame, staged: DataFrame, target: DataFrame,
 class Ingestion:
     """Incremental ingestion of one landing folder into one state store.
 
-    ``landed`` returns the landing folder's current rows (called once per tick).
+    ``landed`` returns the landing folder's current rows (called once per tick). The ids of earlier
+    ticks are kept in ``id_buckets`` buckets, so that a tick never shuffles them.
     """
 
     def __init__(self, store: StateStore, landed: Callable[[], DataFrame],
-                 batch_size: int | None = DEFAULT_BATCH_SIZE):
+                 batch_size: int | None = DEFAULT_BATCH_SIZE, id_buckets: int = 16):
         self.store = store
         self.landed = landed
         self.batch_size = batch_size
+        self.index = IdIndex(store.spark, store.root, id_buckets)
 
     # -- current state --------------------------------------------------------------------
     def target(self) -> DataFrame:
@@ -196,7 +206,21 @@ class Ingestion:
 
     def pending(self, landed: DataFrame | None = None) -> DataFrame:
         landed = landed if landed is not None else self.landed()
-        return pending_rows(landed, self.staged(), self.target(), self.progress())
+        indexed, since = self._ids()
+        return unknown_rows(landed, self.progress(), *indexed, since)
+
+    def _ids(self) -> tuple[list[DataFrame], DataFrame]:
+        """The ids in the index, and those that commits have added since: by the last tick, or by
+        uploads and streams into the same store."""
+        store = self.store
+        commits, base_live = store.live_commits("hired_employees")
+        written = [c for c in commits if TABLE in c.tables]
+        if not written:
+            return [], known_ids(self.staged(), self.target())
+        # A tick indexes what is there when it starts, so its own rows are still to come.
+        later = [c for c in commits if c.tick >= written[-1].tick]
+        return ([self.index.read([c.tables[TABLE] for c in written])],
+                known_ids(*(store.read_commits(t, later) for t in ("staged_rows", "hired_employees"))))
 
     def status(self) -> DataFrame:
         return ingestion_status(self.landed(), self.staged(), self.target(), self.progress(),
@@ -221,9 +245,8 @@ class Ingestion:
             )
             source = leftover.unionByName(batch)
         source = source.where(F.col("id").isNotNull())
-        earliest = keep_first(source, ["id"], STAGED_ORDER)
-        inserts = anti_join_keys(earliest, self.target(), "id")
-        return inserts.select(*EMPLOYEE_COLUMNS)
+        # Neither pending rows nor leftovers are in the target.
+        return keep_first(source, ["id"], STAGED_ORDER).select(*EMPLOYEE_COLUMNS)
 
     def _counts(self, tx: Transaction, batch: DataFrame) -> DataFrame:
         """Staged rows per file after this tick's batch.
@@ -257,7 +280,11 @@ class Ingestion:
         hook("totals")
 
         if stage:
-            batch = next_batch(self.pending(landed), self.batch_size, tick_time)
+            indexed, since = self._ids()
+            since = tx.pin("new_ids", since)
+            tx.include(TABLE, self.index.add(since, tx.run))
+            pending = unknown_rows(landed, store.read("file_progress"), *indexed, since)
+            batch = next_batch(pending, self.batch_size, tick_time)
         else:
             batch = store.empty("staged_rows")
         batch = tx.write("staged_rows", batch)

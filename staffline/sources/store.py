@@ -163,10 +163,14 @@ class StateStore:
             out = out.unionByName(p)
         return out
 
+    def read_commits(self, table: str, commits: list[Commit]) -> DataFrame:
+        """Rows that these commits wrote to ``table``."""
+        paths = self._paths(table, commits)
+        return self._read_paths(table, paths) if paths else self.empty(table)
+
     def written(self, table: str, tick: int) -> DataFrame:
         """Rows that the committed tick ``tick`` wrote to ``table`` (empty if none)."""
-        paths = self._paths(table, [c for c in self.log() if c.tick == tick])
-        return self._read_paths(table, paths) if paths else self.empty(table)
+        return self.read_commits(table, [c for c in self.log() if c.tick == tick])
 
     # -- writing -----------------------------------------------------------------------
     def begin(self, kind: str = "tick", tick_time: dt.datetime | None = None,
@@ -195,6 +199,7 @@ class Transaction:
         self.epoch = epoch
         self.cleared: list[str] = []
         self.paths: dict[str, list[str]] = {}
+        self.included: dict[str, str] = {}
         self.stats: dict[str, int] = {}
 
     def write(self, table: str, df: DataFrame) -> DataFrame:
@@ -228,6 +233,10 @@ class Transaction:
         df.write.mode("errorifexists").parquet(path)
         return self.store.spark.read.schema(df.schema).parquet(path)
 
+    def include(self, name: str, folder: str) -> None:
+        """Let the commit name a folder that was written by other means."""
+        self.included[name] = folder
+
     def clear(self, *tables: str) -> None:
         """Empty these tables with this commit; call it before writing their new rows."""
         self.cleared = sorted({*self.cleared, *tables})
@@ -248,7 +257,8 @@ class Transaction:
     def commit(self) -> None:
         """Publish this attempt, or raise ``CommitConflict`` if the tick is taken."""
         skip = len(self.store.root) + 1
-        created = self._record({t: p[-1][skip:] for t, p in self.paths.items()}, self.stats)
+        written = {t: p[-1][skip:] for t, p in self.paths.items()}
+        created = self._record(written | self.included, self.stats)
         self.store.log(refresh=True)
         if not created:
             raise CommitConflict(f"tick {self.tick} was committed by another writer")

@@ -27,19 +27,35 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from staffline.llm.batches import map_batches, slices
 from staffline.llm.labelled_pages import labelled_pages
 
+# Start tags that end an open svg or select element, as browsers have it.
+OUTSIDE = ("b|big|blockquote|body|br|center|code|dd|div|dl|dt|em|embed|h[1-6]|head|i|img|li|listing|menu|"
+           "meta|nobr|ol|p|pre|ruby|s|small|span|strong|strike|sub|sup|table|tt|u|ul|var")
+
+
+def up_to_page_text(element: str) -> str:
+    """An element without page text that may lack its end tag."""
+    end = rf"/{element}(?=[\s/>])"
+    return (rf"|<{element}(?=[\s/>])[^>]*+>(?:[^<]++|<(?!{end}|(?:{OUTSIDE})(?=[\s/>])))*+"
+            rf"(?:<{end}[^>]*+>)?")
+
+
 # A self-closed svg is empty; other elements without page text are skipped up to their end tag.
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<svg(?=[\s/>])(?>(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+>|[^>]*+>)(?<=/>)"
-    r"|<(script|style|title|textarea|noscript|template|iframe|svg|select)(?=[\s/>])[^>]*>"
+    + up_to_page_text("svg") + up_to_page_text("select") +
+    r"|<(script|style|title|textarea|noscript|template|iframe)(?=[\s/>])[^>]*>"
     r".*?(?:</\1(?=[\s/>])[^>]*>|\Z)"
     r"|<(/?)([a-z][^\s/>]*+)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+|[^>]*+)>"
     r"|<[!?][^>]*+>|<[/a-z!?][^>]*+\Z", re.DOTALL | re.IGNORECASE)
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
 LABEL = re.compile(r'data-main="(yes|no)"')
 
-INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i kbd mark q s samp "
-                   "small span strike strong sub sup time tt u var wbr".split())
+# Elements that begin a line of their own. Text runs on through all others, unknown ones included.
+BLOCKS = frozenset("html head body article main section div p h1 h2 h3 h4 h5 h6 hgroup ul ol li dl dt dd "
+                   "table caption thead tbody tfoot tr td th blockquote pre hr figure figcaption nav header "
+                   "footer aside form fieldset legend address details summary dialog menu search center "
+                   "option optgroup".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 TAGS = ("html body article main section div p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd table tbody tr td th "
         "blockquote pre figure figcaption nav header footer aside form label button fieldset ins "
@@ -117,13 +133,15 @@ class Forest:
             if not tag:
                 continue
             tag = tag.lower()
-            if tag in INLINE:
-                if tag == "a":
-                    link = not m[2]
-                continue
             if tag == "br":
                 words.append(" ")
                 continue
+            # An inserted passage runs on too, but one with a class is a region, mostly an advert.
+            region = tag == "ins" and ("class" in m[4] or m[2] and any(t == "ins" for t, _, _ in stack))
+            if tag not in BLOCKS and not region:
+                if tag == "a":
+                    link = not m[2]
+                continue
             flush()
             if m[2]:
                 link = 0

@@ -174,3 +174,17 @@ def test_empty_tables(spark):
     learning = spark.createDataFrame([], "text string, lang string")
     assert language.predict(docs, language.fit(learning)).count() == 0
     assert language.predict(table(spark, ["abc"]), language.fit(learning)).first().nearest == "und"
+
+
+@pytest.mark.parametrize("html,lines", [
+    ('before words <img src="a.png"> after words', ["before words after words"]),
+    ("press <button>go</button> now", ["press go now"]),
+    ("<ruby>漢<rp>(</rp><rt>kan</rt></ruby> and <math><mi>x</mi></math> and <my-part>more</my-part> text",
+     ["漢(kan and x and more text"]),
+    ("a <ins>new</ins> word", ["a new word"]),
+    ("a</p><svg><path d='x'><p>the rest", ["a", "the rest"]),
+    ("a <svg><title>t</title><path/></svg> b", ["a b"]),
+    ("a</p><select><option>1<option>2<p>the rest", ["a", "the rest"]),
+    ("one<br>two</p>three<hr>four", ["one two", "three", "four"])])
+def test_only_block_elements_end_a_block(html, lines):
+    assert [text for _, _, text in html_text.parse([f"<p>{html}</p>"]).blocks] == lines

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from staffline.operators import (dedup, history, landing, merge, ordering, quality, reports,
                                  sketches)
-from staffline.plans import ingestion, upload
+from staffline.plans import ingestion, publish, upload
 from staffline.schemas import EMPLOYEE_COLUMNS, HIRED_EMPLOYEES, MAX_UPLOAD_ROWS
 from staffline.session import new_work_dir
 from staffline.sources.store import StateStore
@@ -69,6 +69,16 @@ def yearly_hiring_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.yearly_reports(fact, deps, jobs, str(REPORT_YEAR))
 
 
+def publish_employees_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish one part per hire year, and write the yearly reports from the part they need."""
+    fact, deps, jobs = read_tables(spark, tables_dir, "hired_employees", "departments", "jobs")
+    store = StateStore(spark, new_work_dir(spark, "published"))
+    parts = publish.publish_by_year(fact, store)
+    publish.yearly_reports(store, deps, jobs, REPORT_YEAR).write.parquet(
+        f"{store.root}/reports/{REPORT_YEAR}")
+    return parts
+
+
 # -- key and data-quality audits --------------------------------------------------------------
 
 def employee_key_audit(spark: SparkSession, tables_dir: str) -> DataFrame:

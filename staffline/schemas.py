@@ -110,7 +110,11 @@ UPLOAD_OUTCOMES = _struct(
 STAGED_COUNTS = _struct(("file_name", _S), ("records_processed", _L))
 # Records set aside by a bulk load, as text, with what is wrong with them.
 REJECTED_RECORDS = _struct(("file_name", _S), ("line_no", _L), ("line", _S), ("reason", _S))
+# The fact table as published, one part per hire year.
+EMPLOYEES_BY_YEAR = _struct(*[(f.name, f.dataType) for f in HIRED_EMPLOYEES.fields],
+                            ("hire_year", T.IntegerType()))
 TABLE_SCHEMAS.update({
+    "employees_by_year": EMPLOYEES_BY_YEAR,
     "rejected_records": REJECTED_RECORDS,
     "staged_counts": STAGED_COUNTS,
     "landed_counts": FILE_TOTALS,

@@ -202,15 +202,17 @@ class Transaction:
         self.included: dict[str, str] = {}
         self.stats: dict[str, int] = {}
 
-    def write(self, table: str, df: DataFrame) -> DataFrame:
+    def write(self, table: str, df: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Write ``df`` as this attempt's rows of ``table`` and return them read back.
 
         Reading back pins the rows: later steps see exactly what was written, even though
-        the tables that ``df`` was computed from change afterwards.
+        the tables that ``df`` was computed from change afterwards. With ``partition_by`` each value
+        of that column gets a folder, so that a filter on it reads that folder alone.
         """
         schema = self.store.schemas[table]
         path = f"{self.store.root}/{table}/run={self.run}"
-        df.select(*schema.fieldNames()).write.mode("errorifexists").parquet(path)
+        writer = df.select(*schema.fieldNames()).write.mode("errorifexists")
+        (writer.partitionBy(partition_by) if partition_by else writer).parquet(path)
         self.paths[table] = [path]
         return self.store._read_paths(table, [path])
 

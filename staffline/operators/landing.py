@@ -132,10 +132,11 @@ def landing_date(file_name: str) -> Column:
 COPY_ORDER = ["file_name", "name", "datetime", "department_id", "job_id"]
 
 
-def latest_copies(landed: DataFrame, *keys: str) -> DataFrame:
-    """The latest cleanly typed landed copy of each id, or of each id and ``keys``.
+def winning_copies(landed: DataFrame, *keys: str) -> DataFrame:
+    """The latest cleanly typed landed copy of each id, or of each id and ``keys``, as the struct ``copy``.
 
-    Copies with a field that fails typing are left out. Copies are combined before they are shuffled.
+    Structs of several calls can be compared: the greater one is the later copy. Copies with a field
+    that fails typing are left out. Copies are combined before they are shuffled.
     """
     typed = landed.select(
         *keys, parse_id("id").alias("id"), parse_hire_time("datetime").alias("_time"),
@@ -146,11 +147,16 @@ def latest_copies(landed: DataFrame, *keys: str) -> DataFrame:
         & (F.col("_t_datetime").isNull() | F.col("_time").isNotNull())
         & (F.col("_t_department_id").isNull() | F.col("_dep").isNotNull())
         & (F.col("_t_job_id").isNull() | F.col("_job").isNotNull()))
-    latest = clean.groupBy(*keys, "id").agg(F.max(F.struct(
-        *[F.col(f"_t_{c}") for c in COPY_ORDER], "_time", "_dep", "_job")).alias("_w"))
-    return latest.select(
-        *keys, "id", F.col("_w._t_name").alias("name"), F.col("_w._time").alias("datetime"),
-        F.col("_w._dep").alias("department_id"), F.col("_w._job").alias("job_id"))
+    return clean.groupBy(*keys, "id").agg(F.max(F.struct(
+        *[F.col(f"_t_{c}").alias(f"{c}_text") for c in COPY_ORDER], F.col("_time").alias("datetime"),
+        F.col("_dep").alias("department_id"), F.col("_job").alias("job_id"))).alias("copy"))
+
+
+def latest_copies(landed: DataFrame, *keys: str) -> DataFrame:
+    """The typed record that ``winning_copies`` picks per id, or per id and ``keys``."""
+    return winning_copies(landed, *keys).select(
+        *keys, "id", F.col("copy.name_text").alias("name"), "copy.datetime", "copy.department_id",
+        "copy.job_id")
 
 
 def time_skew_by_file(landed: DataFrame) -> DataFrame:

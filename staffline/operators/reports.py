@@ -86,6 +86,27 @@ def quarter_counts(fact: DataFrame, departments: DataFrame, jobs: DataFrame,
     ).agg(*_quarter_counts(joined))
 
 
+def signed_quarter_counts(hires: DataFrame, departments: DataFrame, jobs: DataFrame,
+                          year: int) -> DataFrame:
+    """``quarter_counts`` per ``landing_date`` for hires that count as their ``sign``, zeros left out."""
+    joined = _with_names(hires.where(year_filter("datetime", year)), departments, jobs)
+    q = F.quarter("datetime")
+    counts = joined.groupBy(
+        "landing_date", F.col("department").alias("department_name"), F.col("job").alias("job_name")
+    ).agg(*[F.sum(F.when(q == i, F.col("sign")).otherwise(0)).cast("bigint").alias(f"q{i}")
+            for i in range(1, 5)])
+    return counts.where(" OR ".join(f"{c} <> 0" for c in QUARTER_COLUMNS))
+
+
+def signed_department_hires(hires: DataFrame, departments: DataFrame, year: int) -> DataFrame:
+    """Hires per ``landing_date`` and department for hires that count as their ``sign``."""
+    joined = _with_department(hires.where(year_filter("datetime", year)), departments)
+    return joined.groupBy("landing_date", F.col("_dept_id").alias("department_id"),
+                          F.col("department").alias("department_name")).agg(
+        F.sum(F.when(F.col("id").isNotNull(), F.col("sign")).otherwise(0)).cast("bigint").alias("total_hires")
+    ).where("total_hires <> 0")
+
+
 def order_quarter_report(report: DataFrame) -> DataFrame:
     return report.orderBy(F.asc_nulls_last("department_name"), F.asc_nulls_last("job_name"))
 

@@ -113,7 +113,16 @@ REJECTED_RECORDS = _struct(("file_name", _S), ("line_no", _L), ("line", _S), ("r
 # The fact table as published, one part per hire year.
 EMPLOYEES_BY_YEAR = _struct(*[(f.name, f.dataType) for f in HIRED_EMPLOYEES.fields],
                             ("hire_year", T.IntegerType()))
+# What every landing date changed in the hiring reports, and the reports as they stood after it.
+_DATE = ("landing_date", T.DateType())
+_PAIR = [(f.name, f.dataType) for f in HIRES_REPORT.fields]
+_TOTALS = [("department_id", _L), ("department_name", _S), ("total_hires", _L)]
 TABLE_SCHEMAS.update({
+    "landed_winners": LANDED_ROWS,
+    "quarter_changes": _struct(_DATE, *_PAIR),
+    "department_changes": _struct(_DATE, *_TOTALS),
+    "quarters_by_date": _struct(_DATE, *_PAIR),
+    "above_mean_by_date": _struct(_DATE, *_TOTALS),
     "employees_by_year": EMPLOYEES_BY_YEAR,
     "rejected_records": REJECTED_RECORDS,
     "staged_counts": STAGED_COUNTS,

@@ -117,7 +117,11 @@ EMPLOYEES_BY_YEAR = _struct(*[(f.name, f.dataType) for f in HIRED_EMPLOYEES.fiel
 _DATE = ("landing_date", T.DateType())
 _PAIR = [(f.name, f.dataType) for f in HIRES_REPORT.fields]
 _TOTALS = [("department_id", _L), ("department_name", _S), ("total_hires", _L)]
+# Files that stalled or went on, as a stream noticed it.
+STALL_EVENTS = _struct(("file_name", _S), ("landed_count", _L), ("staged_count", _L), ("last_micros", _L),
+                       ("stalled", T.BooleanType()), ("epoch", _L))
 TABLE_SCHEMAS.update({
+    "stall_events": STALL_EVENTS,
     "landed_winners": LANDED_ROWS,
     "quarter_changes": _struct(_DATE, *_PAIR),
     "department_changes": _struct(_DATE, *_TOTALS),

@@ -37,3 +37,18 @@ SELECT r.file_name, r.received_rows, r.rejected_rows, coalesce(l.n, 0) AS loaded
        r.received_rows - r.rejected_rows - coalesce(l.n, 0) AS skipped_rows
 FROM received r LEFT JOIN loaded l ON r.file_name = l.file_name
 """
+
+STREAM_STALLED_FILES_SQL = """
+WITH landed AS (
+    SELECT file_name, count(*) AS landed_count,
+           try_cast(regexp_extract(file_name, '([0-9]{4}-[0-9]{2}-[0-9]{2})/[^/]*$', 1) AS DATE) AS landing_date
+    FROM landed_rows GROUP BY file_name),
+staged AS (
+    SELECT file_name, count(*) AS staged_count, max(loaded_at) AS last_at FROM staged_rows GROUP BY file_name)
+SELECT file_name, landed_count, coalesce(staged_count, 0) AS staged_count,
+       coalesce(last_at, CAST(landing_date AS TIMESTAMP)) AS last_progress_at
+FROM landed LEFT JOIN staged USING (file_name)
+WHERE coalesce(staged_count, 0) < landed_count
+  AND coalesce(last_at, CAST(landing_date AS TIMESTAMP))
+      < (SELECT max(loaded_at) FROM staged_rows) - INTERVAL 5 MINUTE
+"""

@@ -8,9 +8,9 @@ walks the tree of prefix intervals and reports every maximal repeat with all its
 cannot grow to the right, being an interval, nor to the left, as different bytes precede them. All
 places but the first are removed.
 
-Very common anchors, and those with more different pieces than one suffix array takes, are compared by
-hashes of all their strings instead, combined before they move. Strings count as equal if 128 bits of
-hashes are.
+Copies under very common anchors are thinned out in shares first. Anchors with more different pieces
+than one suffix array takes are compared by hashes of all their strings instead. Strings count as equal
+if 128 bits of hashes are.
 
 Null text is empty. Texts below ``min_bytes`` keep all. Rows without an id keep all and take no
 part. Rows that repeat id and text are one document; other texts under one id are documents of
@@ -36,7 +36,8 @@ ANCHOR = 32
 RUN = 128                # most places in a piece
 BLOCK = 1 << 18          # bytes hashed at a time
 PLACE_BITS = 20
-GROUP = 2000             # most different pieces compared by one suffix array
+TOGETHER = 2000          # pieces of several anchors in one suffix array
+GROUP = 20_000           # most different pieces of one anchor in a suffix array
 START_BITS = 31          # a text is shorter than 2 GB
 ODD = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB, 0xD6E8FEB86659FD93,
                 0xC2B2AE3D27D4EB4F], np.uint64)
@@ -140,7 +141,7 @@ def pieces(held: DataFrame, min_bytes: int) -> DataFrame:
 def common_anchors(every: DataFrame) -> DataFrame:
     """Anchors that lead about a thousandth of all pieces or more, a few thousand at most.
 
-    A sample of rows finds them. Which ones it names decides only how they are compared.
+    A sample of rows finds them. Which ones it names decides only the way they are compared.
     """
     sample = every.sample(0.02, seed=1).select("anchor")
     least = max(sample.count() / 1000, 20)
@@ -148,16 +149,19 @@ def common_anchors(every: DataFrame) -> DataFrame:
                        .select("anchor"))
 
 
-def join_groups(rows: DataFrame, groups: DataFrame, keys: list[str], total: int) -> DataFrame:
-    """Join rows with the one row of their group, which counts them in ``n``.
+def first_copies(rows: DataFrame, keys: list[str], folder: str) -> tuple[DataFrame, DataFrame]:
+    """Rows that are first among those with equal ``keys`` dealt to the same share, and all others.
 
-    Groups with over a thousandth of all rows number a thousand at most. They are sent to every task,
-    so that none receives all rows of such a group.
+    The rows are dealt over about as many shares as the root of their number, so a key that holds a
+    third of them leaves no more than that many to compare.
     """
-    large = F.broadcast(groups.filter(F.col("n") > total / 1000))
-    others = rows.join(large.select(*keys), keys, "left_anti")
-    return rows.join(large, keys).unionByName(
-        others.join(groups.filter(F.col("n") <= total / 1000), keys))
+    shares = int(rows.count() ** .5) + 1
+    share = F.pmod(F.xxhash64("id", "at"), F.lit(shares))
+    in_share = Window.partitionBy(*keys, "share").orderBy("id", "at")
+    (rows.withColumn("share", share).withColumn("copy", F.dense_rank().over(in_share))
+     .drop("share").write.parquet(folder))
+    dealt = rows.sparkSession.read.parquet(folder)
+    return dealt.filter("copy = 1").drop("copy"), dealt.filter("copy > 1").drop("copy")
 
 
 def maximal_repeats(common: list[int], before: list[int], least: int) -> Iterator[tuple[int, int, int]]:
@@ -237,7 +241,7 @@ def repeats(parts: DataFrame, min_bytes: int) -> DataFrame:
         waiting, current = [], None
         for batch in batches:
             for anchor, *piece in zip(*(c.to_pylist() for c in batch.columns)):
-                if anchor != current and len(waiting) >= GROUP:
+                if anchor != current and len(waiting) >= TOGETHER:
                     yield later_strings(*map(list, zip(*waiting)), min_bytes)
                     waiting = []
                 current = anchor
@@ -260,13 +264,13 @@ def repeats_by_hash(parts: DataFrame, min_bytes: int, folder: str) -> DataFrame:
                        [xxh3_128_digest(data[k:k + min_bytes]) for k in range(places)]]
 
     schema = StructType([*fields(parts.schema["id"].dataType, "at"), StructField("string", BinaryType())])
-    map_batches(parts.select("id", "at", "places", "data"), schema, rows).write.parquet(f"{folder}/strings")
-    strings = parts.sparkSession.read.parquet(f"{folder}/strings")
-    groups = strings.groupBy("string").agg(F.min(F.struct("id", "at")).alias("first"),
-                                           F.count("*").alias("n")).filter("n > 1")
-    return (join_groups(strings, groups, ["string"], strings.count())
-            .filter(F.struct("id", "at") != F.col("first"))
-            .select("id", "at", F.lit(min_bytes).cast("bigint").alias("length")))
+    path = f"{folder}/strings"
+    map_batches(parts.select("id", "at", "places", "data"), schema, rows).write.parquet(path)
+    first, later = first_copies(parts.sparkSession.read.parquet(path), ["string"], f"{folder}/dealt-strings")
+    in_order = Window.partitionBy("string").orderBy("id", "at")
+    again = first.withColumn("copy", F.dense_rank().over(in_order)).filter("copy > 1")
+    return later.select("id", "at").unionByName(again.select("id", "at")).withColumn(
+        "length", F.lit(min_bytes).cast("bigint"))
 
 
 def with_bytes(held: DataFrame, wanted: DataFrame, min_bytes: int) -> DataFrame:
@@ -305,19 +309,27 @@ def later_places(held: DataFrame, min_bytes: int) -> DataFrame:
 
     every = kept("pieces", pieces(held, min_bytes))
     common = common_anchors(every)
+    first, later = first_copies(every.join(common, "anchor", "left_semi"), ["anchor", "print"],
+                                f"{folder}/common")
+    # A part of the common anchors, so no more than those.
+    wide = F.broadcast(first.groupBy("anchor").agg(F.approx_count_distinct("print").alias("kinds"))
+                       .filter(F.col("kinds") > GROUP).select("anchor"))
     by_anchor = Window.partitionBy("anchor")
     copies = Window.partitionBy("anchor", "print").orderBy("id", "at")
-    sifted = (every.join(common, "anchor", "left_anti").withColumn("copy", F.dense_rank().over(copies))
+    sifted = (every.join(common, "anchor", "left_anti").unionByName(first.join(wide, "anchor", "left_anti"))
+              .repartition("anchor").withColumn("copy", F.dense_rank().over(copies))
               .withColumn("n", F.sum(F.when(F.col("copy") == 1, 1)).over(by_anchor))
               .withColumn("again", F.max("again").over(by_anchor))
               .filter("copy > 1 OR n > 1 OR again > 0"))
     sifted = kept("sifted", sifted.drop("print"))
     wanted = (sifted.filter("copy = 1 AND (n > 1 OR again > 0)").select("anchor", "id", "at", "places", "n")
-              .unionByName(every.join(common, "anchor", "left_semi").select(
+              .unionByName(first.join(wide, "anchor", "left_semi").select(
                   "anchor", "id", "at", "places", F.lit(GROUP + 1).cast("bigint").alias("n"))))
     parts = kept("parts", with_bytes(held, wanted, min_bytes))
-    later = sifted.filter("copy > 1").select("id", "at", (F.col("places") + min_bytes - 1).alias("length"))
-    return (later.unionByName(repeats(parts.filter(F.col("n") <= GROUP), min_bytes))
+    copied = later.select("id", "at", "places").unionByName(
+        sifted.filter("copy > 1").select("id", "at", "places"))
+    return (copied.select("id", "at", (F.col("places") + min_bytes - 1).alias("length"))
+            .unionByName(repeats(parts.filter(F.col("n") <= GROUP), min_bytes))
             .unionByName(repeats_by_hash(parts.filter(F.col("n") > GROUP), min_bytes, folder)))
 
 

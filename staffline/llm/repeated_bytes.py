@@ -138,15 +138,15 @@ def pieces(held: DataFrame, min_bytes: int) -> DataFrame:
     return map_batches(held, schema, rows)
 
 
-def common_anchors(every: DataFrame) -> DataFrame:
-    """Anchors that lead about a thousandth of all pieces or more, a few thousand at most.
+def common_anchors(every: DataFrame) -> list[int]:
+    """Anchors that lead about a thousandth of all pieces or more, so a thousand at most.
 
     A sample of rows finds them. Which ones it names decides only the way they are compared.
     """
     sample = every.sample(0.02, seed=1).select("anchor")
     least = max(sample.count() / 1000, 20)
-    return F.broadcast(sample.groupBy("anchor").agg(F.count("*").alias("n")).filter(F.col("n") > least)
-                       .select("anchor"))
+    return [a for a, _ in sample.groupBy("anchor").agg(F.count("*").alias("n"))
+            .filter(F.col("n") > least).collect()]
 
 
 def first_copies(rows: DataFrame, keys: list[str], folder: str) -> tuple[DataFrame, DataFrame]:
@@ -308,22 +308,21 @@ def later_places(held: DataFrame, min_bytes: int) -> DataFrame:
         return spark.read.parquet(f"{folder}/{name}")
 
     every = kept("pieces", pieces(held, min_bytes))
-    common = common_anchors(every)
-    first, later = first_copies(every.join(common, "anchor", "left_semi"), ["anchor", "print"],
-                                f"{folder}/common")
+    common = F.col("anchor").isin(common_anchors(every))
+    first, later = first_copies(every.filter(common), ["anchor", "print"], f"{folder}/common")
     # A part of the common anchors, so no more than those.
-    wide = F.broadcast(first.groupBy("anchor").agg(F.approx_count_distinct("print").alias("kinds"))
-                       .filter(F.col("kinds") > GROUP).select("anchor"))
+    kinds = first.groupBy("anchor").agg(F.approx_count_distinct("print").alias("kinds"))
+    wide = F.col("anchor").isin([a for a, _ in kinds.filter(F.col("kinds") > GROUP).collect()])
     by_anchor = Window.partitionBy("anchor")
     copies = Window.partitionBy("anchor", "print").orderBy("id", "at")
-    sifted = (every.join(common, "anchor", "left_anti").unionByName(first.join(wide, "anchor", "left_anti"))
+    sifted = (every.filter(~common).unionByName(first.filter(~wide))
               .repartition("anchor").withColumn("copy", F.dense_rank().over(copies))
               .withColumn("n", F.sum(F.when(F.col("copy") == 1, 1)).over(by_anchor))
               .withColumn("again", F.max("again").over(by_anchor))
               .filter("copy > 1 OR n > 1 OR again > 0"))
     sifted = kept("sifted", sifted.drop("print"))
     wanted = (sifted.filter("copy = 1 AND (n > 1 OR again > 0)").select("anchor", "id", "at", "places", "n")
-              .unionByName(first.join(wide, "anchor", "left_semi").select(
+              .unionByName(first.filter(wide).select(
                   "anchor", "id", "at", "places", F.lit(GROUP + 1).cast("bigint").alias("n"))))
     parts = kept("parts", with_bytes(held, wanted, min_bytes))
     copied = later.select("id", "at", "places").unionByName(

@@ -45,7 +45,7 @@ def made_up_texts(rng):
 def test_repeated_strings_go(spark, monkeypatch, least, group):
     if group:          # nearly every group counts as too large for one task
         monkeypatch.setattr(repeated_bytes, "GROUP", group)
-        monkeypatch.setattr(repeated_bytes, "common_anchors", lambda every: every.select("anchor").distinct())
+        monkeypatch.setattr(repeated_bytes, "common_anchors", lambda every: [r.anchor for r in every.select("anchor").distinct().collect()])
     rows = list(enumerate(made_up_texts(random.Random(least))))
     got = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in
            repeated_bytes.remove_repeats(spark.createDataFrame(rows, DOCS), least).collect()}

@@ -117,7 +117,8 @@ def csv_fields(line: ColumnOrName) -> Column:
         value = F.when(quoted, inner).otherwise(field)
         return F.when(value != "", value)
 
-    return F.transform(fields, clean)
+    plain = F.transform(F.split(text, ",", -1), lambda field: F.when(field != "", field))
+    return F.when(F.contains(text, F.lit('"')), F.transform(fields, clean)).otherwise(plain)
 
 
 def validate_year(year: str | int) -> int:

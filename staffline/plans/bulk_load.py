@@ -34,14 +34,20 @@ def typed_fields(fields: Column, spec: TableSpec) -> list[Column]:
     return columns
 
 
-def fault_of(fields: Column, spec: TableSpec) -> Column:
-    """What is wrong with a record, or NULL: ``field_count`` or ``bad_number``."""
-    numbers = [F.get(fields, F.lit(spec.columns.index(c))) for c in spec.id_columns]
+def parsed_records(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
+    """Every record with its typed ``row`` and what is wrong with it as ``reason``: ``field_count``,
+    ``bad_number`` or NULL."""
+    # The output of a generator is made once, not for every expression that uses it.
+    once = lambda column, name: F.explode(F.array(column)).alias(name)
+    records = read_records(spark, path).select("*", once(csv_fields("line"), "fields"))
+    records = records.select("*", once(F.struct(*typed_fields(F.col("fields"), spec)), "row"))
     unreadable = F.lit(False)
-    for number in numbers:
-        unreadable = unreadable | (number.isNotNull() & parse_id(number).isNull())
-    return (F.when(F.size(fields) != spec.field_count, F.lit("field_count"))
-            .when(unreadable, F.lit("bad_number")))
+    for c in spec.id_columns:
+        text = F.get("fields", F.lit(spec.columns.index(c)))
+        unreadable = unreadable | (text.isNotNull() & F.col(f"row.{c}").isNull())
+    reason = (F.when(F.size("fields") != spec.field_count, F.lit("field_count"))
+              .when(unreadable, F.lit("bad_number")))
+    return records.select("file_name", "line_no", "line", "row", reason.alias("reason"))
 
 
 def read_typed_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
@@ -49,13 +55,10 @@ def read_typed_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
 
     The query fails at a malformed record.
     """
-    spec = SPECS_BY_TABLE[table]
-    records = read_records(spark, path).select("file_name", "line_no", csv_fields("line").alias("fields"))
-    where = F.format_string(f"%s, line %d: malformed record for {table} (%s)", F.col("file_name"),
-                            F.col("line_no"), fault_of(F.col("fields"), spec))
-    checked = F.when(fault_of(F.col("fields"), spec).isNull(), F.col("fields")).otherwise(
-        F.raise_error(where))
-    return records.select(checked.alias("fields")).select(*typed_fields(F.col("fields"), spec))
+    records = parsed_records(spark, path, SPECS_BY_TABLE[table])
+    where = F.format_string(f"%s, line %d: malformed record for {table} (%s)", "file_name", "line_no", "reason")
+    checked = F.when(F.col("reason").isNull(), F.col("row")).otherwise(F.raise_error(where))
+    return records.select(checked.alias("row")).select("row.*")
 
 
 def bulk_load(spark: SparkSession, path: str, table: str, tx: Transaction,
@@ -67,11 +70,9 @@ def bulk_load(spark: SparkSession, path: str, table: str, tx: Transaction,
     """
     if not set_aside:
         return tx.write(table, read_typed_csv(spark, path, table))
-    spec = SPECS_BY_TABLE[table]
-    parsed = read_records(spark, path).withColumn("fields", csv_fields("line"))
-    parsed = tx.pin("bulk_records", parsed.withColumn("reason", fault_of(F.col("fields"), spec)))
+    parsed = tx.pin("bulk_records", parsed_records(spark, path, SPECS_BY_TABLE[table]))
     tx.write("rejected_records", parsed.where(F.col("reason").isNotNull()))
-    return tx.write(table, parsed.where(F.col("reason").isNull()).select(*typed_fields(F.col("fields"), spec)))
+    return tx.write(table, parsed.where(F.col("reason").isNull()).select("row.*"))
 
 
 def load_landing_folder(spark: SparkSession, root: str, tx: Transaction) -> DataFrame:

@@ -1,8 +1,9 @@
 """Quality classifier: attention-based multiple-instance learning over the passages of a text.
 
-A text is a bag of passages. Each passage is encoded from the shape of its characters: how often
-each class of character follows another, and how much of it repeats. Gated attention, learned from
-the documents' labels alone, weighs the passages, and the weighted representation is scored.
+A text is a bag of passages. Each passage is encoded from its words, hashed into cells, from how often
+each class of character follows another, and from how much of it repeats. Gated attention, learned
+from the documents' labels alone, weighs the passages, and the weighted representation is scored.
+A text's score does not depend on the rows around it, and long texts are encoded piece by piece.
 
 Null and empty texts have one empty passage and get a score like any other. Without labels of both
 kinds every score is the share of good labels, or 1 if there are none. An empty table gives an
@@ -24,8 +25,9 @@ from staffline.llm.batches import keyed_text, map_batches, slices
 PASSAGE_BYTES = 2048
 SLICE_BYTES = 1 << 20
 CELLS = 1024
+WORD_CELLS = 256
 N_CLASSES = 16
-FEATURES = N_CLASSES ** 2 + 2
+FEATURES = N_CLASSES ** 2 + WORD_CELLS + 2
 
 
 def character_class(b: int) -> int:
@@ -38,6 +40,49 @@ def character_class(b: int) -> int:
 CLASS = np.array([character_class(b) for b in range(256)], np.int64)
 
 
+LOWER = np.frombuffer(bytes(range(256)).lower(), np.uint8)
+BLANK = np.isin(np.arange(256), list(b" \t\n\x0b\x0c\r"))
+MIX = np.uint64(0x9E3779B97F4A7C15)
+POWERS = np.cumprod(np.full(SLICE_BYTES + 1, MIX), dtype=np.uint64)
+
+
+def word_hashes(data: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of every word, upper and lower case alike, and the passage that holds it."""
+    inside = np.concatenate([[False], ~BLANK[data], [False]])
+    other = np.concatenate([[True], owner[1:] != owner[:-1], [True]])
+    first = np.flatnonzero(inside[1:] & (~inside[:-1] | other))
+    end = np.flatnonzero(inside[:-1] & (~inside[1:] | other))
+    # Sums of bytes times falling powers; a last power brings words at all places to one scale.
+    falling = (LOWER[data].astype(np.uint64) + np.uint64(1)) * POWERS[::-1][:len(data)]
+    sums = np.append(np.uint64(0), np.cumsum(falling, dtype=np.uint64))
+    return (sums[end] - sums[first]) * POWERS[first], owner[first]
+
+
+def encode_block(data: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Features of neighbouring passages, each from its own bytes alone."""
+    n = len(lengths)
+    owner = np.repeat(np.arange(n), lengths)
+    kind = CLASS[data]
+    within = owner[1:] == owner[:-1]
+    pairs = np.bincount((owner[1:] * N_CLASSES ** 2 + kind[:-1] * N_CLASSES + kind[1:])[within],
+                        minlength=n * N_CLASSES ** 2).reshape(n, -1)
+    hashes, holder = word_hashes(data, owner)
+    cells = (hashes ^ hashes >> np.uint64(32)) * MIX >> np.uint64(56)
+    words = np.bincount(holder * WORD_CELLS + cells.astype(np.int64), minlength=n * WORD_CELLS).reshape(n, -1)
+    # Six-byte pieces fall into cells; few used cells mean that the passage repeats itself.
+    wide = data.astype(np.uint64)
+    piece = np.zeros(max(len(data) - 5, 0), np.uint64)
+    for k in range(6):
+        piece = piece << np.uint64(8) | wide[k:len(data) - 5 + k]
+    piece = (piece * MIX >> np.uint64(54)).astype(np.int64)
+    whole = owner[:len(piece)] == owner[5:]
+    used = (np.bincount((owner[:len(piece)] * CELLS + piece)[whole], minlength=n * CELLS)
+            .reshape(n, CELLS) > 0).sum(1)
+    expected = CELLS * (1 - np.exp(-lengths / CELLS))
+    shares = [np.sqrt(c / np.maximum(c.sum(1, keepdims=True), 1)) for c in (pairs, words)]
+    return np.column_stack([*shares, used / np.maximum(expected, 1), np.log(lengths) / 8]).astype(np.float32)
+
+
 def encode_passages(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Features of all passages, and the number of passages per text."""
     coded = [t.encode("utf-8", "surrogatepass") or b"\n" for t in texts]
@@ -46,22 +91,11 @@ def encode_passages(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     lengths = np.full(bags.sum(), PASSAGE_BYTES)
     lengths[np.cumsum(bags) - 1] = sizes - (bags - 1) * PASSAGE_BYTES
     data = np.frombuffer(b"".join(coded), np.uint8)
-    owner = np.repeat(np.arange(len(lengths)), lengths)
-    kind = CLASS[data]
-    pairs = np.bincount(owner[1:] * N_CLASSES ** 2 + kind[:-1] * N_CLASSES + kind[1:],
-                        minlength=len(lengths) * N_CLASSES ** 2).reshape(len(lengths), -1)
-    # Six-byte pieces fall into cells; few used cells mean that the passage repeats itself.
-    wide = data.astype(np.uint64)
-    piece = np.zeros(max(len(data) - 5, 0), np.uint64)
-    for k in range(6):
-        piece = piece << np.uint64(8) | wide[k:len(data) - 5 + k]
-    piece = (piece * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(54)).astype(np.int64)
-    used = (np.bincount(owner[:len(piece)] * CELLS + piece, minlength=len(lengths) * CELLS)
-            .reshape(len(lengths), CELLS) > 0).sum(1)
-    expected = CELLS * (1 - np.exp(-lengths / CELLS))
-    share = np.sqrt(pairs / np.maximum(pairs.sum(1, keepdims=True), 1))
-    return np.column_stack([share, used / np.maximum(expected, 1),
-                            np.log(lengths) / 8]).astype(np.float32), bags
+    ends = np.append(0, np.cumsum(lengths))
+    step = SLICE_BYTES // PASSAGE_BYTES
+    blocks = [encode_block(data[ends[i]:ends[min(i + step, len(lengths))]], lengths[i:i + step])
+              for i in range(0, len(lengths), step)]
+    return np.concatenate(blocks), bags
 
 
 def sigmoid(x: np.ndarray) -> np.ndarray:
@@ -96,6 +130,25 @@ class QualityModel:
         return self.forward(passages, bags)["y"].astype(float)
 
 
+def gradients(model: QualityModel, passages: np.ndarray, bags: np.ndarray, labels: np.ndarray,
+              importance: np.ndarray) -> dict[str, np.ndarray]:
+    """How the weighted log loss of the documents' labels changes with each weight."""
+    p, f = model.weights, model.forward(passages, bags)
+    error = (f["y"] - labels) * importance
+    grad = {"o": np.append(error @ f["z"], error.sum())}
+    dz = np.repeat(error[:, None] * p["o"][:-1], bags, axis=0)
+    by_weight = (dz * f["h"]).sum(1)
+    mean = np.repeat(np.add.reduceat(f["weight"] * by_weight, np.cumsum(bags) - bags), bags)
+    raw = f["weight"] * (by_weight - mean)
+    grad["a"] = raw @ (f["t"] * f["g"])
+    dt = raw[:, None] * p["a"] * f["g"] * (1 - f["t"] ** 2)
+    dg = raw[:, None] * p["a"] * f["t"] * f["g"] * (1 - f["g"])
+    grad["v"], grad["u"] = f["h"].T @ dt, f["h"].T @ dg
+    dh = f["weight"][:, None] * dz + dt @ p["v"].T + dg @ p["u"].T
+    grad["w"] = f["x"].T @ (dh * (1 - f["h"] ** 2))
+    return grad
+
+
 def train(passages: np.ndarray, bags: np.ndarray, labels: np.ndarray, importance: np.ndarray,
           hidden: int = 24, gate: int = 12, steps: int = 300, rate: float = 0.02,
           decay: float = 1e-3) -> QualityModel:
@@ -107,21 +160,8 @@ def train(passages: np.ndarray, bags: np.ndarray, labels: np.ndarray, importance
     p = model.weights
     moments = {k: (np.zeros_like(v), np.zeros_like(v)) for k, v in p.items()}
     importance = importance / importance.sum()
-    starts = np.cumsum(bags) - bags
     for step in range(1, steps + 1):
-        f = model.forward(passages, bags)
-        error = (f["y"] - labels) * importance
-        grad = {"o": np.append(error @ f["z"], error.sum())}
-        dz = np.repeat(error[:, None] * p["o"][:-1], bags, axis=0)
-        by_weight = (dz * f["h"]).sum(1)
-        mean = np.repeat(np.add.reduceat(f["weight"] * by_weight, starts), bags)
-        raw = f["weight"] * (by_weight - mean)
-        grad["a"] = raw @ (f["t"] * f["g"])
-        dt = raw[:, None] * p["a"] * f["g"] * (1 - f["t"] ** 2)
-        dg = raw[:, None] * p["a"] * f["t"] * f["g"] * (1 - f["g"])
-        grad["v"], grad["u"] = f["h"].T @ dt, f["h"].T @ dg
-        dh = f["weight"][:, None] * dz + dt @ p["v"].T + dg @ p["u"].T
-        grad["w"] = f["x"].T @ (dh * (1 - f["h"] ** 2))
+        grad = gradients(model, passages, bags, labels, importance)
         for k, g in grad.items():
             g = g + decay * p[k] / 10
             first, second = moments[k]
@@ -132,10 +172,12 @@ def train(passages: np.ndarray, bags: np.ndarray, labels: np.ndarray, importance
     return model
 
 
-def fit(docs: DataFrame, labels: DataFrame, sample_per_label: int = 1500, id_col: str = "doc_id",
-        text_col: str = "text", label_col: str = "quality") -> QualityModel:
+def fit(docs: DataFrame, labels: DataFrame, sample_per_label: int = 1500, passages_per_text: int = 16,
+        id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality") -> QualityModel:
     """Learn from at most ``sample_per_label`` labelled documents of either kind.
 
+    Of a longer text, ``passages_per_text`` passages spread over its whole length are learned from.
+
     ``labels`` has ``id_col`` and ``label_col``, 1 for good text. The sample is weighted back to the
     share of each label among all labels.
     """
@@ -149,10 +191,13 @@ def fit(docs: DataFrame, labels: DataFrame, sample_per_label: int = 1500, id_col
     sample = keyed_text(docs, id_col, text_col).join(F.broadcast(drawn[0].union(drawn[1])), "id")
 
     def rows(batches):
-        for batch in batches:
-            passages, bags = encode_passages(batch.column(1).to_pylist())
-            yield [np.repeat(batch.column(0).to_numpy(), bags), np.repeat(batch.column(2).to_numpy(), bags),
-                   [p.tobytes() for p in passages]]
+        for whole in batches:
+            for batch in slices(whole, "text", SLICE_BYTES):
+                passages, bags = encode_passages(batch.column(1).to_pylist())
+                starts, taken = np.cumsum(bags) - bags, np.minimum(bags, passages_per_text)
+                at = [s + k * n // m for s, n, m in zip(starts, bags, taken) for k in range(m)]
+                yield [np.repeat(batch.column(0).to_numpy(), taken), np.repeat(batch.column(2).to_numpy(), taken),
+                       [passages[i].tobytes() for i in at]]
 
     schema = "id long, label long, passage binary"
     found = sorted(map_batches(sample.select(F.xxhash64("id").alias("id"), "text",

@@ -124,6 +124,64 @@ def test_quality_of_unseen_texts(spark, invented):
     assert all((got[i] >= 0.7) == bool(rows[i][2]) for i in range(40, 60)) and 0 <= got[90] <= 1
 
 
+def test_quality_of_a_text_does_not_depend_on_its_neighbours(invented, monkeypatch):
+    texts = [t for t, _ in invented[:20]] + ["", "x", "a\nb" * 3000, "é" * 2047]
+    together, bags = quality.encode_passages(texts)
+    alone = np.concatenate([quality.encode_passages([t])[0] for t in texts])
+    assert np.array_equal(together, alone) and len(together) == bags.sum()
+    monkeypatch.setattr(quality, "SLICE_BYTES", 2 * quality.PASSAGE_BYTES)
+    assert np.array_equal(together, quality.encode_passages(texts)[0])
+
+
+def test_equal_words_have_equal_hashes():
+    text = b"Ab ab\tabc  cab AB ab"
+    data = np.frombuffer(text, np.uint8)
+    hashes, owner = quality.word_hashes(data, np.repeat([0, 1], [len(text) - 1, 1]))
+    words = [w.lower() for w in text[:-1].split()] + [b"b"]
+    assert len(hashes) == len(words) and owner.tolist() == [0] * (len(words) - 1) + [1]
+    assert [[a == b for a in words] for b in words] == [[a == b for a in hashes] for b in hashes]
+
+
+def test_attention_and_gradients_against_a_slow_version():
+    rng = np.random.default_rng(5)
+    bags, labels, importance = np.array([1, 3, 2]), np.array([1, 0, 1]), np.array([0.2, 0.5, 0.3])
+    passages = rng.normal(0, 1, (6, 4))
+    shapes = {"w": (5, 3), "v": (3, 2), "u": (3, 2), "a": 2, "o": 4}
+    model = quality.QualityModel(np.zeros(4), np.ones(4), {k: rng.normal(0, 1, n) for k, n in shapes.items()})
+
+    def loss():
+        p, total, at = model.weights, 0.0, 0
+        for n, label, weight in zip(bags, labels, importance):
+            hidden = [np.tanh(np.append(x, 1) @ p["w"]) for x in passages[at:at + n]]
+            raw = [np.exp(sum(np.tanh(h @ p["v"]) / (1 + np.exp(-h @ p["u"])) * p["a"])) for h in hidden]
+            whole = sum(r / sum(raw) * h for r, h in zip(raw, hidden))
+            y = 1 / (1 + np.exp(-(whole @ p["o"][:-1] + p["o"][-1])))
+            total -= weight * np.log(y if label else 1 - y)
+            at += n
+        return total
+
+    for name, grad in quality.gradients(model, passages, bags, labels, importance).items():
+        for i in np.ndindex(grad.shape):
+            value, sides = model.weights[name][i], []
+            for step in (1e-5, -1e-5):
+                model.weights[name][i] = value + step
+                sides.append(loss())
+            model.weights[name][i] = value
+            assert np.isclose(grad[i], (sides[0] - sides[1]) / 2e-5, atol=1e-7)
+
+
+def test_quality_tells_words_of_equal_shape_apart(spark):
+    rng = np.random.default_rng(6)
+    words = (["bad", "dog", "pit", "run"], ["tub", "gap", "rid", "pod"])
+    rows = [(i, " ".join(rng.choice(words[i % 2], 80)), i % 2) for i in range(120)]
+    docs = spark.createDataFrame([r[:2] for r in rows] + [(200, None)], "doc_id long, text string")
+    labels = spark.createDataFrame([(r[0], r[2]) for r in rows if r[0] < 80], "doc_id long, quality int")
+    model = quality.fit(docs, labels)
+    got = {r.doc_id: r.score for r in quality.score(docs, model).collect()}
+    assert all((got[i] >= 0.7) == bool(i % 2) for i in range(80, 120))
+    assert quality.score(docs.limit(0), model).count() == 0
+
+
 def test_quality_without_labels(spark):
     docs = table(spark, ["a", None])
     model = quality.fit(docs, spark.createDataFrame([], "doc_id long, quality int"))

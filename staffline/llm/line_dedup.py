@@ -1,17 +1,22 @@
 """Drop lines that repeat across documents, with levelled sorted runs of line hashes.
 
-Documents are taken in batches, largest ids first. The store keeps every line key once, in sorted
-runs: a batch merge-anti-joins the runs, adds its new keys as a run of its own, and notes how
-often it met known ones. Whenever a level holds ``fanout`` runs they are compacted into one run
-of the next level, so a key is rewritten a logarithmic number of times.
+Documents are taken in batches. The store keeps every line key once, in sorted runs: a batch
+merge-anti-joins the runs, adds its new keys as a run of its own, and notes how often it met known
+ones. Whenever a level holds more than ``fanout`` runs they are compacted into one run of the next
+level, so a key is rewritten a logarithmic number of times. Batches and runs lie in the same
+buckets: each batch is shuffled once, and the runs never again.
 
 A line's key is the line without ASCII white space at its ends and with A-Z in lower case. Null
-and empty texts have one empty line. Rows without an id neither count nor lose lines; rows with
-the same id count as one document. An empty table gives an empty table.
+and empty texts have one empty line. Ids may have any type that can be ordered. Rows without an id
+neither count nor lose lines; rows with the same id count as one document. An empty table gives an
+empty table.
 """
 
 from __future__ import annotations
 
+import uuid
+from functools import reduce
+
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,51 +41,50 @@ def line_keys(text: str, min_chars: int) -> list[bytes | None]:
 
 
 class LineRuns:
-    """The keys of all batches so far, each once, with its document count and largest id."""
+    """The keys of all batches so far, each once, with the document count and largest id of the
+    batch that brought it; ``repeats`` holds the same for keys that a batch found known."""
 
     def __init__(self, spark: SparkSession, folder: str, fanout: int = 2):
         self.spark, self.folder, self.fanout = spark, folder, fanout
-        self.levels: list[list[str]] = []
-        self.repeats: list[str] = []
+        self.buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        self.levels: list[list[DataFrame]] = [[]]
+        self.repeats: list[DataFrame] = []
         self.written = 0
 
-    def _write(self, keys: DataFrame) -> str:
+    def _write(self, keys: DataFrame) -> DataFrame:
         self.written += 1
-        path = f"{self.folder}/run-{self.written}"
-        keys.sortWithinPartitions("key").write.parquet(path)
-        return path
+        name = f"line_run_{uuid.uuid4().hex}"
+        (keys.write.format("parquet").bucketBy(self.buckets, "key").sortBy("key")
+         .option("path", f"{self.folder}/run-{self.written}").saveAsTable(name))
+        run = self.spark.table(name)
+        self.spark.sql(f"DROP TABLE {name}")     # only its name; the files stay and are read
+        return run
 
-    def runs(self) -> list[str]:
-        return [path for level in self.levels for path in level]
+    def runs(self) -> list[DataFrame]:
+        return [run for level in self.levels for run in level]
 
     def add(self, batch: DataFrame) -> None:
-        """Add a batch of ``key``, ``n_docs``, ``last``; its ids must be below earlier ones."""
-        if not self.runs():
-            self.levels = [[self._write(batch)]]
-            return
-        known = self.spark.read.parquet(*self.runs())
-        self.repeats.append(self._write(batch.join(known, "key", "left_semi")))
-        self.levels[0].append(self._write(batch.join(known, "key", "left_anti")))
+        """Add a batch of ``key``, ``n_docs``, ``last``; no document may be in two batches."""
+        new = batch = self._write(batch)
+        if self.runs():
+            for run in self.runs():
+                new = new.join(run, "key", "left_anti")
+            new = self._write(new)
+            self.repeats.append(batch.join(new, "key", "left_anti"))
+        self.levels[0].append(new)
         for i, level in enumerate(self.levels):
             if len(level) <= self.fanout:
                 break
-            merged = self._write(self.spark.read.parquet(*level).repartition("key"))
-            self.levels[i] = []
             if i + 1 == len(self.levels):
                 self.levels.append([])
-            self.levels[i + 1].append(merged)
+            self.levels[i + 1].append(self._write(reduce(DataFrame.union, level)))
+            self.levels[i] = []
 
     def repeated(self, min_docs: int) -> DataFrame:
         """Keys found in at least ``min_docs`` documents, with the largest id that holds each."""
-        first = self.spark.read.parquet(*self.runs())
-        if self.repeats:
-            again = (self.spark.read.parquet(*self.repeats).groupBy("key")
-                     .agg(F.sum("n_docs").alias("more")))
-            first = first.join(again, "key", "left")
-        else:
-            first = first.withColumn("more", F.lit(0))
-        return first.filter(F.col("n_docs") + F.coalesce("more", F.lit(0)) >= min_docs).select(
-            "key", "last")
+        found = reduce(DataFrame.union, self.runs() + self.repeats)
+        return (found.groupBy("key").agg(F.sum("n_docs").alias("n_docs"), F.max("last").alias("last"))
+                .filter(F.col("n_docs") >= min_docs).select("key", "last"))
 
 
 def repeated_lines(docs: DataFrame, min_chars: int, min_docs: int, batches: int,
@@ -102,13 +106,11 @@ def repeated_lines(docs: DataFrame, min_chars: int, min_docs: int, batches: int,
 
     schema = StructType([StructField("id", id_type), StructField("key", BinaryType())])
     held = keyed_text(docs, id_col, text_col).filter("id IS NOT NULL")
-    cuts = held.approxQuantile("id", [k / batches for k in range(1, batches)], 0.02)
-    turn = sum((F.when(F.col("id") <= c, 1).otherwise(0) for c in set(cuts)), F.lit(0))
-    map_batches(held, schema, rows).withColumn("turn", turn).write.partitionBy("turn").parquet(
-        f"{folder}/lines")
-    lines = spark.read.schema("id long, key binary, turn int").parquet(f"{folder}/lines")
+    map_batches(held, schema, rows).withColumn("turn", F.expr(f"pmod(xxhash64(id), {batches})")).write.partitionBy(
+        "turn").parquet(f"{folder}/lines")
+    lines = spark.read.schema(schema.add("turn", LongType())).parquet(f"{folder}/lines")
     store = LineRuns(spark, folder)
-    for k in range(len(set(cuts)) + 1):
+    for k in range(batches):
         store.add(lines.filter(F.col("turn") == k).groupBy("key").agg(
             F.countDistinct("id").alias("n_docs"), F.max("id").alias("last")))
     return (lines.join(store.repeated(min_docs), "key").filter("id <> last")

@@ -7,6 +7,7 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 import corpus_pipeline
@@ -79,6 +80,31 @@ def test_lines_repeated_in_three_documents(spark):
     assert line_dedup.drop_repeated_lines(table(spark, [])).count() == 0
 
 
+def test_line_runs_stay_in_their_buckets(spark, scratch):
+    rng = random.Random(9)
+    store, held = line_dedup.LineRuns(spark, scratch), defaultdict(set)
+    for batch in range(7):
+        rows = {(rng.randrange(60), f"{batch}-{rng.randrange(5)}") for _ in range(40)}
+        for key, doc in rows:
+            held[key].add(doc)
+        df = spark.createDataFrame([(bytes([k]), d) for k, d in rows], "key binary, id string")
+        store.add(df.groupBy("key").agg(F.countDistinct("id").alias("n_docs"), F.max("id").alias("last")))
+    got = {r.key[0]: r["last"] for r in store.repeated(3).collect()}
+    assert got == {k: max(d) for k, d in held.items() if len(d) >= 3}
+    keys = [r.key for run in store.runs() for r in run.collect()]
+    assert len(keys) == len(set(map(bytes, keys))) == len(held) and len(store.runs()) < 7
+    one, *others = store.runs()
+    joined = one.hint("merge").join(others[0].hint("merge"), "key", "left_anti")
+    assert "Exchange" not in joined._jdf.queryExecution().executedPlan().toString()
+
+
+def test_repeated_lines_of_documents_with_text_ids(spark):
+    line = "a line that four documents share"
+    docs = spark.createDataFrame([(i, f"{i}\n{line}") for i in ("b", "a", "d", "c")], "doc_id string, text string")
+    got = {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(docs).collect()}
+    assert got == {"a": "a", "b": "b", "c": "c", "d": f"d\n{line}"}
+
+
 def test_cleaned_documents_keep_rows_and_columns(spark):
     line = "a line that three documents share"
     rows = [(1, f"{line}\none", 10), (1, f"{line}\none", 10), (2, f"two\n{line}", 20), (3, line, 30),

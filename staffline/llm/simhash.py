@@ -3,7 +3,9 @@
 Two fingerprints within ``max_bits`` differing bits share a variant that lies within half that
 distance of both. Every distinct fingerprint therefore emits all its variants within half the
 distance, variants meet by a shuffle on their leading bits, and fingerprints that share a variant
-are linked. A task writes one link per fingerprint and group, never all pairs of a group.
+are linked. A task writes one link per fingerprint and group, never all pairs of a group. Groups
+that grow too large, as fingerprints of one family share their leading bits, are dealt again by
+further bits.
 
 Texts are lower-cased in A-Z and cut at ASCII white space. Null, empty and blank texts have the
 fingerprint zero and are linked like any other; an empty table gives an empty table; rows without
@@ -12,7 +14,7 @@ an id keep a null component unless their fingerprint is linked to one with an id
 
 from __future__ import annotations
 
-from functools import lru_cache
+from functools import lru_cache, reduce
 from itertools import combinations
 
 import numpy as np
@@ -30,7 +32,10 @@ SEED = 42
 BITS = 64
 BLOCK = 1 << 16
 LANES = np.uint64(0x0101010101010101)
-BUCKET_ROWS = 50_000
+BUCKET_ROWS = 50_000                         # on average
+MOST_BUCKET_ROWS = 400_000                   # beyond it, a bucket is dealt again
+DEEPER_BITS = 8
+MOST_DEALT_BITS = 56                         # few enough distinct fingerprints lie near so long a prefix
 VARIANTS_AT_ONCE = 4_000_000
 
 
@@ -129,29 +134,48 @@ def roots(n: int, pairs: np.ndarray) -> np.ndarray:
 
 
 def prefix_bits(n: int, half: int) -> int:
-    """Leading bits to deal variants by, so that a bucket gets about BUCKET_ROWS fingerprints."""
+    """Leading bits to deal variants by, so that a bucket gets about BUCKET_ROWS fingerprints.
+
+    There are at least 256 buckets, to give a cluster's tasks work.
+    """
     for bits in range(8, 32):
         if n * len(flips(bits, half)[0]) <= BUCKET_ROWS << bits:
             break
     return bits
 
 
-def near_links(prints: DataFrame, n: int, max_bits: int) -> DataFrame:
-    """Links ``a``, ``b`` that join all distinct fingerprints ``print`` within ``max_bits`` bits."""
-    half = (max_bits + 1) // 2
-    lead = prefix_bits(n, half)
-    low = BITS - lead
+DEALT = StructType([StructField("bucket", LongType()), StructField("print", LongType()),
+                    StructField("left", IntegerType())])
+
 
-    def deal(batches):
-        masks, used = flips(lead, half)
+def deal(rows: DataFrame, depth: int, more: int) -> DataFrame:
+    """Deal variants, known up to their leading ``depth`` bits, by ``more`` further bits.
+
+    ``bucket`` is what the variants begin with, ``left`` how many later bits may still flip.
+    """
+    low = np.uint64(BITS - depth - more)
+
+    def dealt(batches):
         for batch in batches:
-            values = batch.column(0).to_numpy().view(np.uint64)
-            for part in np.array_split(values, 1 + len(values) * len(masks) // 1_000_000):
-                buckets = (part[:, None] >> np.uint64(low)) ^ masks
-                yield [buckets.ravel().astype(np.int32), np.repeat(part, len(masks)).view(np.int64),
-                       np.tile(half - used, len(part)).astype(np.int32)]
+            bucket, own = (batch.column(n).to_numpy().view(np.uint64) for n in (0, 1))
+            left = batch.column(2).to_numpy()
+            begin = bucket << np.uint64(more) | own >> low & np.uint64((1 << more) - 1)
+            for rest in np.unique(left).tolist():
+                at = np.flatnonzero(left == rest)
+                masks, used = flips(more, rest)
+                for part in np.array_split(at, 1 + len(at) * len(masks) // 1_000_000):
+                    yield [(begin[part, None] ^ masks).ravel().view(np.int64),
+                           np.repeat(own[part], len(masks)).view(np.int64),
+                           np.tile(rest - used, len(part)).astype(np.int32)]
+
+    return map_batches(rows, DEALT, dealt)
 
-    def meet(table: pa.Table) -> pa.Table:
+
+def meet(dealt: DataFrame, depth: int, max_bits: int) -> DataFrame:
+    """Links between the fingerprints of each bucket whose variants meet."""
+    low, half = BITS - depth, (max_bits + 1) // 2
+
+    def links(table: pa.Table) -> pa.Table:
         values = table.column("print").to_numpy()
         own = values.view(np.uint64)
         pairs = linked(own & np.uint64((1 << low) - 1), table.column("left").to_numpy().astype(np.int64),
@@ -161,10 +185,29 @@ def near_links(prints: DataFrame, n: int, max_bits: int) -> DataFrame:
         at = np.flatnonzero(root != np.arange(len(root)))
         return pa.table({"a": values[at], "b": values[root[at]]})
 
-    dealt = map_batches(prints.select("print"), StructType([
-        StructField("bucket", IntegerType()), StructField("print", LongType()),
-        StructField("left", IntegerType())]), deal)
-    return dealt.groupBy("bucket").applyInArrow(meet, "a long, b long")
+    return dealt.groupBy("bucket").applyInArrow(links, "a long, b long")
+
+
+def near_links(prints: DataFrame, n: int, max_bits: int) -> DataFrame:
+    """Links ``a``, ``b`` that join all distinct fingerprints ``print`` within ``max_bits`` bits."""
+    spark, half = prints.sparkSession, (max_bits + 1) // 2
+    folder = new_work_dir(spark, "simhash-buckets")
+    rows = prints.select(F.lit(0).cast("bigint").alias("bucket"), "print", F.lit(half).alias("left"))
+    depth, more, found = 0, prefix_bits(n, half), []
+    while True:
+        dealt, depth = deal(rows, depth, more), depth + more
+        if n <= MOST_BUCKET_ROWS or depth >= MOST_DEALT_BITS:    # a bucket holds a fingerprint once
+            break
+        dealt.groupBy("bucket").count().filter(F.col("count") > MOST_BUCKET_ROWS).select("bucket").write.parquet(
+            f"{folder}/large-{depth}")
+        large = spark.read.parquet(f"{folder}/large-{depth}")
+        if large.isEmpty():
+            break
+        found.append(meet(dealt.join(large, "bucket", "left_anti"), depth, max_bits))
+        dealt.join(large, "bucket", "left_semi").write.parquet(f"{folder}/rows-{depth}")
+        rows = spark.read.parquet(f"{folder}/rows-{depth}")
+        more = min(DEEPER_BITS, MOST_DEALT_BITS - depth)
+    return reduce(DataFrame.union, found, meet(dealt, depth, max_bits))
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4,

@@ -137,6 +137,29 @@ def test_odd_distances_lose_no_link(spark):
         assert (simhash.roots(len(values), np.array(links)) == simhash.roots(len(values), np.array(close))).all()
 
 
+def test_a_large_family_of_near_fingerprints_is_dealt_again(spark, monkeypatch):
+    rng = random.Random(10)
+    base = rng.getrandbits(64)
+    values = {base}
+    while len(values) < 1500:    # one family: all begin alike, and most differ in a few late bits
+        p = rng.choice([base, *list(values)[:200]])
+        for bit in rng.sample(range(44), rng.randint(1, 6)):
+            p ^= 1 << bit
+        values.add(p)
+    values = np.array(sorted(values), np.uint64)
+    close = np.argwhere(np.triu(np.bitwise_count(values[:, None] ^ values) <= 4, 1))
+    signed = values.view(np.int64).tolist()
+    number = {v: i for i, v in enumerate(signed)}
+    monkeypatch.setattr(simhash, "MOST_BUCKET_ROWS", 200)
+    sizes, meet = [], simhash.meet
+    monkeypatch.setattr(simhash, "meet", lambda dealt, depth, most: sizes.append(
+        (depth, dealt.groupBy("bucket").count().agg(F.max("count")).first()[0])) or meet(dealt, depth, most))
+    found = simhash.near_links(spark.createDataFrame([(v,) for v in signed], "print long"), len(values), 4)
+    links = np.array([(number[r.a], number[r.b]) for r in found.collect()])
+    assert (simhash.roots(len(values), links) == simhash.roots(len(values), close)).all()
+    assert len(sizes) > 2 and all(n is None or n <= 200 for depth, n in sizes if depth < simhash.MOST_DEALT_BITS)
+
+
 @pytest.mark.parametrize("at_once", [4_000_000, 3_000])
 def test_balls_meet_for_every_close_pair(monkeypatch, at_once):
     monkeypatch.setattr(simhash, "VARIANTS_AT_ONCE", at_once)

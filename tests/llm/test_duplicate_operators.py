@@ -8,10 +8,12 @@ from collections import defaultdict
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 from xxhash import xxh64_intdigest
 
 import corpus_pipeline
 from staffline.llm import decontamination, exact_dedup, line_dedup, simhash
+from staffline.llm.jobs import tokenizer_file
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -239,6 +241,35 @@ def test_one_block_of_items_is_held_at_a_time(spark, monkeypatch):
     assert before == [0, 0, 0]
 
 
+def test_pipeline_drops_what_each_stage_should(spark, scratch):
+    rng = random.Random(11)
+    # Made up for the test: 40 texts of prose, then 40 of symbols that the labels call bad.
+    texts = [prose(rng, 150) for _ in range(40)] + [
+        " ".join("".join(rng.choices("#*%|$ 0123", k=6)) for _ in range(150)) for _ in range(40)]
+    line, item = prose(rng, 8), prose(rng, 40)
+    want = dict(enumerate(texts[:40]))
+    for i in (1, 2, 3):
+        texts[i] = f"{texts[i]}\n{line}"
+    want[3] = texts[3]                       # the largest id keeps the shared line
+    texts[34] = texts[4] + " "               # a copy of a text with a smaller id
+    texts[5] = f"{texts[5]} {item} {texts[5]}"
+    del want[34], want[5]
+    table(spark, texts).write.parquet(f"{scratch}/documents.parquet")
+    spark.createDataFrame([(i, int(i < 40)) for i in range(80) if i % 40 < 30], "doc_id long, quality long"
+                          ).write.parquet(f"{scratch}/labels.parquet")
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    docs, left = spark.read.parquet(f"{scratch}/documents.parquet"), []
+    for n, (_, stage) in enumerate(corpus_pipeline.STAGES):
+        stage(spark, docs, scratch).write.parquet(f"{scratch}/stage-{n}")
+        docs = spark.read.parquet(f"{scratch}/stage-{n}")
+        left.append({r.doc_id for r in docs.select("doc_id").collect()})
+    good = set(range(40))
+    assert left == [good, good, good - {34}, good - {34, 5}, good - {34, 5}]
+    library = Tokenizer.from_file(tokenizer_file())
+    assert {r.doc_id: np.frombuffer(bytes(r.tokens), "<u4").tolist() for r in docs.collect()} == {
+        i: library.encode(t, add_special_tokens=False).ids for i, t in want.items()}
+
+
 def test_pipeline_on_odd_documents(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/sf0.001/documents.parquet").limit(0)
     for _, stage in corpus_pipeline.STAGES[:-1]:

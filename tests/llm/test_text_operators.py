@@ -218,7 +218,7 @@ def test_page_text(spark):
 
 @pytest.mark.parametrize("tag", [
     '<svg class="i"/>', "<svg/>", '<svg d="a>b" />', "<svg-icon name='x'></svg-icon>", "<select-box>",
-    "<template-part/>", '<svg d="/>"><p>drawn</p></svg>', "<script>var a = '<p>';</script type=x>",
+    "<template-part/>", '<svg d="/>"><text>drawn</text></svg>', "<script>var a = '<p>';</script type=x>",
     "<SELECT><option>drawn</SELECT\n>"])
 def test_text_after_skipped_and_similar_elements(tag):
     blocks = html_text.parse([f"<p>before</p>{tag}<p>after</p><p>end</p>"]).blocks
@@ -242,6 +242,7 @@ def test_empty_tables(spark):
     ("a <ins>new</ins> word", ["a new word"]),
     ("a</p><svg><path d='x'><p>the rest", ["a", "the rest"]),
     ("a <svg><title>t</title><path/></svg> b", ["a b"]),
+    ("a</p><svg d='/>'><p>no drawing</p></svg><p>b", ["a", "no drawing", "b"]),
     ("a</p><select><option>1<option>2<p>the rest", ["a", "the rest"]),
     ("one<br>two</p>three<hr>four", ["one two", "three", "four"])])
 def test_only_block_elements_end_a_block(html, lines):

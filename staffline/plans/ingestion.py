@@ -22,14 +22,15 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staffline.functions.parsing import parse_hire_time, parse_id
 from staffline.operators.dedup import keep_first
 from staffline.operators.landing import file_totals, latest_copies
 from staffline.operators.merge import anti_join_keys, upsert
-from staffline.operators.ordering import lowest, with_position
+from staffline.operators.ordering import TOP_K_ROWS, lowest, with_position
+from staffline.plans.tick_plan import deal_ids
 from staffline.schemas import DEFAULT_BATCH_SIZE, EMPLOYEE_COLUMNS, LANDED_FIELDS
 from staffline.sources.id_index import TABLE, IdIndex
 from staffline.sources.store import StateStore, Transaction, tick_literal
@@ -46,6 +47,9 @@ INGESTION_TABLES = ("hired_employees", "staged_rows", "file_totals", "file_progr
 
 STEPS = ("totals", "staging", "target", "progress", "finished")
 
+# The end of what no later tick changes.
+FOR_GOOD = (1 << 63) - 1
+
 
 def known_ids(staged: DataFrame, target: DataFrame) -> DataFrame:
     """Ids already in staging or the target, each once."""
@@ -85,13 +89,56 @@ def next_batch(pending: DataFrame, batch_size: int | None, tick_time: dt.datetim
     Only a small cap brings its rows into one task; without a cap no sort is needed.
     """
     rows = pending if batch_size is None else lowest(pending, BATCH_ORDER, batch_size)
+    return _staged(rows, tick_literal(tick_time))
+
+
+def _staged(rows: DataFrame, loaded_at: Column, *others: str) -> DataFrame:
     return rows.select(
         "id", "name", parse_hire_time("datetime").alias("datetime"),
         parse_id("department_id").alias("department_id"), parse_id("job_id").alias("job_id"),
-        "file_name", tick_literal(tick_time).alias("loaded_at"),
+        "file_name", loaded_at.alias("loaded_at"), *others,
     )
 
 
+def coming_batches(pending: DataFrame, batch_size: int, first_tick: int, start: dt.datetime,
+                   step: dt.timedelta) -> DataFrame:
+    """The batches that ticks from ``first_tick`` on will stage, each row with its ``_tick``, as long as
+    no file is finished before all its pending rows are staged."""
+    dealt = pending.join(deal_ids(pending, batch_size), "id").withColumn("_tick", F.col("batch") + first_tick)
+    # Only the last id of a batch can have more copies than fit.
+    in_order = Window.partitionBy("id").orderBy(*[F.asc_nulls_last(c) for c in BATCH_ORDER[1:]])
+    cut = dealt.where("stages < copies").withColumn("_place", F.row_number().over(in_order))
+    rows = dealt.where("stages = copies").unionByName(cut.where("_place <= stages").drop("_place"))
+    return _staged(rows, tick_literal(start) + F.lit(step) * F.col("batch"), "_tick")
+
+
+def counts_by_tick(counts: DataFrame, staged: DataFrame, before: int) -> DataFrame:
+    """Staged rows per file after every tick that stages some, from the ``counts`` after tick ``before``.
+
+    Each row holds from ``_tick`` until ``_until``.
+    """
+    added = staged.groupBy("file_name", "_tick").agg(F.count("*").alias("records_processed"))
+    steps = counts.withColumn("_tick", F.lit(before).cast("bigint")).unionByName(added)
+    in_order = Window.partitionBy("file_name").orderBy("_tick")
+    return steps.select(
+        "file_name", F.sum("records_processed").over(in_order).alias("records_processed"), "_tick",
+        F.coalesce(F.lead("_tick").over(in_order), F.lit(FOR_GOOD)).alias("_until"))
+
+
+def progress_by_tick(progress: DataFrame, counts: DataFrame, totals: DataFrame, before: int) -> DataFrame:
+    """The progress ledger after every tick, as ``refresh_progress`` would leave it, from ``counts_by_tick``.
+
+    A refreshed row has no time of its own, as each tick stamps it anew.
+    """
+    updates = counts.join(totals, "file_name").withColumn(
+        "last_processed_at", F.lit(None).cast("timestamp_ntz"))
+    replaced = updates.groupBy("file_name").agg(F.min("_tick").alias("_replaced"))
+    kept = progress.join(replaced, "file_name", "left").select(
+        *progress.columns, F.lit(before).cast("bigint").alias("_tick"),
+        F.coalesce("_replaced", F.lit(FOR_GOOD)).alias("_until"))
+    return kept.unionByName(updates)
+
+
 def forecast(pending: DataFrame, batch_size: int, start: dt.datetime,
              step: dt.timedelta = dt.timedelta(minutes=2)) -> DataFrame:
     """When the pending rows of each file will be staged, by ticks of ``batch_size`` from ``start`` on.
@@ -309,7 +356,8 @@ class Ingestion:
         """Tick until nothing is pending after the ledgers are refreshed; return the ticks run.
 
         An empty batch alone does not stop the drain: a file that grew may reopen only once
-        the progress ledger has been refreshed.
+        the progress ledger has been refreshed. After each tick the ones that follow are worked out
+        together, from the landing folder as it is then; they leave the same state, tick by tick.
         """
         ticks = 0
         while True:
@@ -323,9 +371,54 @@ class Ingestion:
             if took_all and not closed.join(closed_files(self.progress()), "file_name",
                                             "left_anti").limit(1).collect():
                 return ticks
+            if self.batch_size is not None and self.batch_size <= TOP_K_ROWS:
+                ticks += self._run_ahead(start + ticks * step, step, max_ticks and max_ticks - ticks)
+                if max_ticks is not None and ticks >= max_ticks:
+                    return ticks
             if not self.has_pending():
                 return ticks
 
+    def _run_ahead(self, start: dt.datetime, step: dt.timedelta, most: int | None) -> int:
+        """Run the ticks that stage what is pending now, ``most`` at most, and return their number.
+
+        Their batches and ledgers are worked out and written together, then committed one by one. It ends
+        early after a tick that finishes a file with rows still pending, as the next batch lacks those.
+        """
+        store = self.store
+        tx = store.begin("tick", start)
+        first, before = tx.tick, tx.tick - 1
+        landed = self.landed()
+        present = tx.write("landed_counts", file_totals(landed))
+        tx.write("file_totals", upsert_totals(store.read("file_totals"), present))
+        pending = tx.pin("pending", self.pending(landed))
+        staged = tx.write_ticks("staged_rows", coming_batches(pending, self.batch_size, first, start, step))
+        stats = staged.groupBy("_tick").agg(F.count("*"), F.countDistinct("id")).collect()
+        ledger = store.read("file_progress")
+        counts = tx.write_ticks("staged_counts", counts_by_tick(store.read("staged_counts"), staged, before))
+        progress = tx.write_ticks("file_progress", progress_by_tick(ledger, counts, present, before))
+
+        finished = progress.drop("total_records").join(present, "file_name").where(
+            "records_processed >= total_records").withColumn("_tick", F.greatest("_tick", F.lit(first)))
+        # A finished file that stages more later, or a ledger entry that the first refresh reopens.
+        last = finished.where(F.col("_until").between(first + 1, FOR_GOOD - 1)).agg(F.min("_tick")).first()[0]
+        grown = closed_files(ledger).join(closed_files(progress.where(F.col("_until") > first)),
+                                          "file_name", "left_anti")
+        if grown.limit(1).collect():
+            last = first
+        ticks = sorted(stats)[:most]
+        if last is not None:
+            ticks = [t for t in ticks if t[0] <= last]
+        if not ticks:
+            return 0
+
+        tx.write_ticks("hired_employees", keep_first(staged, ["id", "_tick"], STAGED_ORDER))
+        fresh = finished.groupBy("file_name").agg(F.min("_tick").alias("_tick")).join(
+            store.read("processed_files").select("file_name"), "file_name", "left_anti")
+        tx.write_ticks("processed_files", fresh.withColumn(
+            "processed_at", tick_literal(start) + F.lit(step) * (F.col("_tick") - first)))
+        tx.commit_ticks(step, [{"staged": n, "inserted": ids} for _, n, ids in ticks])
+        return len(ticks)
+
     def resume(self, tick_time: dt.datetime) -> Transaction | None:
         """Finish a tick that stopped between staging and merge, staging nothing new.
 

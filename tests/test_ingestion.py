@@ -1,9 +1,10 @@
 import datetime as dt
+import random
 
 import pytest
 
 from staffline.plans.ingestion import STEPS, Ingestion
-from staffline.schemas import LANDED_ROWS
+from staffline.schemas import LANDED_ROWS, TABLE_SCHEMAS
 from staffline.sources.store import StateStore
 from tests.helpers import rows_of
 
@@ -131,3 +132,41 @@ def test_reset_empties_state_and_keeps_schemas(spark, scratch):
     assert {t: run.store.read(t).schema for t in schemas} == schemas
     run.tick(T0 + dt.timedelta(minutes=2))
     assert sorted(r[0] for r in rows_of(run.target())) == [1, 2]
+
+
+@pytest.mark.parametrize("seed", [1, 2])
+def test_a_drain_leaves_the_state_of_single_ticks(spark, scratch, seed):
+    """Repeated ids, finished files with rows left over, grown files and open ledger entries, all made up."""
+    rng = random.Random(seed)
+    files = [f"f{i}.csv" for i in range(6)]
+    landed = [(rng.choice(files), str(rng.randint(1, 60)), rng.choice(["a", "b", None]), "2021-05-01", "1", "2")
+              for _ in range(110)]
+    staged = [(1000 + i, "x", None, 1, 1, f, T0 - dt.timedelta(days=1)) for i in range(9) for f in files[:2]]
+    ledger = [("f2.csv", 5, 5, T0), ("f3.csv", 0, 9, T0), ("gone.csv", 1, 3, T0), ("f0.csv", 3, 3, T0)]
+    base = {t: spark.createDataFrame(rows, TABLE_SCHEMAS[t]).repartition(2).localCheckpoint()
+            for t, rows in (("staged_rows", staged), ("file_progress", ledger))}
+    frame = spark.createDataFrame(landed, LANDED_ROWS).localCheckpoint()
+    single, drained = [Ingestion(StateStore(spark, f"{scratch}/{name}", base=base), lambda: frame, batch_size=7)
+                       for name in ("single", "drained")]
+    step, ticks = dt.timedelta(minutes=2), 0
+    while ticks == 0 or single.has_pending():
+        single.tick(T0 + ticks * step)
+        ticks += 1
+    assert drained.drain(T0, step) == ticks > 3
+    assert _state(drained) == _state(single)
+    assert sorted(rows_of(drained.ticks_log())) == sorted(rows_of(single.ticks_log()))
+    for tick in range(1, ticks + 1):
+        for table in ("staged_rows", "hired_employees", "file_progress", "processed_files"):
+            assert (sorted(rows_of(drained.store.written(table, tick)), key=str)
+                    == sorted(rows_of(single.store.written(table, tick)), key=str)), (table, tick)
+
+
+def test_more_ticks_need_no_more_jobs(spark, scratch):
+    def jobs(ids):
+        frame = landed_frame(spark, {"a.csv": range(ids)}).localCheckpoint()
+        run = Ingestion(StateStore(spark, f"{scratch}/{ids}"), lambda: frame, batch_size=5)
+        spark.sparkContext.setJobGroup(f"{scratch}/{ids}", "drain")
+        assert run.drain(T0) == ids // 5
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"{scratch}/{ids}"))
+
+    assert jobs(200) < 1.5 * jobs(20)

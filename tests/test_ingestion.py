@@ -1,5 +1,6 @@
 import datetime as dt
 import random
+import time
 
 import pytest
 
@@ -170,3 +171,15 @@ def test_more_ticks_need_no_more_jobs(spark, scratch):
         return len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"{scratch}/{ids}"))
 
     assert jobs(200) < 1.5 * jobs(20)
+
+
+def test_a_long_drain_logs_every_tick(spark, scratch):
+    frame = landed_frame(spark, {"a.csv": range(150), "b.csv": range(140, 201)}).localCheckpoint()
+    run = Ingestion(StateStore(spark, scratch), lambda: frame, batch_size=2)
+    began = time.monotonic()
+    run.drain(T0)
+    # Ids 140 to 149 are in both files, so each fills a tick alone.
+    expected = [(T0 + dt.timedelta(minutes=2 * n), 2, 1 if 70 <= n < 80 else 2) for n in range(105)]
+    expected.append((T0 + dt.timedelta(minutes=210), 1, 1))
+    assert sorted(rows_of(run.ticks_log())) == expected
+    assert time.monotonic() - began < 105       # a second a tick is more than all of them need

@@ -77,3 +77,16 @@ def test_failed_uploads_are_explained(spark):
                    ("b/hired_employees.csv", "hired_employees", 2, 7, "bad_number", "department_id", "z ")}
     failed = upload.upload(lines).where("outcome = 'failed'").select("file_name").collect()
     assert {r[0] for r in failed} == {g[0] for g in got}
+
+
+@pytest.mark.parametrize("name", ["plain", "two\nlines"])
+def test_lines_stay_where_they_are_read(spark, scratch, name):
+    write(scratch, "in/t.csv", "".join(f'{n},"{name}"\n' for n in range(9)))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")     # as if the file were large
+    try:
+        records = read_records(spark, f"{scratch}/in")
+        assert "SortMergeJoin" not in records._jdf.queryExecution().executedPlan().toString()
+        assert sorted(r.line for r in records.collect()) == [f'{n},"{name}"' for n in range(9)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)

@@ -90,3 +90,16 @@ def test_lines_stay_where_they_are_read(spark, scratch, name):
         assert sorted(r.line for r in records.collect()) == [f'{n},"{name}"' for n in range(9)]
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_records_cross_batches_of_lines(spark, scratch):
+    names = ["one", "two\nlines", "a\n\nb\nc\nd\ne\nf\ng", 'a ""quote""\nand more']
+    want = [f'{n},"{names[n % 4]}"' for n in range(40)]
+    write(scratch, "in/t.csv", "\n".join(want) + "\n")
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
+    try:
+        got = read_records(spark, f"{scratch}/in").orderBy("line_no").collect()
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
+    assert [r.line for r in got] == want

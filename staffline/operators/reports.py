@@ -68,10 +68,25 @@ def headcount_over_time(fact: DataFrame, departments: DataFrame) -> DataFrame:
         F.asc_nulls_last("department"), "quarter_start")
 
 
-def _quarter_counts(joined: DataFrame) -> list[Column]:
-    q = F.quarter("datetime")
-    return [F.sum(F.when(q == i, 1).otherwise(0)).cast("bigint").alias(f"q{i}")
-            for i in range(1, 5)]
+def _quarter_counts(hires: DataFrame, departments: DataFrame, jobs: DataFrame, *keys: Column,
+                    weight: str | None = None) -> DataFrame:
+    """Hires per quarter, per ``keys`` and department and job name.
+
+    They are counted per department and job id first. Each count is then multiplied by the copies of its
+    dimension rows, so that repeated dimension ids never multiply the hires themselves.
+    """
+    q, one = F.quarter("datetime"), F.col(weight) if weight else F.lit(1)
+    counts = hires.groupBy(*keys, "department_id", "job_id").agg(
+        *[F.sum(F.when(q == i, one).otherwise(0)).alias(c) for i, c in enumerate(QUARTER_COLUMNS, 1)])
+    kept = [c for c in counts.columns if c not in ("department_id", "job_id", *QUARTER_COLUMNS)]
+    departments = departments.groupBy("id", "department").agg(F.count("*").alias("_dept_copies"))
+    jobs = jobs.groupBy("id", "job").agg(F.count("*").alias("_job_copies"))
+    joined = counts.join(departments, F.col("department_id") == departments["id"]).join(
+        jobs, F.col("job_id") == jobs["id"])
+    return joined.groupBy(
+        *kept, F.col("department").alias("department_name"), F.col("job").alias("job_name")
+    ).agg(*[F.sum(F.col(c) * F.col("_dept_copies") * F.col("_job_copies")).cast("bigint").alias(c)
+            for c in QUARTER_COLUMNS])
 
 
 def quarter_counts(fact: DataFrame, departments: DataFrame, jobs: DataFrame,
@@ -80,21 +95,14 @@ def quarter_counts(fact: DataFrame, departments: DataFrame, jobs: DataFrame,
     hires = fact.select("datetime", "department_id", "job_id").where(
         year_filter("datetime", year)
     )
-    joined = _with_names(hires, departments, jobs)
-    return joined.groupBy(
-        F.col("department").alias("department_name"), F.col("job").alias("job_name")
-    ).agg(*_quarter_counts(joined))
+    return _quarter_counts(hires, departments, jobs)
 
 
 def signed_quarter_counts(hires: DataFrame, departments: DataFrame, jobs: DataFrame,
                           year: int) -> DataFrame:
     """``quarter_counts`` per ``landing_date`` for hires that count as their ``sign``, zeros left out."""
-    joined = _with_names(hires.where(year_filter("datetime", year)), departments, jobs)
-    q = F.quarter("datetime")
-    counts = joined.groupBy(
-        "landing_date", F.col("department").alias("department_name"), F.col("job").alias("job_name")
-    ).agg(*[F.sum(F.when(q == i, F.col("sign")).otherwise(0)).cast("bigint").alias(f"q{i}")
-            for i in range(1, 5)])
+    counts = _quarter_counts(hires.where(year_filter("datetime", year)), departments, jobs,
+                             F.col("landing_date"), weight="sign")
     return counts.where(" OR ".join(f"{c} <> 0" for c in QUARTER_COLUMNS))
 
 
@@ -134,11 +142,7 @@ def hires_by_quarter_every_year(fact: DataFrame, departments: DataFrame,
     hires = fact.select("datetime", "department_id", "job_id").where(
         F.col("datetime").isNotNull()
     )
-    joined = _with_names(hires, departments, jobs)
-    report = joined.groupBy(
-        F.year("datetime").alias("year"),
-        F.col("department").alias("department_name"), F.col("job").alias("job_name"),
-    ).agg(*_quarter_counts(joined))
+    report = _quarter_counts(hires, departments, jobs, F.year("datetime").alias("year"))
     return report.orderBy(
         "year", F.asc_nulls_last("department_name"), F.asc_nulls_last("job_name")
     )

@@ -86,3 +86,13 @@ def test_headcount_over_time(small):
     engineering = [(str(r[1]), r[2], r[3]) for r in rows if r[0] == "Engineering"]
     assert engineering == [("2021-01-01", 2, 2), ("2021-04-01", 1, 3), ("2021-07-01", 1, 4),
                            ("2021-10-01", 1, 5)]
+
+
+def test_repeated_dimension_ids_do_not_multiply_the_hires(spark):
+    """A hundred billion joined rows, which only counting before the join can give."""
+    hires = spark.range(1000).selectExpr(
+        "id", "TIMESTAMP_NTZ'2021-05-01 10:00:00' AS datetime", "1L AS department_id", "2L AS job_id")
+    departments = spark.range(10_000).selectExpr("1L AS id", "'Sales' AS department")
+    jobs = spark.range(10_000).selectExpr("2L AS id", "'Analyst' AS job")
+    report = reports.hires_by_quarter(hires, departments, jobs, 2021)
+    assert [tuple(r) for r in report.collect()] == [("Sales", "Analyst", 0, 10 ** 11, 0, 0)]

@@ -76,12 +76,22 @@ def unknown_rows(landed: DataFrame, progress: DataFrame, *known: DataFrame) -> D
     """Typed landed rows of open files whose id is in none of the ``known`` sets of ids."""
     typed = landed.select("file_name", parse_id("id").alias("id"), *LANDED_FIELDS[1:])
     typed = typed.where(F.col("id").isNotNull())
-    open_rows = typed.join(closed_files(progress), "file_name", "left_anti")
+    # One name per finished file goes to every task, so the rows are not moved for it.
+    open_rows = typed.join(F.broadcast(closed_files(progress)), "file_name", "left_anti")
     for ids in known:
         open_rows = open_rows.join(ids, "id", "left_anti")
     return open_rows.select(*typed.columns)
 
 
+def lowest_pending(landed: DataFrame, progress: DataFrame, known: list[DataFrame], n: int) -> DataFrame:
+    """Pending rows of the ``n`` lowest pending ids, which hold the ``n`` lowest rows.
+
+    Only ids are moved to compare them with the known ones, not whole rows.
+    """
+    ids = unknown_rows(landed, progress, *known).select("id").distinct().orderBy("id").limit(n)
+    return unknown_rows(landed, progress).join(F.broadcast(ids), "id", "left_semi")
+
+
 def next_batch(pending: DataFrame, batch_size: int | None, tick_time: dt.datetime) -> DataFrame:
     """The pending rows with the lowest ids (``batch_size`` of them, or all), typed.
 
@@ -328,9 +338,15 @@ class Ingestion:
 
         if stage:
             indexed, since = self._ids()
-            since = tx.pin("new_ids", since)
-            tx.include(TABLE, self.index.add(since, tx.run))
-            pending = unknown_rows(landed, store.read("file_progress"), *indexed, since)
+            if not first_tick:           # the index pays from the second tick on
+                folder = self.index.add(since, tx.run)
+                tx.include(TABLE, folder)
+                since = self.index.read([folder])
+            known, ledger = [*indexed, since], store.read("file_progress")
+            if self.batch_size is not None and self.batch_size <= TOP_K_ROWS:
+                pending = lowest_pending(landed, ledger, known, self.batch_size)
+            else:
+                pending = unknown_rows(landed, ledger, *known)
             batch = next_batch(pending, self.batch_size, tick_time)
         else:
             batch = store.empty("staged_rows")

@@ -397,8 +397,8 @@ class Ingestion:
     def _run_ahead(self, start: dt.datetime, step: dt.timedelta, most: int | None) -> int:
         """Run the ticks that stage what is pending now, ``most`` at most, and return their number.
 
-        Their batches and ledgers are worked out and written together, then committed one by one. It ends
-        early after a tick that finishes a file with rows still pending, as the next batch lacks those.
+        Their batches and ledgers are worked out, written and committed together. It ends early after a
+        tick that finishes a file with rows still pending, as the next batch lacks those.
         """
         store = self.store
         tx = store.begin("tick", start)

@@ -1,4 +1,5 @@
 import datetime as dt
+import os
 import random
 import time
 
@@ -173,6 +174,19 @@ def test_more_ticks_need_no_more_jobs(spark, scratch):
     assert jobs(200) < 1.5 * jobs(20)
 
 
+def test_more_ticks_need_no_more_records(spark, scratch):
+    def records(ids):
+        frame = landed_frame(spark, {"a.csv": range(ids)}).localCheckpoint()
+        run = Ingestion(StateStore(spark, f"{scratch}/{ids}"), lambda: frame, batch_size=5)
+        assert run.drain(T0) == ids // 5 == run.ticks_log().count()
+        again = StateStore(spark, f"{scratch}/{ids}")
+        assert [c.tick for c in again.log(refresh=True)] == list(range(1, ids // 5 + 1))
+        assert again.begin("tick", T0).tick == ids // 5 + 1
+        return len([f for f in os.listdir(f"{scratch}/{ids}/commit_log") if f.endswith(".json")])
+
+    assert records(100) == records(20)
+
+
 def test_a_long_drain_logs_every_tick(spark, scratch):
     frame = landed_frame(spark, {"a.csv": range(150), "b.csv": range(140, 201)}).localCheckpoint()
     run = Ingestion(StateStore(spark, scratch), lambda: frame, batch_size=2)

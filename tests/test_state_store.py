@@ -63,6 +63,19 @@ def test_second_writer_of_a_tick_fails_and_can_retry(spark, scratch):
     assert ids(store, "jobs") == [1, 2]
 
 
+def test_ticks_committed_together_each_have_a_log_row(spark, scratch):
+    store, late = StateStore(spark, scratch), StateStore(spark, scratch).begin("tick", T0)
+    counts = [(3, 2), (0, 0), (1, 1)]
+    store.begin("tick", T0).commit_ticks(dt.timedelta(minutes=2), [{"staged": s, "inserted": i} for s, i in counts])
+    assert [f for f in os.listdir(f"{scratch}/commit_log") if f.endswith(".json")] == ["000000000001.json"]
+    with pytest.raises(CommitConflict):
+        late.commit()
+    for reader in (store, late.store, StateStore(spark, scratch)):
+        assert sorted(map(tuple, Ingestion(reader, lambda: None).ticks_log().collect())) == [
+            (T0 + n * dt.timedelta(minutes=2), *c) for n, c in enumerate(counts)]
+        assert reader.begin("tick", T0).tick == 4
+
+
 @pytest.mark.parametrize("reuse", ["true", "false"])
 def test_ranks_do_not_depend_on_exchange_reuse(spark, reuse):
     spark.conf.set("spark.sql.exchange.reuse", reuse)

@@ -113,3 +113,9 @@ def test_csv_fields_of_a_line_with_many_quotes(spark):
     line = '1,"' + '""' * 100_000 + ',x",b'
     fields = spark.createDataFrame([(line,)], "line string").select(csv_fields("line")).first()[0]
     assert fields == ["1", '"' * 100_000 + ",x", "b"]
+
+
+def test_parse_id_rounds_past_the_widest_decimal(spark):
+    texts = ["9" * 38 + ".5", "9" * 39, "-" + "9" * 38 + ".5"]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    assert [r.v for r in df.select(parse_id("t").alias("v")).collect()] == [None, None, None]

@@ -1,11 +1,15 @@
 """Physical-plan checks: pushdown, broadcast of dimensions, no Python in any plan."""
 
+import re
+
 import pytest
 
 from staffline import jobs
 from tests.helpers import rows_of
 from pyspark.sql import functions as F
+from staffline.functions import parse_hire_time, parse_id
 from staffline.plans import publish
+from staffline.schemas import LANDED_ROWS
 from staffline.sources.id_index import IdIndex
 from staffline.sources.store import StateStore
 
@@ -71,3 +75,13 @@ def test_a_year_is_read_from_its_part_alone(spark, scratch):
     assert {r.datetime.year for r in year.collect()} == {2021}
     plan = year._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(hire_year" in plan
+
+
+def test_typing_landed_rows_gives_code_that_the_jvm_compiles(spark):
+    """Methods above 8,000 bytes of bytecode are interpreted, which is many times slower."""
+    landed = spark.createDataFrame([], LANDED_ROWS)
+    typed = landed.select(*[parse_id(c).alias(c) for c in ("id", "department_id", "job_id")],
+                          parse_hire_time("datetime").alias("datetime"))
+    code = spark._jvm.PythonSQLUtils.explainString(typed._jdf.queryExecution(), "codegen")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", code)]
+    assert sizes and max(sizes) < 8000

@@ -22,7 +22,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from staffline.functions.parsing import parse_hire_time, parse_id
@@ -112,14 +112,21 @@ def _staged(rows: DataFrame, loaded_at: Column, *others: str) -> DataFrame:
 
 def coming_batches(pending: DataFrame, batch_size: int, first_tick: int, start: dt.datetime,
                    step: dt.timedelta) -> DataFrame:
-    """The batches that ticks from ``first_tick`` on will stage, each row with its ``_tick``, as long as
-    no file is finished before all its pending rows are staged."""
+    """The batches that ticks from ``first_tick`` on will stage, as long as no file is finished before all
+    its pending rows are staged. Each row has its ``_tick`` and ``_copies``, the rows of its id staged there."""
     dealt = pending.join(deal_ids(pending, batch_size), "id").withColumn("_tick", F.col("batch") + first_tick)
     # Only the last id of a batch can have more copies than fit.
     in_order = Window.partitionBy("id").orderBy(*[F.asc_nulls_last(c) for c in BATCH_ORDER[1:]])
     cut = dealt.where("stages < copies").withColumn("_place", F.row_number().over(in_order))
     rows = dealt.where("stages = copies").unionByName(cut.where("_place <= stages").drop("_place"))
-    return _staged(rows, tick_literal(start) + F.lit(step) * F.col("batch"), "_tick")
+    return _staged(rows.withColumnRenamed("stages", "_copies"),
+                   tick_literal(start) + F.lit(step) * F.col("batch"), "_tick", "_copies")
+
+
+def landing_mark(landed: DataFrame) -> Row:
+    """A row that stays equal as long as the same ids lie in the same files, in whatever order."""
+    place = F.xxhash64("file_name", F.col("id").isNull(), "id").cast("decimal(20,0)")
+    return landed.agg(F.count("*"), F.sum(place)).first()
 
 
 def counts_by_tick(counts: DataFrame, staged: DataFrame, before: int) -> DataFrame:
@@ -388,14 +395,18 @@ class Ingestion:
                                             "left_anti").limit(1).collect():
                 return ticks
             if self.batch_size is not None and self.batch_size <= TOP_K_ROWS:
-                ticks += self._run_ahead(start + ticks * step, step, max_ticks and max_ticks - ticks)
-                if max_ticks is not None and ticks >= max_ticks:
+                more, took_all = self._run_ahead(start + ticks * step, step, max_ticks and max_ticks - ticks)
+                ticks += more
+                if took_all or max_ticks is not None and ticks >= max_ticks:
                     return ticks
             if not self.has_pending():
                 return ticks
 
-    def _run_ahead(self, start: dt.datetime, step: dt.timedelta, most: int | None) -> int:
-        """Run the ticks that stage what is pending now, ``most`` at most, and return their number.
+    def _run_ahead(self, start: dt.datetime, step: dt.timedelta, most: int | None) -> tuple[int, bool]:
+        """Run the ticks that stage what is pending now, ``most`` at most.
+
+        Returns their number, and whether they surely left nothing pending: they staged all there was, and
+        the landing folder has not changed since. That saves comparing all its ids with the known ones again.
 
         Their batches and ledgers are worked out, written and committed together. It ends early after a
         tick that finishes a file with rows still pending, as the next batch lacks those.
@@ -404,11 +415,16 @@ class Ingestion:
         tx = store.begin("tick", start)
         first, before = tx.tick, tx.tick - 1
         landed = self.landed()
+        mark = landing_mark(landed)
         present = tx.write("landed_counts", file_totals(landed))
         tx.write("file_totals", upsert_totals(store.read("file_totals"), present))
         pending = tx.pin("pending", self.pending(landed))
-        staged = tx.write_ticks("staged_rows", coming_batches(pending, self.batch_size, first, start, step))
-        stats = staged.groupBy("_tick").agg(F.count("*"), F.countDistinct("id")).collect()
+        staged = tx.write_ticks("staged_rows", coming_batches(pending, self.batch_size, first, start, step),
+                                "_copies")
+        # Few ids have several copies in a tick; only those need to be told apart.
+        alone, repeated = staged.where("_copies = 1"), staged.where("_copies > 1")
+        stats = staged.groupBy("_tick").agg(F.count("*"), F.count_if(F.col("_copies") == 1) + F.countDistinct(
+            F.when(F.col("_copies") > 1, F.col("id")))).collect()
         ledger = store.read("file_progress")
         counts = tx.write_ticks("staged_counts", counts_by_tick(store.read("staged_counts"), staged, before))
         progress = tx.write_ticks("file_progress", progress_by_tick(ledger, counts, present, before))
@@ -425,15 +441,17 @@ class Ingestion:
         if last is not None:
             ticks = [t for t in ticks if t[0] <= last]
         if not ticks:
-            return 0
+            return 0, False
 
-        tx.write_ticks("hired_employees", keep_first(staged, ["id", "_tick"], STAGED_ORDER))
+        tx.write_ticks("hired_employees", alone.unionByName(
+            keep_first(repeated, ["id", "_tick"], STAGED_ORDER)))
         fresh = finished.groupBy("file_name").agg(F.min("_tick").alias("_tick")).join(
             store.read("processed_files").select("file_name"), "file_name", "left_anti")
         tx.write_ticks("processed_files", fresh.withColumn(
             "processed_at", tick_literal(start) + F.lit(step) * (F.col("_tick") - first)))
         tx.commit_ticks(step, [{"staged": n, "inserted": ids} for _, n, ids in ticks])
-        return len(ticks)
+        all_staged = last is None and len(ticks) == len(stats)
+        return len(ticks), all_staged and landing_mark(self.landed()) == mark
 
     def resume(self, tick_time: dt.datetime) -> Transaction | None:
         """Finish a tick that stopped between staging and merge, staging nothing new.

@@ -174,6 +174,28 @@ def test_more_ticks_need_no_more_jobs(spark, scratch):
     assert jobs(200) < 1.5 * jobs(20)
 
 
+def test_a_drain_that_staged_everything_does_not_look_for_pending_rows_again(spark, scratch, monkeypatch):
+    frame = landed_frame(spark, {"a.csv": [*range(20), 7, 7], "b.csv": [3, 30]}).localCheckpoint()
+    run = Ingestion(StateStore(spark, scratch), lambda: frame, batch_size=5)
+    looked = []
+    monkeypatch.setattr(run, "has_pending", lambda: looked.append(1))
+    run.drain(T0)
+    assert not looked
+    monkeypatch.undo()
+    assert not run.has_pending()
+    assert sorted(r[0] for r in rows_of(run.target())) == [*range(20), 30]
+
+
+def test_a_drain_takes_rows_that_land_while_it_runs(spark, scratch):
+    """An id that was no number is put right, which leaves the file's number of rows as it was."""
+    before, after = [landed_frame(spark, {"a.csv": range(20), "b.csv": [30, last]}).localCheckpoint()
+                     for last in ("thirty-one", 31)]
+    run = Ingestion(StateStore(spark, scratch), lambda: after if run.store.last_tick() > 1 else before,
+                    batch_size=5)
+    run.drain(T0)
+    assert sorted(r[0] for r in rows_of(run.target())) == [*range(20), 30, 31]
+
+
 def test_more_ticks_need_no_more_records(spark, scratch):
     def records(ids):
         frame = landed_frame(spark, {"a.csv": range(ids)}).localCheckpoint()
